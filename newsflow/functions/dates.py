@@ -40,7 +40,7 @@ def parse_published_at(c) -> Column:
 def parse_day(c) -> Column:
     """A ``yyyy-MM-dd`` string as a DATE; null when absent or not a valid day."""
     s = _col(c)
-    return F.when(s.rlike(DAY), F.try_to_date(s, F.lit("yyyy-MM-dd")))
+    return F.when(s.rlike(DAY), F.try_to_date(s, "yyyy-MM-dd"))
 
 
 def day_start(day) -> Column:

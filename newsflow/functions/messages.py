@@ -63,7 +63,7 @@ def reject_reason(value, payload) -> Column:
     v = _col(value)
     p = _col(payload)
     expected = F.array(*[F.lit(k) for k in sorted(ARTICLE_FIELDS)])
-    kw_type = F.schema_of_variant(F.variant_get(p, "$.keywords"))
+    kw_type = F.schema_of_variant(F.variant_get(p, "$.keywords", "variant"))
     return (F.when(v.isNull() | (F.length(v) == 0), F.lit(NULL_VALUE))
             .when(p.isNull(), F.lit(NOT_JSON))
             .when(~F.schema_of_variant(p).startswith("OBJECT"), F.lit(NOT_OBJECT))

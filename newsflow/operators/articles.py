@@ -90,6 +90,17 @@ def enrich_articles(normalized: DataFrame) -> DataFrame:
     return add_word_stats(normalized, "content", "keywords")
 
 
+def enrich_decoded(decoded: DataFrame) -> DataFrame:
+    """Strictly decoded messages to enriched table rows.
+
+    Statistics use the content as received; the keyword count uses the
+    keywords as decoded (cleaned once), and the stored keywords are cleaned
+    once more, as a consumer re-normalising the article does.
+    """
+    stats = add_word_stats(decoded, "content", "keywords")
+    return stats.withColumn("keywords", X.clean_text("keywords"))
+
+
 def term_frequencies(articles: DataFrame, key: str = "article_id") -> DataFrame:
     """Occurrences of each word of the cleaned content, per article.
 

@@ -214,17 +214,19 @@ def _request_probes(reqs: DataFrame, day_lo: Column, day_hi: Column) -> DataFram
     """
     lo = F.greatest(F.coalesce(F.col("dfrom"), day_lo), day_lo)
     hi = F.least(F.coalesce(F.col("dto"), day_hi), day_hi)
-    days = F.when(lo <= hi, F.sequence(lo, hi)).otherwise(F.array().cast("array<date>"))
+    staged = (reqs.where("valid")
+              .withColumn("plo", lo).withColumn("phi", hi)
+              .withColumn("days", F.when(F.col("plo") <= F.col("phi"), F.sequence("plo", "phi"))
+                          .otherwise(F.array().cast("array<date>"))))
     has_tok = F.size("qtok") > 0
     keys = (F.when(has_tok, F.transform("qtok", lambda t: F.concat(F.lit("t:"), t)))
             .when(F.col("items").isNotNull(), F.transform("items", lambda s: F.concat(F.lit("s:"), s)))
             .when(F.col("dfrom").isNotNull() | F.col("dto").isNotNull(),
-                  F.transform(days, lambda d: F.concat(F.lit("d:"), d.cast("string"))))
+                  F.transform("days", lambda d: F.concat(F.lit("d:"), d.cast("string"))))
             .otherwise(F.array(F.lit("a:"))))
     need = F.when(has_tok, F.size("qtok")).otherwise(F.lit(1))
-    return (reqs.where("valid")
-            .select("request_id", "lang", "items", "item_names", "dfrom", "dto",
-                    need.alias("need"), F.explode(keys).alias("key")))
+    return staged.select("request_id", "lang", "items", "item_names", "dfrom", "dto",
+                         need.alias("need"), F.explode(keys).alias("key"))
 
 
 def batch_request_search(requests: DataFrame, articles: DataFrame, directory: DataFrame) -> DataFrame:
