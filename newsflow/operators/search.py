@@ -38,8 +38,12 @@ def article_tokens() -> Column:
 
 
 def contains_all(query_tok, article_tok) -> Column:
-    """True when every query token is among the article tokens."""
-    return F.forall(query_tok, lambda q: F.array_contains(article_tok, q))
+    """True when every query token is among the article tokens.
+
+    A set difference (hash based, linear), so the article tokens are built
+    once per row rather than once per query token.
+    """
+    return F.size(F.array_except(query_tok, article_tok)) == 0
 
 
 def source_items(sources: str | None) -> list[str]:

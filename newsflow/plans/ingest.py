@@ -6,6 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from newsflow.functions import duck_sql as Q
 from newsflow.functions import messages as M
 from newsflow.operators import articles as A
 from newsflow.operators import messages as MO
@@ -132,3 +133,10 @@ def build_news_table(spark: SparkSession, data_dir: str, topic: str = MO.DEFAULT
 def news_table_load(spark: SparkSession, data_dir: str, topic: str = MO.DEFAULT_TOPIC) -> DataFrame:
     """The rows of the news table after consuming and loading the topic."""
     return catalog.read_news_table(spark, build_news_table(spark, data_dir, topic))
+
+
+# --- the same results in DuckDB SQL over the news tables -------------------
+
+CONSUMER_ENRICH_CSV_SQL = f"WITH {Q.consumer_rows()} SELECT * FROM consumed"
+
+NEWS_TABLE_LOAD_SQL = f"WITH {Q.news_table()} SELECT * FROM news"

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from newsflow.functions import duck_sql as Q
 from newsflow.operators import messages as MO
 from newsflow.plans.ingest import topic_dump
 
@@ -32,3 +33,21 @@ def decode_schemaless(spark: SparkSession, data_dir: str, topic: str = MO.DEFAUL
 
 def message_reject_counts(spark: SparkSession, data_dir: str, topic: str = MO.DEFAULT_TOPIC) -> DataFrame:
     return MO.reject_counts(_records(spark, data_dir, topic))
+
+
+# --- the same results in DuckDB SQL over the news tables -------------------
+
+_RECS = f"recs AS ({Q.records()})"
+
+TOPIC_REPLAY_SQL = f'WITH {_RECS} SELECT "partition", "offset", "timestamp", key, txt AS value_text FROM recs'
+
+DECODE_STRICT_SQL = f"""WITH {Q.consumer_rows()}
+SELECT "partition", "offset", kw_once AS keywords, title, source, author, description, date_published, content
+FROM accepted"""
+
+DECODE_PERMISSIVE_SQL = f"""WITH {_RECS}
+SELECT "partition", "offset", "timestamp", {", ".join(f"{Q.permissive('txt', c)} AS {c}" for c in Q.FIELDS)}
+FROM recs"""
+
+MESSAGE_REJECT_COUNTS_SQL = f"""WITH {_RECS}, r AS (SELECT {Q.reason('txt')} AS reason FROM recs)
+SELECT reason, count(*) AS records FROM r GROUP BY reason"""

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from newsflow.functions import duck_sql as Q
 from newsflow.operators import articles as A
 from newsflow.operators import reports as RP
 from newsflow.operators import search as S
@@ -57,3 +58,44 @@ def search_top_words(spark: SparkSession, data_dir: str, language: str | None =
     """Leading-word totals of the enriched corpus articles of one language."""
     kept = S.filter_language(T.news_articles(spark, data_dir), language)
     return RP.leading_word_totals(A.enrich_articles(A.normalize_articles(kept, keywords)), n)
+
+
+# --- the same results in DuckDB SQL over the news tables -------------------
+
+_NEWS = f"WITH {Q.news_table()}"
+
+SOURCE_COUNTS_SQL = f"{_NEWS} SELECT source, count(*) AS count_of_news FROM news GROUP BY source"
+
+_WORD_TOTALS = ("SELECT most_common_word, CAST(sum(most_common_count) AS BIGINT) AS occurrences FROM news "
+                "WHERE most_common_word IS NOT NULL GROUP BY most_common_word")
+WORD_TOTALS_SQL = f"{_NEWS} {_WORD_TOTALS}"
+
+_SOURCE_WORD_TOTALS = ("SELECT source, most_common_word, CAST(sum(most_common_count) AS BIGINT) AS occurrences "
+                       "FROM news WHERE most_common_word IS NOT NULL AND most_common_count IS NOT NULL "
+                       "GROUP BY source, most_common_word")
+SOURCE_WORD_TOTALS_SQL = f"{_NEWS} {_SOURCE_WORD_TOTALS}"
+
+TOP_SOURCES_SQL = (f"{_NEWS} SELECT source, count(*) AS count_of_news FROM news GROUP BY source "
+                   f"ORDER BY count_of_news DESC, source COLLATE C LIMIT 5")
+
+TOP_WORDS_SQL = (f"{_NEWS}, t AS ({_WORD_TOTALS}) SELECT * FROM t "
+                 f"ORDER BY occurrences DESC NULLS LAST, most_common_word COLLATE C LIMIT 5")
+
+SOURCE_WORDS_FIRST_N_SQL = (f"{_NEWS}, t AS ({_SOURCE_WORD_TOTALS}) SELECT * FROM t "
+                            f"ORDER BY source COLLATE C, occurrences DESC, most_common_word COLLATE C LIMIT 15")
+
+TOP_WORDS_PER_SOURCE_SQL = f"""{_NEWS}, t AS ({_SOURCE_WORD_TOTALS}),
+r AS (SELECT *, CAST(row_number() OVER (PARTITION BY source ORDER BY occurrences DESC,
+  most_common_word COLLATE C) AS INTEGER) AS rank FROM t)
+SELECT * FROM r WHERE rank <= 15"""
+
+KEYWORD_HIT_TOTALS_SQL = (f"{_NEWS} SELECT keywords, count(*) AS articles, "
+                          f"CAST(sum(keyword_count) AS BIGINT) AS keyword_hits FROM news GROUP BY keywords")
+
+CORPUS_TOP_WORDS_SQL = f"""{_NEWS}, w AS (SELECT unnest({Q.tokens('content')}) AS word FROM news)
+SELECT word, count(*) AS occurrences FROM w GROUP BY word ORDER BY occurrences DESC, word COLLATE C LIMIT 5"""
+
+SEARCH_TOP_WORDS_SQL = f"""WITH {Q.enriched_corpus()}
+SELECT e.most_common_word, CAST(sum(e.most_common_count) AS BIGINT) AS occurrences
+FROM enriched e JOIN news_articles a USING (article_id) WHERE a.language = 'en'
+GROUP BY e.most_common_word ORDER BY occurrences DESC, e.most_common_word COLLATE C LIMIT 5"""

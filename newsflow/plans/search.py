@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from newsflow.functions import dates as D
+from newsflow.functions import duck_sql as Q
 from newsflow.operators import responses as R
 from newsflow.operators import search as S
 from newsflow.sources import tables as T
@@ -76,3 +77,69 @@ def daily_source_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     day = D.utc_day(D.parse_published_at("publishedAt")).alias("day")
     return (articles.groupBy(day, F.col("source.name").alias("source"))
             .agg(F.count(F.lit(1)).alias("articles")))
+
+
+# --- the same results in DuckDB SQL over the news tables -------------------
+
+_ATOK = (f"list_concat({Q.space_tokens(Q.clean('title'))}, {Q.space_tokens(Q.clean('description'))}, "
+         f"{Q.space_tokens(Q.clean('content'))})")
+_QTOK = Q.space_tokens(Q.clean(Q.clean("'halvern'")))
+
+FILTER_KEYWORDS_SQL = f"SELECT article_id FROM news_articles WHERE len(list_filter({_QTOK}, lambda q: NOT list_contains({_ATOK}, q))) = 0"
+
+FILTER_LANGUAGE_SQL = "SELECT article_id, language FROM news_articles WHERE language = 'en'"
+
+FILTER_SOURCES_SQL = """SELECT article_id, source.name AS source_name FROM news_articles
+WHERE source.id IN ('harbor-ledger', 'valley-courier')
+   OR source.name IN (SELECT name FROM news_sources WHERE source_id IN ('harbor-ledger', 'valley-courier'))"""
+
+FILTER_DATES_SQL = f"""WITH t AS (SELECT article_id, {Q.published_at('publishedAt')} AS published_at FROM news_articles)
+SELECT * FROM t WHERE published_at >= TIMESTAMPTZ '2026-05-06 00:00:00+00'
+  AND published_at < TIMESTAMPTZ '2026-05-10 00:00:00+00'"""
+
+_HITS = (f"SELECT article_id, {Q.published_at('publishedAt')} AS published_at FROM news_articles "
+         f"WHERE language = 'en' AND len(list_filter({_QTOK}, lambda q: NOT list_contains({_ATOK}, q))) = 0")
+
+ARTICLE_SEARCH_SQL = f"SELECT article_id FROM ({_HITS})"
+
+SEARCH_PAGE_SQL = f"""WITH r AS (SELECT article_id, CAST(row_number() OVER (ORDER BY published_at DESC NULLS LAST,
+  article_id) AS INTEGER) AS rank FROM ({_HITS})) SELECT * FROM r WHERE rank BETWEEN 101 AND 200"""
+
+SEARCH_HIT_COUNT_SQL = """SELECT request_id, CAST(sum(coalesce(len(articles), 0)) AS BIGINT) AS hits
+FROM search_responses GROUP BY request_id"""
+
+RAW_ARTICLE_SCAN_SQL = """WITH e AS (SELECT response_id, unnest(articles) AS a,
+  unnest(range(1, len(articles) + 1)) AS position FROM search_responses)
+SELECT response_id, CAST(position AS INTEGER) AS position, a.source.id AS source_id, a.source.name AS source_name,
+  a.author, a.title, a.description, a.url, a.urlToImage, a.publishedAt, a.content FROM e"""
+
+UNION_SEARCHES_SQL = """WITH e AS (SELECT request_id, response_id, page, unnest(articles) AS a,
+  unnest(range(1, len(articles) + 1)) AS position FROM search_responses)
+SELECT e.request_id, e.response_id, e.page, CAST(e.position AS INTEGER) AS position, q.keywords,
+  e.a.url AS url, e.a.title AS title FROM e LEFT JOIN search_requests q USING (request_id)"""
+
+DAILY_SOURCE_COUNTS_SQL = f"""SELECT {Q.utc_day(Q.published_at('publishedAt'))} AS day, source.name AS source,
+  count(*) AS articles FROM news_articles GROUP BY ALL"""
+
+# Every request against every article, checked rule by rule (brute force).
+BATCH_REQUEST_SEARCH_SQL = f"""WITH req AS (
+  SELECT request_id, {Q.space_tokens(Q.clean(Q.clean('keywords')))} AS qtok, coalesce(language, 'en') AS lang,
+    CASE WHEN sources IS NULL THEN NULL ELSE
+      list_filter(list_transform(string_split(sources, ','), lambda s: lower(trim(s))), lambda s: s <> '') END AS items,
+    {Q.day_of('date_from')} AS dfrom, {Q.day_of('date_to')} AS dto, date_from, date_to FROM search_requests),
+valid AS (SELECT *, CASE WHEN items IS NOT NULL AND len(items) = 0 THEN NULL ELSE items END AS its FROM req
+  WHERE NOT ((date_from IS NOT NULL AND dfrom IS NULL) OR (date_to IS NOT NULL AND dto IS NULL)
+             OR coalesce(dfrom > dto, false))),
+art AS (SELECT article_id, language, source.id AS sid, source.name AS sname,
+  {Q.published_at('publishedAt')} AS ts, {_ATOK} AS atok FROM news_articles)
+SELECT v.request_id, a.article_id FROM valid v, art a
+WHERE a.language = v.lang
+  AND len(list_filter(v.qtok, lambda q: NOT list_contains(a.atok, q))) = 0
+  AND (v.its IS NULL OR list_contains(v.its, a.sid)
+       OR a.sname IN (SELECT name FROM news_sources s WHERE list_contains(v.its, s.source_id)))
+  AND (v.dfrom IS NULL OR a.ts >= {Q.day_start('v.dfrom')})
+  AND (v.dto IS NULL OR a.ts < {Q.day_start('v.dto + 1')})"""
+
+REQUEST_HIT_COUNTS_SQL = f"""WITH m AS ({BATCH_REQUEST_SEARCH_SQL})
+SELECT r.request_id, CAST(count(m.article_id) AS BIGINT) AS hits
+FROM search_requests r LEFT JOIN m USING (request_id) GROUP BY r.request_id"""

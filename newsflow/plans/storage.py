@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 from pyspark.sql.utils import AnalysisException
 
+from newsflow.functions import duck_sql as Q
 from newsflow.operators import articles as A
 from newsflow.schemas import ENRICHED_FIELDS, NEWS_ARTICLES
 from newsflow.session import new_work_dir
@@ -74,3 +75,15 @@ def load_into_table(spark: SparkSession, data_dir: str, out_dir: str | None = No
     name = catalog.ensure_news_table(spark, f"{out}/table")
     catalog.load_into_table(spark, f"{out}/incoming", name)
     return catalog.read_news_table(spark, name)
+
+
+# --- the same results in DuckDB SQL over the news tables -------------------
+
+CSV_ROUNDTRIP_SQL = f"WITH {Q.enriched_corpus()} {Q.csv_view('enriched')}"
+
+EXTERNAL_TABLE_SQL = CSV_ROUNDTRIP_SQL
+
+LOAD_INTO_TABLE_SQL = (f"WITH {Q.enriched_corpus('halvern')} {Q.csv_view('enriched')} UNION ALL "
+                       f"(WITH {Q.enriched_corpus('the')} {Q.csv_view('enriched')})")
+
+SAVE_MODES_SQL = "SELECT article_id, language FROM news_articles WHERE language IN ('de', 'fr')"
