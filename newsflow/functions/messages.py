@@ -53,21 +53,23 @@ def object_keys(payload) -> Column:
     return F.array_sort(F.map_keys(as_map))
 
 
-def reject_reason(value, payload) -> Column:
+def reject_reason(value, payload, keys) -> Column:
     """Why a strict decode rejects the record, or ``accepted``.
 
-    The first reason that applies wins: null or empty value, not JSON (as
-    UTF-8), not an object, key set other than the seven article keys, and
+    ``keys`` is ``object_keys(payload)``, null unless the payload is a JSON
+    object. The first reason that applies wins: null or empty value, not JSON
+    (as UTF-8), not an object, key set other than the seven article keys, and
     null or non-string keywords.
     """
     v = _col(value)
     p = _col(payload)
-    expected = F.array(*[F.lit(k) for k in sorted(ARTICLE_FIELDS)])
+    k = _col(keys)
+    expected = F.array(*[F.lit(name) for name in sorted(ARTICLE_FIELDS)])
     kw_type = F.schema_of_variant(F.variant_get(p, "$.keywords", "variant"))
     return (F.when(v.isNull() | (F.length(v) == 0), F.lit(NULL_VALUE))
             .when(p.isNull(), F.lit(NOT_JSON))
-            .when(~F.schema_of_variant(p).startswith("OBJECT"), F.lit(NOT_OBJECT))
-            .when(object_keys(p) != expected, F.lit(WRONG_KEYS))
+            .when(k.isNull(), F.lit(NOT_OBJECT))
+            .when(k != expected, F.lit(WRONG_KEYS))
             .when(kw_type != "STRING", F.lit(BAD_KEYWORDS))
             .otherwise(F.lit(ACCEPTED)))
 

@@ -38,8 +38,9 @@ def replay_text(records: DataFrame) -> DataFrame:
 
 def with_reasons(records: DataFrame) -> DataFrame:
     """Records plus their parsed payload (``payload``) and strict-decode ``reason``."""
-    parsed = records.withColumn("payload", M.parse_payload("value"))
-    return parsed.withColumn("reason", M.reject_reason("value", "payload"))
+    parsed = (records.withColumn("payload", M.parse_payload("value"))
+              .withColumn("keys", M.object_keys("payload")))
+    return parsed.withColumn("reason", M.reject_reason("value", "payload", "keys")).drop("keys")
 
 
 def decode_strict(records: DataFrame, fail_on_reject: bool = False,

@@ -249,19 +249,18 @@ def batch_request_search(requests: DataFrame, articles: DataFrame, directory: Da
     day_lo = span.agg(F.min("d")).scalar()
     day_hi = span.agg(F.max("d")).scalar()
     probes = _request_probes(reqs, day_lo, day_hi)
-    pairs = (probes.join(index, ["lang", "key"])
-             .groupBy("request_id", "article_id")
-             .agg(F.count(F.lit(1)).alias("matched"), F.first("need").alias("need"),
-                  F.first("items").alias("items"), F.first("item_names").alias("item_names"),
-                  F.first("dfrom").alias("dfrom"), F.first("dto").alias("dto"),
-                  F.first("sid").alias("sid"), F.first("sname").alias("sname"),
-                  F.first("ts").alias("ts")))
     source_ok = (F.col("items").isNull() |
                  F.coalesce(F.array_contains("items", F.col("sid")), F.lit(False)) |
                  F.coalesce(F.array_contains("item_names", F.col("sname")), F.lit(False)))
     date_ok = F.when(F.col("dfrom").isNull() & F.col("dto").isNull(), F.lit(True)).otherwise(
         date_condition(F.col("ts"), F.col("dfrom"), F.col("dto")))
-    return (pairs.where((F.col("matched") >= F.col("need")) & source_ok & date_ok)
+    # Source and date rules hold per candidate row, so they are checked before
+    # grouping; the grouping then only counts matched probe keys per pair.
+    return (probes.join(index, ["lang", "key"])
+            .where(source_ok & date_ok)
+            .groupBy("request_id", "article_id", "need")
+            .agg(F.count(F.lit(1)).alias("matched"))
+            .where(F.col("matched") >= F.col("need"))
             .select("request_id", "article_id"))
 
 

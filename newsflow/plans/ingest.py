@@ -12,6 +12,7 @@ from newsflow.operators import articles as A
 from newsflow.operators import messages as MO
 from newsflow.operators import responses as R
 from newsflow.operators import search as S
+from newsflow.schemas import ENRICHED_FIELDS
 from newsflow.session import new_work_dir
 from newsflow.sources import catalog, csv_store
 from newsflow.sources import tables as T
@@ -86,21 +87,30 @@ def topic_publish(spark: SparkSession, data_dir: str, topic: str = MO.DEFAULT_TO
     return got.select("topic", "key", F.col("value").cast("string").alias("value"))
 
 
-def consume_to_csv(records: DataFrame, csv_path: str, quarantine_path: str | None = None,
-                   mode: str = "create", fail_on_reject: bool = False) -> DataFrame:
+def consume_to_csv(spark: SparkSession, records: DataFrame, out_dir: str, mode: str = "create",
+                   fail_on_reject: bool = False) -> DataFrame:
     """Decode records strictly, enrich the accepted ones and write them as CSV.
 
-    Rejected records are written with their reason to ``quarantine_path``;
-    with ``fail_on_reject`` the job stops at the first rejected record
-    instead. ``mode`` is create, append or overwrite for the CSV folder.
-    Returns the enriched rows with their partition and offset.
+    One pass over the records parses, validates and enriches them into a
+    parquet stage, ``<out_dir>/stage/status=accepted|rejected``; the rejected
+    part is the quarantine (reason and payload text). The CSV folder
+    ``<out_dir>/csv`` (ten table columns, header per file) is then written
+    from the accepted part, so payloads are parsed once. With
+    ``fail_on_reject`` the job stops at the first rejected record instead.
+    ``mode`` (create, append, overwrite) applies to both folders. Returns the
+    accepted, enriched rows with their partition and offset.
     """
     accepted, rejected = MO.decode_strict(records, fail_on_reject=fail_on_reject)
-    enriched = A.enrich_decoded(accepted)
-    csv_store.write_enriched_csv(enriched, csv_path, mode)
-    if quarantine_path and not fail_on_reject:
-        rejected.write.mode(csv_store.save_mode(mode)).parquet(quarantine_path)
-    return enriched
+    enriched = A.enrich_decoded(accepted).withColumn("status", F.lit("accepted"))
+    parts = [enriched]
+    if not fail_on_reject:
+        parts.append(rejected.withColumn("status", F.lit("rejected")))
+    staged = parts[0].unionByName(parts[1], allowMissingColumns=True) if len(parts) > 1 else parts[0]
+    stage = f"{out_dir}/stage"
+    staged.write.mode(csv_store.save_mode(mode)).partitionBy("status").parquet(stage)
+    done = spark.read.parquet(stage).where(F.col("status") == "accepted")
+    csv_store.write_enriched_csv(done, f"{out_dir}/csv", mode)
+    return done.select("partition", "offset", *ENRICHED_FIELDS)
 
 
 def consumer_enrich_csv(spark: SparkSession, data_dir: str, topic: str = MO.DEFAULT_TOPIC,
@@ -108,11 +118,11 @@ def consumer_enrich_csv(spark: SparkSession, data_dir: str, topic: str = MO.DEFA
                         out_dir: str | None = None) -> DataFrame:
     """Consume the article topic into enriched CSV files for the news table.
 
-    Writes ``<out_dir>/csv`` and ``<out_dir>/quarantine``.
+    Writes ``<out_dir>/csv`` and the parquet stage with the quarantine.
     """
     out = out_dir or new_work_dir(spark, "consumer_enrich_csv")
     records = MO.topic_records(topic_dump(spark, data_dir, topic), topic)
-    return consume_to_csv(records, f"{out}/csv", f"{out}/quarantine", mode, fail_on_reject)
+    return consume_to_csv(spark, records, out, mode, fail_on_reject)
 
 
 def build_news_table(spark: SparkSession, data_dir: str, topic: str = MO.DEFAULT_TOPIC,
@@ -125,11 +135,34 @@ def build_news_table(spark: SparkSession, data_dir: str, topic: str = MO.DEFAULT
     """
     out = out_dir or new_work_dir(spark, "news_table")
     consumer_enrich_csv(spark, data_dir, topic, out_dir=out)
-    name = catalog.ensure_news_table(spark, f"{out}/table")
+    location = f"{out}/table"
+    name = catalog.ensure_news_table(spark, location)
     catalog.load_into_table(spark, f"{out}/csv", name)
+    _LOADED[_load_key(spark, data_dir, topic)] = location
     return name
 
 
+# Table folders loaded in this Spark application, by (application, data, topic).
+_LOADED: dict[tuple[str, str, str], str] = {}
+
+
+def _load_key(spark: SparkSession, data_dir: str, topic: str) -> tuple[str, str, str]:
+    return (spark.sparkContext.applicationId, data_dir.rstrip("/"), topic)
+
+
+def news_table(spark: SparkSession, data_dir: str, topic: str = MO.DEFAULT_TOPIC) -> DataFrame:
+    """The news table loaded from the topic, built on first use.
+
+    Reports read the table that ingest loaded, as the stored reports do: the
+    topic is consumed once per Spark application and data folder, and later
+    reports only point the table at that folder and scan it.
+    """
+    location = _LOADED.get(_load_key(spark, data_dir, topic))
+    if location is None:
+        return catalog.read_news_table(spark, build_news_table(spark, data_dir, topic))
+    return catalog.read_news_table(spark, catalog.ensure_news_table(spark, location))
+
+
 def news_table_load(spark: SparkSession, data_dir: str, topic: str = MO.DEFAULT_TOPIC) -> DataFrame:
     """The rows of the news table after consuming and loading the topic."""
     return catalog.read_news_table(spark, build_news_table(spark, data_dir, topic))

@@ -8,49 +8,49 @@ from newsflow.functions import duck_sql as Q
 from newsflow.operators import articles as A
 from newsflow.operators import reports as RP
 from newsflow.operators import search as S
-from newsflow.plans.ingest import news_table_load
+from newsflow.plans.ingest import news_table
 from newsflow.sources import tables as T
 
 
 def preview(spark: SparkSession, data_dir: str, n: int = 10) -> DataFrame:
     """A few rows of the news table, to check that loading worked."""
-    return news_table_load(spark, data_dir).limit(n)
+    return news_table(spark, data_dir).limit(n)
 
 
 def source_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    return RP.source_counts(news_table_load(spark, data_dir))
+    return RP.source_counts(news_table(spark, data_dir))
 
 
 def word_totals(spark: SparkSession, data_dir: str) -> DataFrame:
-    return RP.word_totals(news_table_load(spark, data_dir))
+    return RP.word_totals(news_table(spark, data_dir))
 
 
 def source_word_totals(spark: SparkSession, data_dir: str) -> DataFrame:
-    return RP.source_word_totals(news_table_load(spark, data_dir))
+    return RP.source_word_totals(news_table(spark, data_dir))
 
 
 def top_sources(spark: SparkSession, data_dir: str, n: int = 5) -> DataFrame:
-    return RP.top_sources(news_table_load(spark, data_dir), n)
+    return RP.top_sources(news_table(spark, data_dir), n)
 
 
 def top_words(spark: SparkSession, data_dir: str, n: int = 5) -> DataFrame:
-    return RP.top_words(news_table_load(spark, data_dir), n)
+    return RP.top_words(news_table(spark, data_dir), n)
 
 
 def source_words_first_n(spark: SparkSession, data_dir: str, n: int = 15) -> DataFrame:
-    return RP.source_words_first_n(news_table_load(spark, data_dir), n)
+    return RP.source_words_first_n(news_table(spark, data_dir), n)
 
 
 def top_words_per_source(spark: SparkSession, data_dir: str, n: int = 15) -> DataFrame:
-    return RP.top_words_per_source(news_table_load(spark, data_dir), n)
+    return RP.top_words_per_source(news_table(spark, data_dir), n)
 
 
 def keyword_hit_totals(spark: SparkSession, data_dir: str) -> DataFrame:
-    return RP.keyword_hit_totals(news_table_load(spark, data_dir))
+    return RP.keyword_hit_totals(news_table(spark, data_dir))
 
 
 def corpus_top_words(spark: SparkSession, data_dir: str, n: int = 5) -> DataFrame:
-    return RP.corpus_top_words(news_table_load(spark, data_dir), n)
+    return RP.corpus_top_words(news_table(spark, data_dir), n)
 
 
 def search_top_words(spark: SparkSession, data_dir: str, language: str | None = "en",
