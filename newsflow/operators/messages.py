@@ -21,13 +21,15 @@ RECORD_KEY = ("topic", "partition", "offset")
 def topic_records(messages: DataFrame, topic: str | None = DEFAULT_TOPIC) -> DataFrame:
     """The records of one topic, one row per (topic, partition, offset).
 
-    The topic filter reaches the parquet scan. Copies of a record are removed
-    with an aggregation on the record key; its map-side partial step folds
-    copies before the shuffle, so even a record copied very often sends at
-    most one row per map task.
+    The topic filter reaches the parquet scan. A record stored twice is two
+    identical rows, so copies are removed by a distinct over the whole row:
+    a hash aggregation with no sort, whose map-side step folds copies before
+    the shuffle, so even a record copied very often sends at most one row per
+    map task. (Deduplicating on the key alone would need first() over binary
+    columns, which Spark plans as a sort-based aggregation.)
     """
     recs = messages if topic is None else messages.where(F.col("topic") == topic)
-    return recs.dropDuplicates(list(RECORD_KEY))
+    return recs.distinct()
 
 
 def replay_text(records: DataFrame) -> DataFrame:
