@@ -209,17 +209,18 @@ def _article_index(articles: DataFrame, directory: DataFrame) -> DataFrame:
     return base.select("article_id", "lang", "sid", "sname", "ts", F.explode(keys).alias("key"))
 
 
-def _request_probes(reqs: DataFrame, day_lo: Column, day_hi: Column) -> DataFrame:
+def _request_probes(reqs: DataFrame, span: Column) -> DataFrame:
     """Probe keys of each valid request: its most selective available filter.
 
     Requests with query tokens probe every token (all must match); else the
     listed slugs (any may match); else each day of the date range, clipped to
     the corpus's day span; else every article of the language.
     """
-    lo = F.greatest(F.coalesce(F.col("dfrom"), day_lo), day_lo)
-    hi = F.least(F.coalesce(F.col("dto"), day_hi), day_hi)
+    # greatest/least skip nulls, so an unset bound takes the corpus bound.
     staged = (reqs.where("valid")
-              .withColumn("plo", lo).withColumn("phi", hi)
+              .withColumn("span", span)
+              .withColumn("plo", F.greatest(F.col("dfrom"), F.col("span.lo")))
+              .withColumn("phi", F.least(F.col("dto"), F.col("span.hi")))
               .withColumn("days", F.when(F.col("plo") <= F.col("phi"), F.sequence("plo", "phi"))
                           .otherwise(F.array().cast("array<date>"))))
     has_tok = F.size("qtok") > 0
@@ -245,10 +246,10 @@ def batch_request_search(requests: DataFrame, articles: DataFrame, directory: Da
     reqs = normalize_requests(requests, directory)
     index = _article_index(articles, directory)
     day = D.utc_day(D.parse_published_at("publishedAt"))
-    span = articles.select(day.alias("d"))
-    day_lo = span.agg(F.min("d")).scalar()
-    day_hi = span.agg(F.max("d")).scalar()
-    probes = _request_probes(reqs, day_lo, day_hi)
+    # First and last publish day of the corpus: one scalar subquery.
+    span = (articles.select(day.alias("d"))
+            .agg(F.struct(F.min("d").alias("lo"), F.max("d").alias("hi"))).scalar())
+    probes = _request_probes(reqs, span)
     source_ok = (F.col("items").isNull() |
                  F.coalesce(F.array_contains("items", F.col("sid")), F.lit(False)) |
                  F.coalesce(F.array_contains("item_names", F.col("sname")), F.lit(False)))
