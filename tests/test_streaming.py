@@ -68,3 +68,31 @@ def test_update_and_append_runs(spark):
         SC.start_append_csv(app, out, os.path.join(root, "ck-append"), available_now=True).awaitTermination()
         after = {tuple(r) for r in SC.read_count_csv(spark, out).collect()}
         assert {(secs(r[0]), r[2], r[3]) for r in after - before} == APPEND[i], i
+
+
+def test_stream_enrich_matches_batch_across_restarts(spark):
+    from pyspark.sql import functions as F
+
+    from newsflow.operators import articles as A
+    from newsflow.operators import messages as MO
+    from newsflow.sources import csv_store, tables
+    from newsflow.streaming import enrich as SE
+    from tests.conftest import data_dir
+
+    dump = tables.news_messages(spark, data_dir("sf0.001"))
+    root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    src, out, ckpt = (os.path.join(root, p) for p in ("topic", "csv", "checkpoint"))
+    # Three deliveries; every record of the middle one is delivered again in
+    # the last, as a producer retry of a stored copy would be.
+    parts = [dump.where(F.col("offset") % 3 == k) for k in range(3)]
+    parts[2] = parts[2].unionByName(parts[1])
+    for part in parts:
+        part.write.mode("append").parquet(src)
+        for q in SE.start_enrich(read_topic_stream(spark, "world-news", path=src), out,
+                                 os.path.join(root, "quarantine"), ckpt, available_now=True):
+            q.awaitTermination()
+    got = sorted(tuple(r) for r in csv_store.read_enriched_csv(spark, out).collect())
+    accepted, _ = MO.decode_strict(MO.topic_records(dump))
+    want = A.enrich_decoded(accepted).drop("partition", "offset")
+    want = sorted(tuple(r) for r in csv_store.blank_nulls(want).collect())
+    assert got == want
