@@ -179,7 +179,7 @@ def normalize_requests(requests: DataFrame, directory: DataFrame) -> DataFrame:
     return reqs.join(names, "request_id", "left")
 
 
-def _article_index(articles: DataFrame, directory: DataFrame) -> DataFrame:
+def article_index(articles: DataFrame, directory: DataFrame) -> DataFrame:
     """Index rows of each article: one per (language, key), carrying the
     small attributes needed to check the remaining filters.
 
@@ -234,17 +234,30 @@ def _request_probes(reqs: DataFrame, span: Column) -> DataFrame:
                          need.alias("need"), F.explode(keys).alias("key"))
 
 
-def batch_request_search(requests: DataFrame, articles: DataFrame, directory: DataFrame) -> DataFrame:
+def save_article_index(index: DataFrame, table: str, buckets: int = 64) -> None:
+    """Store an ``article_index`` as a table bucketed and sorted by (lang, key).
+
+    Replays then read the stored index instead of re-tokenising the corpus,
+    and a sort-merge join against it shuffles only the request side.
+    """
+    (index.write.mode("overwrite").bucketBy(buckets, "lang", "key").sortBy("lang", "key")
+     .saveAsTable(table))
+
+
+def batch_request_search(requests: DataFrame, articles: DataFrame, directory: DataFrame,
+                         index: DataFrame | None = None) -> DataFrame:
     """Every logged request replayed against the corpus: (request_id, article_id).
 
     An equi-join of request probe keys with an article key index, on
     (language, key), so only candidate pairs that share a token, slug, day or
     language are formed, never all request-article pairs. Candidates are
     grouped per pair (which counts matched tokens and removes duplicates) and
-    then checked against every remaining filter of the request.
+    then checked against every remaining filter of the request. ``index`` is
+    a stored ``article_index`` of the same articles; without it the index is
+    built from ``articles`` on the fly.
     """
     reqs = normalize_requests(requests, directory)
-    index = _article_index(articles, directory)
+    index = article_index(articles, directory) if index is None else index
     day = D.utc_day(D.parse_published_at("publishedAt"))
     # First and last publish day of the corpus: one scalar subquery.
     span = (articles.select(day.alias("d"))

@@ -18,7 +18,8 @@ def data_dir(name: str) -> str:
 
 @pytest.fixture(scope="session")
 def spark() -> SparkSession:
-    session = build_session("local[4]", app_name="newsflow-tests", shuffle_partitions=8)
+    session = build_session("local[4]", app_name="newsflow-tests", shuffle_partitions=8,
+                            extra={"spark.sql.warehouse.dir": tempfile.mkdtemp(prefix="run-", dir="/tmp")})
     session.sparkContext.setLogLevel("ERROR")
     if not session.conf.get("spark.checkpoint.dir", None) and not session.sparkContext.getCheckpointDir():
         session.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="run-", dir="/tmp"))

@@ -36,3 +36,15 @@ def test_search_page_keeps_bounded_rows(spark):
     hits = S.article_search(tables.news_articles(spark, data_dir("sf0.01")),
                             tables.news_sources(spark, data_dir("sf0.01")))
     assert "TakeOrderedAndProject" in plan(S.search_page(hits, 2, 100))
+
+
+def test_replay_with_stored_bucketed_index(spark):
+    folder = data_dir("sf0.01")
+    articles, directory = tables.news_articles(spark, folder), tables.news_sources(spark, folder)
+    requests = tables.search_requests(spark, folder)
+    S.save_article_index(S.article_index(articles, directory), "default.article_index_test", buckets=8)
+    stored = spark.table("default.article_index_test")
+    with_index = S.batch_request_search(requests, articles, directory, index=stored)
+    on_the_fly = S.batch_request_search(requests, articles, directory)
+    assert sorted(with_index.collect()) == sorted(on_the_fly.collect())
+    spark.sql("DROP TABLE default.article_index_test")
