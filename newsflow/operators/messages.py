@@ -45,6 +45,28 @@ def with_reasons(records: DataFrame) -> DataFrame:
     return parsed.withColumn("reason", M.reject_reason("value", "payload", "keys")).drop("keys")
 
 
+def decode_checked(records: DataFrame, fail_on_reject: bool = False,
+                   keep: tuple[str, ...] = ("partition", "offset")) -> DataFrame:
+    """Strictly decode every record in one pass, accepted or not.
+
+    Each row holds ``keep`` columns, the ``reason`` (``accepted`` or why it
+    is rejected), the seven article fields for accepted records (keywords
+    cleaned once, the rest unchanged; null otherwise) and, for rejected
+    records, the payload text (``value_text``). With ``fail_on_reject`` the
+    first rejected record met raises an error instead.
+    """
+    checked = with_reasons(records)
+    ok = F.col("reason") == M.ACCEPTED
+    if fail_on_reject:
+        checked = checked.where(F.when(ok, F.lit(True)).otherwise(F.raise_error(F.concat(
+            F.lit("rejected message at partition "), F.col("partition").cast("string"),
+            F.lit(", offset "), F.col("offset").cast("string"), F.lit(": "), F.col("reason")))))
+    fields = [F.when(ok, X.clean_text(M.payload_field("payload", "keywords"))).alias("keywords")]
+    fields += [F.when(ok, M.payload_field("payload", n)).alias(n) for n in ARTICLE_FIELDS if n != "keywords"]
+    return checked.select(*keep, "reason", *fields,
+                          F.when(~ok, M.value_text("value")).alias("value_text"))
+
+
 def decode_strict(records: DataFrame, fail_on_reject: bool = False,
                   keep: tuple[str, ...] = ("partition", "offset")) -> tuple[DataFrame, DataFrame]:
     """Strictly decode records into (accepted, rejected).
@@ -55,19 +77,10 @@ def decode_strict(records: DataFrame, fail_on_reject: bool = False,
     With ``fail_on_reject`` the accepted side raises an error at the first
     rejected record it meets instead of skipping it.
     """
-    checked = with_reasons(records)
-    if fail_on_reject:
-        gate = F.when(F.col("reason") == M.ACCEPTED, F.lit(True)).otherwise(F.raise_error(F.concat(
-            F.lit("rejected message at partition "), F.col("partition").cast("string"),
-            F.lit(", offset "), F.col("offset").cast("string"), F.lit(": "), F.col("reason"))))
-        kept = checked.where(gate)
-    else:
-        kept = checked.where(F.col("reason") == M.ACCEPTED)
-    fields = [X.clean_text(M.payload_field("payload", "keywords")).alias("keywords")]
-    fields += [M.payload_field("payload", n).alias(n) for n in ARTICLE_FIELDS if n != "keywords"]
-    accepted = kept.select(*keep, *fields)
-    rejected = checked.where(F.col("reason") != M.ACCEPTED).select(
-        *keep, "reason", M.value_text("value").alias("value_text"))
+    checked = decode_checked(records, fail_on_reject, keep)
+    ok = F.col("reason") == M.ACCEPTED
+    accepted = checked.where(ok).select(*keep, *ARTICLE_FIELDS)
+    rejected = checked.where(~ok).select(*keep, "reason", "value_text")
     return accepted, rejected
 
 

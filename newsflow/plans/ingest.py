@@ -100,15 +100,12 @@ def consume_to_csv(spark: SparkSession, records: DataFrame, out_dir: str, mode:
     ``mode`` (create, append, overwrite) applies to both folders. Returns the
     accepted, enriched rows with their partition and offset.
     """
-    accepted, rejected = MO.decode_strict(records, fail_on_reject=fail_on_reject)
-    enriched = A.enrich_decoded(accepted).withColumn("status", F.lit("accepted"))
-    parts = [enriched]
-    if not fail_on_reject:
-        parts.append(rejected.withColumn("status", F.lit("rejected")))
-    staged = parts[0].unionByName(parts[1], allowMissingColumns=True) if len(parts) > 1 else parts[0]
+    checked = MO.decode_checked(records, fail_on_reject=fail_on_reject)
+    status = F.when(F.col("reason") == "accepted", F.lit("accepted")).otherwise(F.lit("rejected"))
+    staged = A.enrich_decoded(checked).withColumn("status", status)
     stage = f"{out_dir}/stage"
     staged.write.mode(csv_store.save_mode(mode)).partitionBy("status").parquet(stage)
-    done = spark.read.parquet(stage).where(F.col("status") == "accepted")
+    done = spark.read.parquet(stage).where(F.col("status") == "accepted").drop("reason", "value_text")
     csv_store.write_enriched_csv(done, f"{out_dir}/csv", mode)
     return done.select("partition", "offset", *ENRICHED_FIELDS)
 
