@@ -270,7 +270,12 @@ def batch_request_search(requests: DataFrame, articles: DataFrame, directory: Da
         date_condition(F.col("ts"), F.col("dfrom"), F.col("dto")))
     # Source and date rules hold per candidate row, so they are checked before
     # grouping; the grouping then only counts matched probe keys per pair.
-    return (probes.join(index, ["lang", "key"])
+    # Keep only index rows some request probes. The distinct probe keys are
+    # far fewer than the probes; under Spark's broadcast limit this drops
+    # unneeded index rows before any shuffle of the index.
+    wanted = probes.select("lang", "key").distinct()
+    needed = index.join(wanted, ["lang", "key"], "left_semi")
+    return (probes.join(needed, ["lang", "key"])
             .where(source_ok & date_ok)
             .groupBy("request_id", "article_id", "need")
             .agg(F.count(F.lit(1)).alias("matched"))
