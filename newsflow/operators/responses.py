@@ -39,6 +39,18 @@ def search_hit_count(responses: DataFrame) -> DataFrame:
             .agg(F.sum(n).cast("long").alias("hits")))
 
 
+def fetch_status(responses: DataFrame) -> DataFrame:
+    """Pages fetched and articles received per UTC fetch day, status and error code.
+
+    An operations view of the search service: how many page fetches failed,
+    with which code, and how much each day returned. Two-phase aggregation.
+    """
+    day = F.date_from_unix_date(F.floor(F.unix_micros("fetched_at") / 86_400_000_000).cast("int"))
+    n = F.when(F.col("articles").isNull(), F.lit(0)).otherwise(F.size("articles"))
+    return (responses.groupBy(day.alias("day"), "status", "error_code")
+            .agg(F.count(F.lit(1)).alias("pages"), F.sum(n).cast("long").alias("articles")))
+
+
 def union_searches(responses: DataFrame, requests: DataFrame) -> DataFrame:
     """All articles of all stored searches and pages, duplicates kept.
 

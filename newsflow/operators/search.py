@@ -88,6 +88,25 @@ def filter_sources(articles: DataFrame, directory: DataFrame,
     return articles.where(F.coalesce(cond, F.lit(False)))
 
 
+def directory_coverage(articles: DataFrame, directory: DataFrame) -> DataFrame:
+    """Articles per source name, and whether the source directory lists it.
+
+    Sources missing from the directory (blogs, aggregators) cannot be chosen
+    by slug in a search except through ``source.id``; this report shows how
+    many articles that concerns. ``with_slug`` counts articles that carry a
+    ``source.id``. The directory's names are reduced to distinct values before
+    the join, so a name listed twice cannot double an article.
+    """
+    names = directory.where(F.col("name").isNotNull()).select("name").distinct() \
+        .withColumn("listed", F.lit(True))
+    counts = (articles.groupBy(F.col("source.name").alias("source"))
+              .agg(F.count(F.lit(1)).alias("articles"),
+                   F.count(F.col("source.id")).alias("with_slug")))
+    return (counts.join(names, counts["source"] == names["name"], "left")
+            .select("source", F.coalesce(F.col("listed"), F.lit(False)).alias("listed"),
+                    "articles", "with_slug"))
+
+
 def with_published_at(articles: DataFrame, name: str = "published_at") -> DataFrame:
     """Articles plus their parsed publish instant (null when unparsed)."""
     return articles.withColumn(name, D.parse_published_at("publishedAt"))

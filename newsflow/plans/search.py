@@ -71,6 +71,16 @@ def request_hit_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return S.request_hit_counts(requests, matches)
 
 
+def search_fetch_status(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Page fetches and returned articles per day, status and error code."""
+    return R.fetch_status(T.search_responses(spark, data_dir))
+
+
+def source_directory_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Articles per source name and whether the source directory lists it."""
+    return S.directory_coverage(T.news_articles(spark, data_dir), T.news_sources(spark, data_dir))
+
+
 def daily_source_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Corpus articles per UTC publication day and source name."""
     articles = T.news_articles(spark, data_dir)
@@ -140,6 +150,13 @@ WHERE a.language = v.lang
   AND (v.dfrom IS NULL OR a.ts >= {Q.day_start('v.dfrom')})
   AND (v.dto IS NULL OR a.ts < {Q.day_start('v.dto + 1')})"""
 
+SEARCH_FETCH_STATUS_SQL = f"""SELECT {Q.utc_day('fetched_at')} AS day, status, error_code, count(*) AS pages,
+  CAST(sum(coalesce(len(articles), 0)) AS BIGINT) AS articles FROM search_responses GROUP BY ALL"""
+
+SOURCE_DIRECTORY_COVERAGE_SQL = """SELECT source.name AS source,
+  coalesce(source.name IN (SELECT name FROM news_sources WHERE name IS NOT NULL), false) AS listed,
+  count(*) AS articles, count(source.id) AS with_slug FROM news_articles GROUP BY source.name"""
+
 REQUEST_HIT_COUNTS_SQL = f"""WITH m AS ({BATCH_REQUEST_SEARCH_SQL})
 SELECT r.request_id, CAST(count(m.article_id) AS BIGINT) AS hits
 FROM search_requests r LEFT JOIN m USING (request_id) GROUP BY r.request_id"""
