@@ -1,9 +1,10 @@
 """Continuous enrichment: topic records in, enriched CSV rows out.
 
-Stateless per record: each accepted message is decoded strictly, enriched
-and appended to a CSV folder; rejected records go to a quarantine folder with
-their reason. Both sinks are Spark file sinks, exactly-once across restarts
-on the same checkpoints. Copies of a record delivered within ``horizon`` of
+Stateless per record: each record is decoded strictly and enriched once into
+a parquet stage (keyed by partition and offset, with the rejected records and
+their reason as the quarantine); a second stream appends the accepted rows to
+CSV files for the news table. Both sinks are Spark file sinks, exactly-once
+across restarts on their checkpoints. Copies of a record delivered within ``horizon`` of
 processing time are dropped by a dedupe keyed on the record; the watermark
 is on processing time, so no record is ever dropped as late.
 """
@@ -28,24 +29,63 @@ def dedupe_records(records: DataFrame, horizon: str = "1 hour") -> DataFrame:
             .drop("seen_at"))
 
 
-def enriched_stream(records: DataFrame, horizon: str = "1 hour") -> tuple[DataFrame, DataFrame]:
-    """(accepted enriched rows, rejected records) of a record stream."""
-    unique = dedupe_records(records, horizon)
-    accepted, rejected = MO.decode_strict(unique)
-    return A.enrich_decoded(accepted), rejected
+def enriched_stage(records: DataFrame, horizon: str = "1 hour") -> DataFrame:
+    """Every record decoded strictly and enriched, with ``status``
+    (accepted or rejected), ``reason`` and, for rejected ones, the payload text."""
+    checked = MO.decode_checked(dedupe_records(records, horizon))
+    status = F.when(F.col("reason") == "accepted", F.lit("accepted")).otherwise(F.lit("rejected"))
+    return A.enrich_decoded(checked).withColumn("status", status)
 
 
-def start_enrich(records: DataFrame, csv_path: str, quarantine_path: str, checkpoint: str,
-                 available_now: bool = False, horizon: str = "1 hour") -> list[StreamingQuery]:
-    """Start the enrichment: accepted rows append to CSV files with a header
-    (the ten table columns), rejects append to a parquet quarantine."""
-    accepted, rejected = enriched_stream(records, horizon)
-    out = (accepted.select(*ENRICHED_FIELDS).writeStream.outputMode("append").format("csv")
-           .options(**csv_store.CSV_OPTIONS).option("path", csv_path)
-           .option("checkpointLocation", f"{checkpoint}/accepted"))
-    bad = (rejected.writeStream.outputMode("append").format("parquet")
-           .option("path", quarantine_path).option("checkpointLocation", f"{checkpoint}/rejected"))
+def start_stage(records: DataFrame, stage_path: str, checkpoint: str, available_now: bool = False,
+                horizon: str = "1 hour") -> StreamingQuery:
+    """Stream the enriched records into a parquet stage partitioned by status.
+
+    The ``status=rejected`` part is the quarantine. The file sink's log makes
+    the stage exactly-once across restarts.
+    """
+    writer = (enriched_stage(records, horizon).writeStream.outputMode("append").format("parquet")
+              .partitionBy("status").option("path", stage_path)
+              .option("checkpointLocation", checkpoint))
+    if available_now:
+        writer = writer.trigger(availableNow=True)
+    return writer.start()
+
+
+def start_table_csv(spark, stage_path: str, stage_schema, csv_path: str, checkpoint: str,
+                    available_now: bool = False) -> StreamingQuery:
+    """Stream the accepted stage rows into CSV files for the news table (the
+    ten table columns, a header per file). Reading a file sink's folder as a
+    stream sees only its committed files."""
+    accepted = (spark.readStream.schema(stage_schema).parquet(stage_path)
+                .where(F.col("status") == "accepted").select(*ENRICHED_FIELDS))
+    writer = (accepted.writeStream.outputMode("append").format("csv")
+              .options(**csv_store.CSV_OPTIONS).option("path", csv_path)
+              .option("checkpointLocation", checkpoint))
+    if available_now:
+        writer = writer.trigger(availableNow=True)
+    return writer.start()
+
+
+def run_enrich(spark, records: DataFrame, out_dir: str, available_now: bool = True,
+               horizon: str = "1 hour") -> tuple[StreamingQuery, StreamingQuery]:
+    """Start the stage and table-CSV streams under ``out_dir``.
+
+    Writes ``<out_dir>/stage`` (enriched records and quarantine),
+    ``<out_dir>/csv`` and their checkpoints. With ``available_now`` the stage
+    stream finishes before the CSV stream starts, so the CSV gets everything
+    staged; otherwise both run until stopped.
+    """
+    stage_df = enriched_stage(records, horizon)
+    stage = start_stage(records, f"{out_dir}/stage", f"{out_dir}/checkpoint/stage", available_now, horizon)
     if available_now:
-        out = out.trigger(availableNow=True)
-        bad = bad.trigger(availableNow=True)
-    return [out.start(), bad.start()]
+        stage.awaitTermination()
+    table = start_table_csv(spark, f"{out_dir}/stage", stage_df.schema, f"{out_dir}/csv",
+                            f"{out_dir}/checkpoint/csv", available_now)
+    return stage, table
+
+
+def read_stage(spark, out_dir: str) -> DataFrame:
+    """The accepted, enriched rows of the stage, with partition and offset."""
+    return (spark.read.parquet(f"{out_dir}/stage").where(F.col("status") == "accepted")
+            .select("partition", "offset", *ENRICHED_FIELDS))

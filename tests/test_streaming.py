@@ -81,18 +81,18 @@ def test_stream_enrich_matches_batch_across_restarts(spark):
 
     dump = tables.news_messages(spark, data_dir("sf0.001"))
     root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
-    src, out, ckpt = (os.path.join(root, p) for p in ("topic", "csv", "checkpoint"))
+    src, out = os.path.join(root, "topic"), os.path.join(root, "out")
     # Three deliveries; every record of the middle one is delivered again in
     # the last, as a producer retry of a stored copy would be.
     parts = [dump.where(F.col("offset") % 3 == k) for k in range(3)]
     parts[2] = parts[2].unionByName(parts[1])
     for part in parts:
         part.write.mode("append").parquet(src)
-        for q in SE.start_enrich(read_topic_stream(spark, "world-news", path=src), out,
-                                 os.path.join(root, "quarantine"), ckpt, available_now=True):
-            q.awaitTermination()
-    got = sorted(tuple(r) for r in csv_store.read_enriched_csv(spark, out).collect())
+        _, table = SE.run_enrich(spark, read_topic_stream(spark, "world-news", path=src), out)
+        table.awaitTermination()
     accepted, _ = MO.decode_strict(MO.topic_records(dump))
-    want = A.enrich_decoded(accepted).drop("partition", "offset")
-    want = sorted(tuple(r) for r in csv_store.blank_nulls(want).collect())
-    assert got == want
+    want = A.enrich_decoded(accepted)
+    assert sorted(SE.read_stage(spark, out).collect()) == sorted(want.collect())
+    got_csv = sorted(tuple(r) for r in csv_store.read_enriched_csv(spark, os.path.join(out, "csv")).collect())
+    want_csv = sorted(tuple(r) for r in csv_store.blank_nulls(want.drop("partition", "offset")).collect())
+    assert got_csv == want_csv
