@@ -9,6 +9,8 @@ operator is identical. A table dump of the topic is such a folder.
 
 from __future__ import annotations
 
+import datetime
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -52,13 +54,16 @@ def read_topic(spark: SparkSession, topic: str | None, *, servers: str | None =
 def read_topic_stream(spark: SparkSession, topic: str | None, *, servers: str | None = None,
                       path: str | None = None, glob: str | None = None,
                       starting: str = "earliest", group_id: str | None = None,
-                      max_files_per_trigger: int | None = None) -> DataFrame:
+                      max_files_per_trigger: int | None = None,
+                      since: datetime.datetime | None = None) -> DataFrame:
     """Records of ``topic`` as a streaming DataFrame.
 
     From Kafka it starts at ``starting`` ('earliest' replays the topic,
     'latest' tails it) and may join consumer group ``group_id``. From a folder
     it reads each message file once, in arrival order, ``max_files_per_trigger``
-    files per micro-batch.
+    files per micro-batch; 'latest' then yields only records produced at or
+    after the reader starts (record time at or after ``since``, by default
+    now), and the checkpoint plays the consumer group's part.
     """
     if servers:
         return (spark.readStream.format("kafka")
@@ -69,6 +74,9 @@ def read_topic_stream(spark: SparkSession, topic: str | None, *, servers: str |
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     df = reader.parquet(path)
+    if starting == "latest":
+        start = since or datetime.datetime.now(datetime.timezone.utc)
+        df = df.where(F.col("timestamp") >= F.lit(start))
     return df if topic is None else df.where(F.col("topic") == topic)
 
 
