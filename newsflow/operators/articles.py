@@ -58,19 +58,21 @@ def normalize_articles(raw: DataFrame, keywords: str | Column | None = DEFAULT_K
 
 
 def add_word_stats(df: DataFrame, content: str = "content",
-                   keyword: Column | str = "keywords") -> DataFrame:
+                   keyword: Column | str = "keywords", tokenizer=X.tokens) -> DataFrame:
     """Append ``most_common_word``, ``most_common_count`` and ``keyword_count``.
 
     Tokens are the white-space runs of ``content`` as stored. The leading word
     is the most frequent token, ties going to the one that occurs first;
     ('', 0) without tokens. ``keyword_count`` counts tokens equal to the whole
     ``keyword`` value (0 when it is ''). The token array is its own projection
-    so it is split once per row.
+    so it is split once per row. ``tokenizer`` may be ``text.space_tokens``
+    when the content is already cleaned (only spaces remain), which gives the
+    same tokens without a regex.
     """
     kw = F.col(keyword) if isinstance(keyword, str) else keyword
     cols = df.columns
     staged = (df
-              .withColumn("__tok", X.tokens(content))
+              .withColumn("__tok", tokenizer(content))
               .withColumn("__kw", kw)
               .withColumn("__lead", X.leading_word(X.sorted_positions("__tok"))))
     return staged.select(
@@ -87,7 +89,7 @@ def enrich_articles(normalized: DataFrame) -> DataFrame:
     Statistics cover the normalised ``content`` only; the keyword count uses
     the stamped ``keywords``.
     """
-    return add_word_stats(normalized, "content", "keywords")
+    return add_word_stats(normalized, "content", "keywords", X.space_tokens)
 
 
 def enrich_decoded(decoded: DataFrame) -> DataFrame:
@@ -117,7 +119,7 @@ def term_frequencies(articles: DataFrame, key: str = "article_id") -> DataFrame:
 def most_common_words(articles: DataFrame, key: str = "article_id") -> DataFrame:
     """Each article's most frequent cleaned-content word and its count."""
     stats = add_word_stats(articles.select(key, X.clean_text("content").alias("content")),
-                           "content", F.lit(""))
+                           "content", F.lit(""), X.space_tokens)
     return stats.select(key, "most_common_word", "most_common_count")
 
 

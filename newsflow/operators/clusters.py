@@ -57,7 +57,9 @@ def candidate_links(sigs: DataFrame, num_hashes: int = 32, bands: int = 8,
     keyed = sigs.select("article_id", "sig", F.posexplode(band_keys).alias("band", "bucket"))
     reps = keyed.groupBy("band", "bucket").agg(F.min("article_id").alias("rep"))
     links = (keyed.join(reps, ["band", "bucket"]).where(F.col("rep") != F.col("article_id"))
-             .select("article_id", "rep", "sig").dropDuplicates(["article_id", "rep"]))
+             .select("article_id", "rep", "sig").distinct())
+    # sig is a function of article_id, so the distinct above is one row per
+    # (article, rep) and stays a hash aggregation.
     rep_sig = sigs.select(F.col("article_id").alias("rep"), F.col("sig").alias("rep_sig"))
     return (links.join(rep_sig, "rep")
             .where(_similar(F.col("sig"), F.col("rep_sig"), num_hashes) >= threshold)
