@@ -253,13 +253,15 @@ def _request_probes(reqs: DataFrame, span: Column) -> DataFrame:
                          need.alias("need"), F.explode(keys).alias("key"))
 
 
-def save_article_index(index: DataFrame, table: str, buckets: int = 64) -> None:
+def save_article_index(index: DataFrame, table: str, buckets: int = 64, mode: str = "create") -> None:
     """Store an ``article_index`` as a table bucketed and sorted by (lang, key).
 
     Replays then read the stored index instead of re-tokenising the corpus,
     and a sort-merge join against it shuffles only the request side.
+    ``mode`` is create (fail if the table exists), append or overwrite.
     """
-    (index.write.mode("overwrite").bucketBy(buckets, "lang", "key").sortBy("lang", "key")
+    save = {"create": "errorifexists", "append": "append", "overwrite": "overwrite"}[mode]
+    (index.write.mode(save).bucketBy(buckets, "lang", "key").sortBy("lang", "key")
      .saveAsTable(table))
 
 
