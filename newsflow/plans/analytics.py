@@ -11,16 +11,20 @@ from newsflow.sources import tables as T
 
 
 def approx_top_corpus_words(spark: SparkSession, data_dir: str, n: int = 20) -> DataFrame:
+    """Estimated twenty most frequent words of the cleaned corpus content, in one pass."""
     return K.approx_top_words(T.news_articles(spark, data_dir), n)
 
 
 def approx_content_length_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated median, 90th and 99th percentile content length (code points) per language."""
     return K.content_length_quantiles(T.news_articles(spark, data_dir))
 
 
 def story_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clusters of corpus articles that report the same story, across re-fetches and sources."""
     return C.story_clusters(T.news_articles(spark, data_dir))
 
 
 def language_identification(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A language code predicted from the text for every corpus article, learnt from the labelled ones."""
     return L.identify_languages(T.news_articles(spark, data_dir))

@@ -19,19 +19,23 @@ def topic_replay(spark: SparkSession, data_dir: str, topic: str = MO.DEFAULT_TOP
 
 
 def decode_strict(spark: SparkSession, data_dir: str, topic: str = MO.DEFAULT_TOPIC) -> DataFrame:
+    """Topic records that are well-formed article messages, decoded (keywords cleaned once)."""
     accepted, _ = MO.decode_strict(_records(spark, data_dir, topic))
     return accepted
 
 
 def decode_permissive(spark: SparkSession, data_dir: str, topic: str = MO.DEFAULT_TOPIC) -> DataFrame:
+    """Every topic record decoded against the article schema; bad fields become null."""
     return MO.decode_permissive(_records(spark, data_dir, topic))
 
 
 def decode_schemaless(spark: SparkSession, data_dir: str, topic: str = MO.DEFAULT_TOPIC) -> DataFrame:
+    """Every topic record's payload as a VARIANT of whatever JSON it holds."""
     return MO.decode_schemaless(_records(spark, data_dir, topic))
 
 
 def message_reject_counts(spark: SparkSession, data_dir: str, topic: str = MO.DEFAULT_TOPIC) -> DataFrame:
+    """Topic records accepted by the strict decoder, and the rejected ones by reason."""
     return MO.reject_counts(_records(spark, data_dir, topic))
 
 

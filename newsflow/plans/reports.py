@@ -18,38 +18,47 @@ def preview(spark: SparkSession, data_dir: str, n: int = 10) -> DataFrame:
 
 
 def source_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Articles per source in the news table."""
     return RP.source_counts(news_table(spark, data_dir))
 
 
 def word_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sum of each article's leading-word count, per leading word, in the news table."""
     return RP.word_totals(news_table(spark, data_dir))
 
 
 def source_word_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sum of leading-word counts per source and leading word in the news table."""
     return RP.source_word_totals(news_table(spark, data_dir))
 
 
 def top_sources(spark: SparkSession, data_dir: str, n: int = 5) -> DataFrame:
+    """The ``n`` sources with the most articles in the news table."""
     return RP.top_sources(news_table(spark, data_dir), n)
 
 
 def top_words(spark: SparkSession, data_dir: str, n: int = 5) -> DataFrame:
+    """The ``n`` leading words with the highest summed counts in the news table."""
     return RP.top_words(news_table(spark, data_dir), n)
 
 
 def source_words_first_n(spark: SparkSession, data_dir: str, n: int = 15) -> DataFrame:
+    """The first ``n`` (source, word) totals ordered by source, then total (global limit)."""
     return RP.source_words_first_n(news_table(spark, data_dir), n)
 
 
 def top_words_per_source(spark: SparkSession, data_dir: str, n: int = 15) -> DataFrame:
+    """The ``n`` leading words with the highest totals within each source, ranked."""
     return RP.top_words_per_source(news_table(spark, data_dir), n)
 
 
 def keyword_hit_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Articles and total keyword hits per stored keywords string in the news table."""
     return RP.keyword_hit_totals(news_table(spark, data_dir))
 
 
 def corpus_top_words(spark: SparkSession, data_dir: str, n: int = 5) -> DataFrame:
+    """The ``n`` most frequent content words of the news table, by true frequency."""
     return RP.corpus_top_words(news_table(spark, data_dir), n)
 
 

@@ -13,20 +13,24 @@ from newsflow.sources import tables as T
 
 
 def filter_keywords(spark: SparkSession, data_dir: str, keywords: str | None = "halvern") -> DataFrame:
+    """Corpus articles containing every cleaned keyword token in title, description or content."""
     return S.filter_keywords(T.news_articles(spark, data_dir), keywords).select("article_id")
 
 
 def filter_language(spark: SparkSession, data_dir: str, language: str | None = "en") -> DataFrame:
+    """Corpus articles in one language (exact code; English by default)."""
     return S.filter_language(T.news_articles(spark, data_dir), language).select("article_id", "language")
 
 
 def filter_sources(spark: SparkSession, data_dir: str, sources: str | None = S.DEFAULT_SOURCES) -> DataFrame:
+    """Corpus articles from a comma-separated list of source slugs (slug or listed name)."""
     hits = S.filter_sources(T.news_articles(spark, data_dir), T.news_sources(spark, data_dir), sources)
     return hits.select("article_id", F.col("source.name").alias("source_name"))
 
 
 def filter_dates(spark: SparkSession, data_dir: str, date_from: str | None = "2026-05-06",
                  date_to: str | None = "2026-05-09") -> DataFrame:
+    """Corpus articles published within an inclusive range of UTC days."""
     return S.filter_dates(T.news_articles(spark, data_dir), date_from, date_to).select(
         "article_id", "published_at")
 
@@ -34,6 +38,7 @@ def filter_dates(spark: SparkSession, data_dir: str, date_from: str | None = "20
 def article_search(spark: SparkSession, data_dir: str, keywords: str | None = "halvern",
                    language: str | None = "en", sources: str | None = None,
                    date_from: str | None = None, date_to: str | None = None) -> DataFrame:
+    """Corpus articles passing every set search filter (keywords, language, sources, dates)."""
     return S.article_search(T.news_articles(spark, data_dir), T.news_sources(spark, data_dir),
                             keywords, language, sources, date_from, date_to).select("article_id")
 
@@ -42,29 +47,35 @@ def search_page(spark: SparkSession, data_dir: str, keywords: str | None = "halv
                 language: str | None = "en", sources: str | None = None,
                 date_from: str | None = None, date_to: str | None = None,
                 page: int = 2, size: int = 100) -> DataFrame:
+    """One numbered page of search hits, newest first, with each hit's rank."""
     hits = S.article_search(T.news_articles(spark, data_dir), T.news_sources(spark, data_dir),
                             keywords, language, sources, date_from, date_to)
     return S.search_page(hits, page, size)
 
 
 def search_hit_count(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Article elements fetched per stored search over all its pages."""
     return R.search_hit_count(T.search_responses(spark, data_dir))
 
 
 def raw_article_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One raw article row per element of every stored response page."""
     return R.raw_article_scan(T.search_responses(spark, data_dir))
 
 
 def union_searches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All articles of all stored searches and pages, duplicates kept, with the typed keywords."""
     return R.union_searches(T.search_responses(spark, data_dir), T.search_requests(spark, data_dir))
 
 
 def batch_request_search(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every logged search request replayed against the corpus: (request, article) matches."""
     return S.batch_request_search(T.search_requests(spark, data_dir), T.news_articles(spark, data_dir),
                                   T.news_sources(spark, data_dir))
 
 
 def request_hit_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Number of corpus articles each logged search request matches (0 included)."""
     requests = T.search_requests(spark, data_dir)
     matches = S.batch_request_search(requests, T.news_articles(spark, data_dir),
                                      T.news_sources(spark, data_dir))
