@@ -16,6 +16,7 @@ from newsflow.schemas import ARTICLE_FIELDS
 
 DEFAULT_TOPIC = "world-news"
 RECORD_KEY = ("topic", "partition", "offset")
+DECODE_METRICS = "strict_decode"
 
 
 def topic_records(messages: DataFrame, topic: str | None = DEFAULT_TOPIC) -> DataFrame:
@@ -63,8 +64,17 @@ def decode_checked(records: DataFrame, fail_on_reject: bool = False,
             F.lit(", offset "), F.col("offset").cast("string"), F.lit(": "), F.col("reason")))))
     fields = [F.when(ok, X.clean_text(M.payload_field("payload", "keywords"))).alias("keywords")]
     fields += [F.when(ok, M.payload_field("payload", n)).alias(n) for n in ARTICLE_FIELDS if n != "keywords"]
-    return checked.select(*keep, "reason", *fields,
-                          F.when(~ok, M.value_text("value")).alias("value_text"))
+    decoded = checked.select(*keep, "reason", *fields,
+                             F.when(~ok, M.value_text("value")).alias("value_text"))
+    # Decoder metrics (records, accepted, rejected) for query listeners and
+    # streaming progress. The observation also keeps later filters on
+    # ``reason`` above the decode, so each payload is parsed once instead of
+    # once per reason test.
+    return decoded.observe(
+        DECODE_METRICS,
+        F.count(F.lit(1)).alias("records"),
+        F.count(F.when(F.col("reason") == M.ACCEPTED, 1)).alias("accepted"),
+        F.count(F.when(F.col("reason") != M.ACCEPTED, 1)).alias("rejected"))
 
 
 def decode_strict(records: DataFrame, fail_on_reject: bool = False,

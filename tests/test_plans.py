@@ -48,3 +48,12 @@ def test_replay_with_stored_bucketed_index(spark):
     on_the_fly = S.batch_request_search(requests, articles, directory)
     assert sorted(with_index.collect()) == sorted(on_the_fly.collect())
     spark.sql("DROP TABLE default.article_index_test")
+
+
+def test_strict_decode_filters_after_parsing_once(spark):
+    from newsflow.plans import messages
+    p = plan(messages.decode_strict(spark, data_dir("sf0.01")))
+    filters = [line for line in p.splitlines() if "Filter" in line and "FileScan" not in line]
+    assert any("reason" in f and "accepted" in f for f in filters)
+    assert not any("parse" in f.lower() or "variant" in f.lower() for f in filters)
+    assert "PushedFilters: [IsNotNull(topic), EqualTo(topic,world-news)]" in p
