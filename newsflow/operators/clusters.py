@@ -32,16 +32,21 @@ def story_text(title="title", description="description", content="content"):
 def signatures(articles: DataFrame, num_hashes: int = 32, shingle: int = 3,
                min_words: int = 6) -> DataFrame:
     """(article_id, sig) MinHash signatures; articles with fewer than
-    ``min_words`` words get none and stay alone."""
-    words = articles.select("article_id", story_text().alias("w")).where(F.size("w") >= min_words)
-    shingles = words.select("article_id", F.array_distinct(F.transform(
+    ``min_words`` words get a null signature and stay alone.
+
+    Short texts are marked rather than filtered out: a filter on the word
+    count would be pushed below the projection and repeat the text work.
+    """
+    words = articles.select("article_id", story_text().alias("w"))
+    long_enough = F.size("w") >= min_words
+    shingles = words.select("article_id", F.when(long_enough, F.array_distinct(F.transform(
         F.sequence(F.lit(0), F.size("w") - shingle),
-        lambda i: F.xxhash64(F.concat_ws(" ", F.slice("w", i + 1, shingle))))).alias("sh"))
+        lambda i: F.xxhash64(F.concat_ws(" ", F.slice("w", i + 1, shingle)))))).alias("sh"))
     # One expression per hash function (not a lambda over seeds), so the
     # shingle array is computed once and shared by all of them.
-    return shingles.select("article_id", F.array(*[
-        F.array_min(F.transform("sh", lambda x, seed=seed: F.xxhash64(x, F.lit(seed))))
-        for seed in range(num_hashes)]).alias("sig"))
+    sig = F.array(*[F.array_min(F.transform("sh", lambda x, seed=seed: F.xxhash64(x, F.lit(seed))))
+                    for seed in range(num_hashes)])
+    return shingles.select("article_id", F.when(F.col("sh").isNotNull(), sig).alias("sig"))
 
 
 def _similar(a, b, num_hashes: int) -> F.Column:
@@ -53,7 +58,9 @@ def candidate_links(sigs: DataFrame, num_hashes: int = 32, bands: int = 8,
                     threshold: float = 0.6) -> DataFrame:
     """Verified (article_id, rep) links to the smallest id of each LSH bucket."""
     rows = num_hashes // bands
-    band_keys = F.array(*[F.xxhash64(F.slice("sig", b * rows + 1, rows), F.lit(b)) for b in range(bands)])
+    band_keys = F.when(F.col("sig").isNotNull(), F.array(*[
+        F.xxhash64(F.slice("sig", b * rows + 1, rows), F.lit(b)) for b in range(bands)])
+    ).otherwise(F.array().cast("array<bigint>"))
     keyed = sigs.select("article_id", "sig", F.posexplode(band_keys).alias("band", "bucket"))
     reps = keyed.groupBy("band", "bucket").agg(F.min("article_id").alias("rep"))
     links = (keyed.join(reps, ["band", "bucket"]).where(F.col("rep") != F.col("article_id"))
