@@ -110,6 +110,13 @@ def consume_to_csv(spark: SparkSession, records: DataFrame, out_dir: str, mode:
     return done.select("partition", "offset", *ENRICHED_FIELDS)
 
 
+def read_quarantine(spark: SparkSession, out_dir: str) -> DataFrame:
+    """Rejected records of a consumer or stream-enrichment output folder:
+    partition, offset, the reason and the payload text."""
+    return (spark.read.parquet(f"{out_dir}/stage").where(F.col("status") == "rejected")
+            .select("partition", "offset", "reason", "value_text"))
+
+
 def consumer_enrich_csv(spark: SparkSession, data_dir: str, topic: str = MO.DEFAULT_TOPIC,
                         mode: str = "create", fail_on_reject: bool = False,
                         out_dir: str | None = None) -> DataFrame:

@@ -98,3 +98,21 @@ def test_strict_decoder_accepts_what_the_encoder_writes(spark):
     assert rejected.count() == 0
     got = accepted.first()
     assert tuple(got[k] for k in ARTICLE_FIELDS) == rows[0]
+
+
+def test_consumer_quarantine_holds_rejects_with_reasons(spark):
+    import os
+    import tempfile
+
+    from newsflow.plans import ingest
+    df, change_of = records(spark)
+    out = os.path.join(tempfile.mkdtemp(prefix="run-", dir="/tmp"), "consumer")
+    accepted = ingest.consume_to_csv(spark, df, out)
+    rejected = {r.offset: r.reason for r in ingest.read_quarantine(spark, out).collect()}
+    for off, change in change_of.items():
+        outcome, _ = CASES[change]
+        if outcome == "accepted":
+            assert off not in rejected
+        else:
+            assert rejected[off] == outcome
+    assert accepted.count() == sum(1 for c in change_of.values() if CASES[c][0] == "accepted")
