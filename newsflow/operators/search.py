@@ -167,13 +167,13 @@ def search_page(hits: DataFrame, page: int = 2, size: int = 100) -> DataFrame:
 
 # --- replay of logged search requests -------------------------------------
 
-def normalize_requests(requests: DataFrame, directory: DataFrame) -> DataFrame:
+def normalize_requests(requests: DataFrame) -> DataFrame:
     """Logged requests with their settings parsed for replay.
 
     Adds ``qtok`` (query tokens), ``lang`` (null means 'en'), ``items``
-    (listed slugs, null when unrestricted), ``item_names`` (directory names of
-    those slugs), ``dfrom``/``dto`` (DATE bounds) and ``valid`` (false when a
-    bound is not a real ``yyyy-MM-dd`` day or ``dfrom`` is after ``dto``).
+    (listed slugs, null when unrestricted), ``dfrom``/``dto`` (DATE bounds)
+    and ``valid`` (false when a bound is not a real ``yyyy-MM-dd`` day or
+    ``dfrom`` is after ``dto``).
     """
     items = F.filter(F.transform(F.split(F.col("sources"), ","), lambda s: F.lower(F.trim(s))),
                      lambda s: s != "")
@@ -189,13 +189,7 @@ def normalize_requests(requests: DataFrame, directory: DataFrame) -> DataFrame:
     )
     valid = ~(F.col("bad_from") | F.col("bad_to") |
               F.coalesce(F.col("dfrom") > F.col("dto"), F.lit(False)))
-    reqs = reqs.withColumn("valid", valid).drop("bad_from", "bad_to")
-    # Directory names of each request's listed slugs: one row per listed slug,
-    # grouped back per request (bounded by the length of the list).
-    names = (reqs.select("request_id", F.explode("items").alias("slug"))
-             .join(directory.select(F.col("source_id").alias("slug"), "name"), "slug")
-             .groupBy("request_id").agg(F.collect_set("name").alias("item_names")))
-    return reqs.join(names, "request_id", "left")
+    return reqs.withColumn("valid", valid).drop("bad_from", "bad_to")
 
 
 def article_index(articles: DataFrame, directory: DataFrame) -> DataFrame:
@@ -203,7 +197,8 @@ def article_index(articles: DataFrame, directory: DataFrame) -> DataFrame:
     small attributes needed to check the remaining filters.
 
     Keys: ``t:<token>`` for each distinct cleaned token, ``s:<slug>`` for the
-    source id and the slug the directory lists for the source name,
+    source id and the slugs the directory lists for the source name (also
+    kept as ``skeys`` for the source check),
     ``d:<day>`` for the UTC publish day, and ``a:`` for every article.
     """
     slugs = (directory.where(F.col("name").isNotNull())
@@ -225,7 +220,7 @@ def article_index(articles: DataFrame, directory: DataFrame) -> DataFrame:
         F.when(day.isNotNull(), F.array(F.concat(F.lit("d:"), day.cast("string")))).otherwise(no_keys),
         F.array(F.lit("a:")),
     )
-    return base.select("article_id", "lang", "sid", "sname", "ts", F.explode(keys).alias("key"))
+    return base.select("article_id", "lang", source_slugs.alias("skeys"), "ts", F.explode(keys).alias("key"))
 
 
 def _request_probes(reqs: DataFrame, span: Column) -> DataFrame:
@@ -249,7 +244,7 @@ def _request_probes(reqs: DataFrame, span: Column) -> DataFrame:
                   F.transform("days", lambda d: F.concat(F.lit("d:"), d.cast("string"))))
             .otherwise(F.array(F.lit("a:"))))
     need = F.when(has_tok, F.size("qtok")).otherwise(F.lit(1))
-    return staged.select("request_id", "lang", "items", "item_names", "dfrom", "dto",
+    return staged.select("request_id", "lang", "items", "dfrom", "dto",
                          need.alias("need"), F.explode(keys).alias("key"))
 
 
@@ -277,16 +272,16 @@ def batch_request_search(requests: DataFrame, articles: DataFrame, directory: Da
     a stored ``article_index`` of the same articles; without it the index is
     built from ``articles`` on the fly.
     """
-    reqs = normalize_requests(requests, directory)
+    reqs = normalize_requests(requests)
     index = article_index(articles, directory) if index is None else index
     day = D.utc_day(D.parse_published_at("publishedAt"))
     # First and last publish day of the corpus: one scalar subquery.
     span = (articles.select(day.alias("d"))
             .agg(F.struct(F.min("d").alias("lo"), F.max("d").alias("hi"))).scalar())
     probes = _request_probes(reqs, span)
-    source_ok = (F.col("items").isNull() |
-                 F.coalesce(F.array_contains("items", F.col("sid")), F.lit(False)) |
-                 F.coalesce(F.array_contains("item_names", F.col("sname")), F.lit(False)))
+    # A listed slug matches the article's source id or a slug the directory
+    # gives its source name: both are in the article's ``skeys``.
+    source_ok = F.col("items").isNull() | F.arrays_overlap("items", "skeys")
     date_ok = F.when(F.col("dfrom").isNull() & F.col("dto").isNull(), F.lit(True)).otherwise(
         date_condition(F.col("ts"), F.col("dfrom"), F.col("dto")))
     # Source and date rules hold per candidate row, so they are checked before
