@@ -7,6 +7,8 @@ row-wise.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -47,14 +49,17 @@ def with_reasons(records: DataFrame) -> DataFrame:
 
 
 def decode_checked(records: DataFrame, fail_on_reject: bool = False,
-                   keep: tuple[str, ...] = ("partition", "offset")) -> DataFrame:
+                   keep: tuple[str, ...] = ("partition", "offset"),
+                   metrics_name: str | None = None) -> DataFrame:
     """Strictly decode every record in one pass, accepted or not.
 
     Each row holds ``keep`` columns, the ``reason`` (``accepted`` or why it
     is rejected), the seven article fields for accepted records (keywords
     cleaned once, the rest unchanged; null otherwise) and, for rejected
     records, the payload text (``value_text``). With ``fail_on_reject`` the
-    first rejected record met raises an error instead.
+    first rejected record met raises an error instead. The decoder's counts
+    are observed as metrics named ``metrics_name`` (by default a unique
+    ``strict_decode_<id>``, so several decodes can share one plan).
     """
     checked = with_reasons(records)
     ok = F.col("reason") == M.ACCEPTED
@@ -71,7 +76,7 @@ def decode_checked(records: DataFrame, fail_on_reject: bool = False,
     # ``reason`` above the decode, so each payload is parsed once instead of
     # once per reason test.
     return decoded.observe(
-        DECODE_METRICS,
+        metrics_name or f"{DECODE_METRICS}_{uuid.uuid4().hex[:12]}",
         F.count(F.lit(1)).alias("records"),
         F.count(F.when(F.col("reason") == M.ACCEPTED, 1)).alias("accepted"),
         F.count(F.when(F.col("reason") != M.ACCEPTED, 1)).alias("rejected"))

@@ -116,3 +116,10 @@ def test_consumer_quarantine_holds_rejects_with_reasons(spark):
         else:
             assert rejected[off] == outcome
     assert accepted.count() == sum(1 for c in change_of.values() if CASES[c][0] == "accepted")
+
+
+def test_two_decodes_in_one_plan(spark):
+    df, _ = records(spark)
+    a1, _ = MO.decode_strict(df)
+    a2, _ = MO.decode_strict(df.withColumn("offset", F.col("offset") + 100))
+    assert a1.unionByName(a2).count() == 2 * a1.count()
