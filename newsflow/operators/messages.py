@@ -115,9 +115,15 @@ def decode_schemaless(records: DataFrame, keep: tuple[str, ...] = ("partition",
     return records.select(*keep, M.parse_payload("value").alias("payload"))
 
 
-def reject_counts(records: DataFrame) -> DataFrame:
-    """How many records the strict decoder accepts, and why it rejects the rest."""
-    return (with_reasons(records).groupBy("reason").agg(F.count(F.lit(1)).alias("records")))
+def reject_counts(messages: DataFrame) -> DataFrame:
+    """How many records the strict decoder accepts, and why it rejects the rest.
+
+    ``messages`` may hold stored copies of a record (identical rows): each
+    row's reason is found first and copies are folded on the narrow
+    (record key, reason) rows, so payloads are never shuffled.
+    """
+    narrow = with_reasons(messages).select(*RECORD_KEY, "reason").distinct()
+    return narrow.groupBy("reason").agg(F.count(F.lit(1)).alias("records"))
 
 
 def encode_messages(normalized: DataFrame, keep: tuple[str, ...] = ("article_id",)) -> DataFrame:

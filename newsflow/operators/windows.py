@@ -14,43 +14,51 @@ from newsflow.functions import messages as M
 from newsflow.operators import articles as A
 
 
-def message_sources(records: DataFrame) -> DataFrame:
-    """Record time and permissively decoded ``source`` of each record."""
-    return records.select("timestamp", M.permissive_fields("value")["source"].alias("source"))
+def message_sources(messages: DataFrame) -> DataFrame:
+    """Record time and permissively decoded ``source`` of each record.
+
+    ``messages`` may hold stored copies of a record (identical rows). The
+    source is decoded first and copies are folded on the narrow
+    (topic, partition, offset, timestamp, source) rows, so the shuffle of the
+    deduplication carries a few dozen bytes per record, not its payload.
+    """
+    narrow = messages.select("topic", "partition", "offset", "timestamp",
+                             M.permissive_fields("value")["source"].alias("source"))
+    return narrow.distinct().select("timestamp", "source")
 
 
 def _flat(window_col: str = "window") -> list[Column]:
     return [F.col(f"{window_col}.start").alias("start"), F.col(f"{window_col}.end").alias("end")]
 
 
-def window_counts(records: DataFrame, size: str = "25 seconds") -> DataFrame:
+def window_counts(messages: DataFrame, size: str = "25 seconds") -> DataFrame:
     """Records per (window, source); a null source is its own group."""
-    return (message_sources(records)
+    return (message_sources(messages)
             .groupBy(F.window("timestamp", size).alias("window"), "source")
             .agg(F.count(F.lit(1)).alias("count"))
             .select(*_flat(), "source", "count"))
 
 
-def closed_window_counts(records: DataFrame, size: str = "30 seconds", delay: str = "1 second") -> DataFrame:
+def closed_window_counts(messages: DataFrame, size: str = "30 seconds", delay: str = "1 second") -> DataFrame:
     """Window counts of windows a watermark of ``delay`` has already closed.
 
     The watermark is the latest record time minus ``delay``; a window is
     closed when its end is at or before it. The latest time is a scalar
     subquery, computed once.
     """
-    latest = records.agg(F.max("timestamp")).scalar()
+    latest = messages.agg(F.max("timestamp")).scalar()
     watermark = latest - F.expr(f"INTERVAL {delay}")
-    return window_counts(records, size).where(F.col("end") <= watermark)
+    return window_counts(messages, size).where(F.col("end") <= watermark)
 
 
-def approx_distinct_sources(records: DataFrame, size: str = "25 seconds", lg_k: int = 14) -> DataFrame:
+def approx_distinct_sources(messages: DataFrame, size: str = "25 seconds", lg_k: int = 14) -> DataFrame:
     """Estimated distinct non-null sources per window, with HLL sketches.
 
     Each task builds one mergeable sketch per window and only sketches are
     shuffled, however many records a window holds. Small counts are exact
     (the sketch keeps individual hashes until it fills).
     """
-    return (message_sources(records)
+    return (message_sources(messages)
             .groupBy(F.window("timestamp", size).alias("window"))
             .agg(F.hll_sketch_agg("source", lg_k).alias("sketch"))
             .select(*_flat(), F.hll_sketch_estimate("sketch").cast("long").alias("sources_estimate")))

@@ -36,7 +36,7 @@ def decode_schemaless(spark: SparkSession, data_dir: str, topic: str = MO.DEFAUL
 
 def message_reject_counts(spark: SparkSession, data_dir: str, topic: str = MO.DEFAULT_TOPIC) -> DataFrame:
     """Topic records accepted by the strict decoder, and the rejected ones by reason."""
-    return MO.reject_counts(_records(spark, data_dir, topic))
+    return MO.reject_counts(topic_dump(spark, data_dir, topic))
 
 
 # --- the same results in DuckDB SQL over the news tables -------------------
