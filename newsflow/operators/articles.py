@@ -103,6 +103,19 @@ def enrich_decoded(decoded: DataFrame) -> DataFrame:
     return stats.withColumn("keywords", X.clean_text("keywords"))
 
 
+def enrich_checked(checked: DataFrame) -> DataFrame:
+    """Enrich the output of a strict decode that keeps rejected records.
+
+    Accepted records get their word statistics and twice-cleaned keywords as
+    in ``enrich_decoded``; rejected ones keep null in those columns.
+    """
+    ok = F.col("reason") == "accepted"
+    out = enrich_decoded(checked)
+    for c in ("keywords", "most_common_word", "most_common_count", "keyword_count"):
+        out = out.withColumn(c, F.when(ok, F.col(c)))
+    return out
+
+
 def term_frequencies(articles: DataFrame, key: str = "article_id") -> DataFrame:
     """Occurrences of each word of the cleaned content, per article.
 

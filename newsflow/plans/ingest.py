@@ -102,7 +102,7 @@ def consume_to_csv(spark: SparkSession, records: DataFrame, out_dir: str, mode:
     """
     checked = MO.decode_checked(records, fail_on_reject=fail_on_reject)
     status = F.when(F.col("reason") == "accepted", F.lit("accepted")).otherwise(F.lit("rejected"))
-    staged = A.enrich_decoded(checked).withColumn("status", status)
+    staged = A.enrich_checked(checked).withColumn("status", status)
     stage = f"{out_dir}/stage"
     staged.write.mode(csv_store.save_mode(mode)).partitionBy("status").parquet(stage)
     done = spark.read.parquet(stage).where(F.col("status") == "accepted").drop("reason", "value_text")

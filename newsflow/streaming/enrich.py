@@ -34,7 +34,7 @@ def enriched_stage(records: DataFrame, horizon: str = "1 hour") -> DataFrame:
     (accepted or rejected), ``reason`` and, for rejected ones, the payload text."""
     checked = MO.decode_checked(dedupe_records(records, horizon))
     status = F.when(F.col("reason") == "accepted", F.lit("accepted")).otherwise(F.lit("rejected"))
-    return A.enrich_decoded(checked).withColumn("status", status)
+    return A.enrich_checked(checked).withColumn("status", status)
 
 
 def start_stage(records: DataFrame, stage_path: str, checkpoint: str, available_now: bool = False,
