@@ -8,6 +8,7 @@ from pyspark.sql.utils import AnalysisException
 
 from newsflow.schemas import ENRICHED
 from newsflow.sources import catalog, csv_store
+from tests.conftest import data_dir
 
 # Made-up enriched rows with a comma, quotes, CR LF and spaces inside fields.
 ROWS = [
@@ -67,3 +68,10 @@ def test_news_table_create_load_and_drop(spark):
     assert any(f.endswith(".csv") for f in os.listdir(incoming))
     spark.sql(f"DROP TABLE {name}")
     assert any(f.endswith(".csv") for f in os.listdir(table_dir))
+
+
+def test_external_table_job_runs_again(spark):
+    from newsflow.plans import storage
+    first = sorted(tuple(r) for r in storage.external_table(spark, data_dir("sf0.001")).collect())
+    second = sorted(tuple(r) for r in storage.external_table(spark, data_dir("sf0.001")).collect())
+    assert first == second and len(first) > 0
