@@ -71,3 +71,26 @@ def test_topic_publish_job_reads_back_values(spark):
     assert {bytes(r.key).decode() if r.key is not None else None for r in rows} <= ids
     assert all(set(json.loads(r.value)) == {"keywords", "title", "source", "author", "description",
                                             "date_published", "content"} for r in rows)
+
+
+def test_folder_tail_yields_only_messages_after_start(spark):
+    import datetime as dt
+
+    from newsflow.sources.topic import read_topic_stream
+    root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    topic, sink = os.path.join(root, "topic"), os.path.join(root, "got")
+    old = spark.createDataFrame([('{"old": 1}',), ('{"old": 2}',)], "value string")
+    TopicWriter("world-news", path=topic).publish(old)
+    start = dt.datetime.now(dt.timezone.utc)
+    tail = read_topic_stream(spark, "world-news", path=topic, starting="latest", since=start)
+    q = (tail.select(F.col("value").cast("string").alias("v")).writeStream.format("parquet")
+         .option("path", sink).option("checkpointLocation", os.path.join(root, "ck"))
+         .trigger(processingTime="1 second").start())
+    try:
+        q.processAllAvailable()
+        new = spark.createDataFrame([('{"new": 1}',)], "value string")
+        TopicWriter("world-news", path=topic).publish(new)
+        q.processAllAvailable()
+    finally:
+        q.stop()
+    assert [r.v for r in spark.read.parquet(sink).collect()] == ['{"new": 1}']
