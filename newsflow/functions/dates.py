@@ -8,10 +8,10 @@ from pyspark.sql import functions as F
 # Publication times the corpus accepts: 'yyyy-MM-dd', 'T' or one space,
 # 'HH:mm:ss', an optional fraction, then 'Z', '+hh:mm'/'-hh:mm' or nothing
 # (UTC). Groups: 1 date, 2 time, 3 fraction digits, 4 zone.
-PUBLISHED_AT = r"^(\d{4}-\d{2}-\d{2})[T ](\d{2}:\d{2}:\d{2})(?:\.(\d+))?(Z|[+-]\d{2}:\d{2})?$"
+PUBLISHED_AT = r"^(\d{4}-\d{2}-\d{2})[T ](\d{2}:\d{2}:\d{2})(?:\.(\d+))?(Z|[+-]\d{2}:\d{2})?\z"
 
 # A search bound: a calendar day.
-DAY = r"^\d{4}-\d{2}-\d{2}$"
+DAY = r"^\d{4}-\d{2}-\d{2}\z"
 
 
 def _col(c) -> Column:

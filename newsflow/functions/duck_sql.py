@@ -10,7 +10,7 @@ from __future__ import annotations
 # Same white-space set as newsflow.functions.text.WHITESPACE_RUN, RE2 syntax.
 WS = r"[\t\n\x0B\f\r\x1C-\x1F\x{85}\x{2028}\x{2029}\p{Zs}]+"
 
-PUBLISHED_AT = r"^(\d{4}-\d{2}-\d{2})[T ](\d{2}:\d{2}:\d{2})(?:\.(\d+))?(Z|[+-]\d{2}:\d{2})?$"
+PUBLISHED_AT = r"^(\d{4}-\d{2}-\d{2})[T ](\d{2}:\d{2}:\d{2})(?:\.(\d+))?(Z|[+-]\d{2}:\d{2})?\z"
 
 ARTICLE_KEYS = "['author', 'content', 'date_published', 'description', 'keywords', 'source', 'title']"
 FIELDS = ("keywords", "title", "source", "author", "description", "date_published", "content")

@@ -42,9 +42,20 @@ def strict_text(value) -> Column:
     return F.try_validate_utf8(_col(value).cast("string"))
 
 
+def _parsed(text: Column) -> Column:
+    """JSON text as a VARIANT; SQL null when it is not one whole JSON value.
+
+    Spark's parser stops after the first value. Text after it breaks an array
+    or an object around it, though no text fits into both.
+    """
+    whole = (F.try_parse_json(F.concat(F.lit("["), text, F.lit("]"))).isNotNull()
+             & F.try_parse_json(F.concat(F.lit('{"x":'), text, F.lit("}"))).isNotNull())
+    return F.when(whole, F.try_parse_json(text))
+
+
 def parse_payload(value) -> Column:
     """The payload's JSON value as a VARIANT; SQL null for null, empty or invalid JSON."""
-    return F.try_parse_json(strict_text(value))
+    return _parsed(strict_text(value))
 
 
 def object_keys(payload) -> Column:
@@ -83,4 +94,11 @@ def permissive_fields(value) -> Column:
     """Struct of the seven article fields read from a payload, as Spark's
     ``from_json`` reads it: missing or bad fields are null, extra keys ignored,
     and a payload that is not a JSON object gives all nulls."""
-    return F.from_json(value_text(value), ARTICLE)
+    text = value_text(value)
+    return F.from_json(F.when(_parsed(text).isNotNull(), text), ARTICLE)
+
+
+def string_source(value) -> Column:
+    """The payload's source if it is a JSON string, else null."""
+    source = F.try_variant_get(_parsed(value_text(value)), "$.source", "variant")
+    return F.when(F.schema_of_variant(source) == "STRING", F.try_variant_get(source, "$", "string"))

@@ -147,8 +147,3 @@ def keyword_counts(articles: DataFrame, keywords: str | None = DEFAULT_KEYWORDS,
 def article_labels(articles: DataFrame, key: str = "article_id") -> DataFrame:
     """The one-line headline label of each raw article."""
     return articles.select(key, X.headline_label("title", "source.name", "publishedAt").alias("label"))
-
-
-def article_columns() -> list[str]:
-    """The seven normalised article columns, in order."""
-    return list(ARTICLE_FIELDS)

@@ -7,8 +7,7 @@ signature into one bucket per band. Instead of pairing all articles of a
 bucket, every article links to its bucket's smallest id (a star), and the
 link is kept only when the two signatures agree on at least ``threshold``
 of their positions. Clusters are the connected components of the kept links,
-found by iterative min-label propagation; each iteration is checkpointed so
-the lineage stays short.
+which also join articles that resemble each other only through a third.
 """
 
 from __future__ import annotations
@@ -16,6 +15,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from newsflow.operators.components import connected_components
+
 # "… [+123 chars]" or "... [+123 chars]" at the end of a service-truncated text.
 TRUNCATION_MARKER = r"\s*(…|\.\.\.)?\s*\[\+\d+ chars\]\s*$"
 NOT_WORD = r"[^\p{L}\p{N}]+"
@@ -29,19 +30,17 @@ def story_text(title="title", description="description", content="content"):
     return F.array_remove(F.split(F.trim(F.regexp_replace(text, NOT_WORD, " ")), " "), "")
 
 
-def signatures(articles: DataFrame, num_hashes: int = 32, shingle: int = 3,
-               min_words: int = 6) -> DataFrame:
-    """(article_id, sig) MinHash signatures; articles with fewer than
-    ``min_words`` words get a null signature and stay alone.
+def signatures(articles: DataFrame, num_hashes: int = 32, shingle: int = 3) -> DataFrame:
+    """(article_id, sig) MinHash signatures.
 
-    Short texts are marked rather than filtered out: a filter on the word
-    count would be pushed below the projection and repeat the text work.
+    A text of fewer than ``shingle`` words is one shingle; a text without words
+    gets a null signature and stays alone.
     """
     words = articles.select("article_id", story_text().alias("w"))
-    long_enough = F.size("w") >= min_words
-    shingles = words.select("article_id", F.when(long_enough, F.array_distinct(F.transform(
-        F.sequence(F.lit(0), F.size("w") - shingle),
-        lambda i: F.xxhash64(F.concat_ws(" ", F.slice("w", i + 1, shingle)))))).alias("sh"))
+    shingles = words.select("article_id", F.when(F.size("w") >= shingle, F.array_distinct(F.transform(
+        F.sequence(F.lit(0), F.greatest(F.size("w"), F.lit(shingle)) - shingle),
+        lambda i: F.xxhash64(F.concat_ws(" ", F.slice("w", i + 1, shingle))))))
+        .when(F.size("w") > 0, F.array(F.xxhash64(F.concat_ws(" ", "w")))).alias("sh"))
     # One expression per hash function (not a lambda over seeds), so the
     # shingle array is computed once and shared by all of them.
     sig = F.array(*[F.array_min(F.transform("sh", lambda x, seed=seed: F.xxhash64(x, F.lit(seed))))
@@ -56,44 +55,25 @@ def _similar(a, b, num_hashes: int) -> F.Column:
 
 def candidate_links(sigs: DataFrame, num_hashes: int = 32, bands: int = 8,
                     threshold: float = 0.6) -> DataFrame:
-    """Verified (article_id, rep) links to the smallest id of each LSH bucket."""
+    """Verified (article_id, rep) links inside LSH buckets."""
     rows = num_hashes // bands
     band_keys = F.when(F.col("sig").isNotNull(), F.array(*[
         F.xxhash64(F.slice("sig", b * rows + 1, rows), F.lit(b)) for b in range(bands)])
     ).otherwise(F.array().cast("array<bigint>"))
-    keyed = sigs.select("article_id", "sig", F.posexplode(band_keys).alias("band", "bucket"))
-    reps = keyed.groupBy("band", "bucket").agg(F.min("article_id").alias("rep"))
-    links = (keyed.join(reps, ["band", "bucket"]).where(F.col("rep") != F.col("article_id"))
-             .select("article_id", "rep", "sig").distinct())
-    # sig is a function of article_id, so the distinct above is one row per
-    # (article, rep) and stays a hash aggregation.
-    rep_sig = sigs.select(F.col("article_id").alias("rep"), F.col("sig").alias("rep_sig"))
-    return (links.join(rep_sig, "rep")
-            .where(_similar(F.col("sig"), F.col("rep_sig"), num_hashes) >= threshold)
-            .select("article_id", "rep"))
-
-
-def connected_components(vertices: DataFrame, edges: DataFrame, max_iter: int = 50) -> DataFrame:
-    """(id, label) with label = the smallest id connected to ``id``.
-
-    Each round sends every vertex's label across its edges and keeps the
-    minimum: one join and one two-phase aggregation per round, until no label
-    changes. Rounds are checkpointed to the session's checkpoint folder.
-    """
-    both = edges.select(F.col("src"), F.col("dst")).unionByName(
-        edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
-    both = both.checkpoint()
-    labels = vertices.select("id", F.col("id").alias("label")).checkpoint()
-    for _ in range(max_iter):
-        sent = (both.join(labels.withColumnRenamed("id", "src"), "src")
-                .select(F.col("dst").alias("id"), "label"))
-        new = (labels.unionByName(sent).groupBy("id").agg(F.min("label").alias("label"))).checkpoint()
-        changed = (new.join(labels.withColumnRenamed("label", "old"), "id")
-                   .where(F.col("label") != F.col("old")).limit(1).count())
-        labels = new
-        if changed == 0:
-            break
-    return labels
+    left = sigs.select("article_id", "sig", F.posexplode(band_keys).alias("band", "bucket")).checkpoint()
+    found = None
+    while True:
+        # Each bucket's smallest id is compared with the others. Those unlike it
+        # meet again without it, until no bucket has two articles left.
+        reps = left.groupBy("band", "bucket").agg(F.min_by(F.struct("article_id", "sig"), "article_id").alias("rep"),
+                                                  F.count(F.lit(1)).alias("n")).where("n > 1").drop("n")
+        met = (left.join(reps, ["band", "bucket"]).where(F.col("rep.article_id") != F.col("article_id"))
+               .withColumn("linked", _similar(F.col("sig"), F.col("rep.sig"), num_hashes) >= threshold).checkpoint())
+        links = met.where("linked").select("article_id", F.col("rep.article_id").alias("rep")).distinct()
+        found = links if found is None else found.union(links)
+        left = met.where("not linked").select("article_id", "sig", "band", "bucket")
+        if left.isEmpty():
+            return found.distinct()
 
 
 def story_clusters(articles: DataFrame, num_hashes: int = 32, bands: int = 8,
@@ -104,9 +84,9 @@ def story_clusters(articles: DataFrame, num_hashes: int = 32, bands: int = 8,
     # Signatures feed the buckets and the link check: write them once.
     sigs = signatures(articles, num_hashes).checkpoint()
     links = candidate_links(sigs, num_hashes, bands, threshold)
-    ids = articles.select(F.col("article_id").alias("id"))
-    labels = connected_components(ids, links.select(F.col("article_id").alias("src"),
-                                                    F.col("rep").alias("dst")))
+    groups = connected_components(links.select(F.col("article_id").alias("src"), F.col("rep").alias("dst")))
+    labels = (articles.select(F.col("article_id").alias("id")).join(groups, "id", "left")
+              .select("id", F.coalesce("label", "id").alias("label")))
     sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("cluster_size"))
     return (labels.join(sizes, "label")
             .select(F.col("id").alias("article_id"), F.col("label").alias("cluster_id"),

@@ -11,7 +11,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from newsflow.functions import messages as M
-from newsflow.operators import articles as A
 
 
 def message_sources(messages: DataFrame) -> DataFrame:
@@ -23,7 +22,7 @@ def message_sources(messages: DataFrame) -> DataFrame:
     deduplication carries a few dozen bytes per record, not its payload.
     """
     narrow = messages.select("topic", "partition", "offset", "timestamp",
-                             M.permissive_fields("value")["source"].alias("source"))
+                             M.string_source("value").alias("source"))
     return narrow.distinct().select("timestamp", "source")
 
 
@@ -56,22 +55,10 @@ def approx_distinct_sources(messages: DataFrame, size: str = "25 seconds", lg_k:
 
     Each task builds one mergeable sketch per window and only sketches are
     shuffled, however many records a window holds. Small counts are exact
-    (the sketch keeps individual hashes until it fills).
+    (the sketch keeps individual hashes until it fills). Stored copies of a
+    record change no sketch, so they stay in.
     """
-    return (message_sources(messages)
+    return (messages.select("timestamp", M.string_source("value").alias("source"))
             .groupBy(F.window("timestamp", size).alias("window"))
             .agg(F.hll_sketch_agg("source", lg_k).alias("sketch"))
             .select(*_flat(), F.hll_sketch_estimate("sketch").cast("long").alias("sources_estimate")))
-
-
-def leading_word_totals_per_window(records: DataFrame, size: str = "25 seconds") -> DataFrame:
-    """Sum of each record's leading-word count per (window, leading word).
-
-    The leading word is taken from the decoded content as stored (tokens of
-    white-space runs, no cleaning; ties to the earliest).
-    """
-    decoded = records.select("timestamp", M.permissive_fields("value")["content"].alias("content"))
-    stats = A.add_word_stats(decoded, "content", F.lit(""))
-    return (stats.groupBy(F.window("timestamp", size).alias("window"), "most_common_word")
-            .agg(F.sum("most_common_count").cast("long").alias("occurrences"))
-            .select(*_flat(), "most_common_word", "occurrences"))

@@ -3,6 +3,8 @@ enriched CSV files, and load those files into the news catalog table."""
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -92,20 +94,22 @@ def consume_to_csv(spark: SparkSession, records: DataFrame, out_dir: str, mode:
     """Decode records strictly, enrich the accepted ones and write them as CSV.
 
     One pass over the records parses, validates and enriches them into a
-    parquet stage, ``<out_dir>/stage/status=accepted|rejected``; the rejected
+    parquet stage, ``<out_dir>/stage/status=accepted|rejected/run=...``; the rejected
     part is the quarantine (reason and payload text). The CSV folder
     ``<out_dir>/csv`` (ten table columns, header per file) is then written
     from the accepted part, so payloads are parsed once. With
     ``fail_on_reject`` the job stops at the first rejected record instead.
-    ``mode`` (create, append, overwrite) applies to both folders. Returns the
-    accepted, enriched rows with their partition and offset.
+    ``mode`` (create, append, overwrite) applies to both folders. Writes to the
+    CSV folder, and returns, the accepted rows of this run alone.
     """
     checked = MO.decode_checked(records, fail_on_reject=fail_on_reject)
     status = F.when(F.col("reason") == "accepted", F.lit("accepted")).otherwise(F.lit("rejected"))
-    staged = A.enrich_checked(checked).withColumn("status", status)
+    run = f"run-{uuid.uuid4().hex}"
+    staged = A.enrich_checked(checked).withColumn("status", status).withColumn("run", F.lit(run))
     stage = f"{out_dir}/stage"
-    staged.write.mode(csv_store.save_mode(mode)).partitionBy("status").parquet(stage)
-    done = spark.read.parquet(stage).where(F.col("status") == "accepted").drop("reason", "value_text")
+    staged.write.mode(csv_store.save_mode(mode)).partitionBy("status", "run").parquet(stage)
+    done = (spark.read.parquet(stage).where((F.col("status") == "accepted") & (F.col("run") == run))
+            .drop("reason", "value_text", "run"))
     csv_store.write_enriched_csv(done, f"{out_dir}/csv", mode)
     return done.select("partition", "offset", *ENRICHED_FIELDS)
 
@@ -140,31 +144,33 @@ def build_news_table(spark: SparkSession, data_dir: str, topic: str = MO.DEFAULT
     out = out_dir or new_work_dir(spark, "news_table")
     consumer_enrich_csv(spark, data_dir, topic, out_dir=out)
     location = f"{out}/table"
-    name = catalog.ensure_news_table(spark, location)
+    key = _load_key(spark, data_dir, topic)
+    name = catalog.ensure_news_table(spark, location, table=catalog.table_for(location))
     catalog.load_into_table(spark, f"{out}/csv", name)
-    _LOADED[_load_key(spark, data_dir, topic)] = location
+    _LOADED[key] = name
     return name
 
 
-# Table folders loaded in this Spark application, by (application, data, topic).
-_LOADED: dict[tuple[str, str, str], str] = {}
+# Tables loaded in this Spark application, by application, data, topic and state of the topic's files.
+_LOADED: dict[tuple, str] = {}
 
 
-def _load_key(spark: SparkSession, data_dir: str, topic: str) -> tuple[str, str, str]:
-    return (spark.sparkContext.applicationId, data_dir.rstrip("/"), topic)
+def _load_key(spark: SparkSession, data_dir: str, topic: str) -> tuple:
+    """Changes whenever a file of the topic is added, removed or rewritten."""
+    files = (spark.read.parquet(T.table_path(data_dir, "news_messages"))
+             .select("_metadata.file_path", "_metadata.file_size", "_metadata.file_modification_time").distinct())
+    state = files.agg(F.count(F.lit(1)), F.bit_xor(F.xxhash64(*files.columns))).first()
+    return (spark.sparkContext.applicationId, data_dir.rstrip("/"), topic, *state)
 
 
 def news_table(spark: SparkSession, data_dir: str, topic: str = MO.DEFAULT_TOPIC) -> DataFrame:
     """The news table loaded from the topic, built on first use.
 
-    Reports read the table that ingest loaded, as the stored reports do: the
-    topic is consumed once per Spark application and data folder, and later
-    reports only point the table at that folder and scan it.
+    Reports read the table that ingest loaded, as the stored reports do. The
+    topic is consumed again only once its files have changed.
     """
-    location = _LOADED.get(_load_key(spark, data_dir, topic))
-    if location is None:
-        return catalog.read_news_table(spark, build_news_table(spark, data_dir, topic))
-    return catalog.read_news_table(spark, catalog.ensure_news_table(spark, location))
+    name = _LOADED.get(_load_key(spark, data_dir, topic))
+    return catalog.read_news_table(spark, name or build_news_table(spark, data_dir, topic))
 
 
 def news_table_load(spark: SparkSession, data_dir: str, topic: str = MO.DEFAULT_TOPIC) -> DataFrame:

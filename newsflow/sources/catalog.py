@@ -7,6 +7,8 @@ external (created with a LOCATION): dropping it keeps the files.
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 
 from newsflow.schemas import ENRICHED_DDL
@@ -16,6 +18,11 @@ NEWS_DB = "news_db"
 NEWS_TABLE = "news"
 
 
+def table_for(location: str) -> str:
+    """A table name that belongs to one folder."""
+    return f"{NEWS_TABLE}_{hashlib.sha1(location.rstrip('/').encode()).hexdigest()[:12]}"
+
+
 def _quote(value: str) -> str:
     return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
@@ -35,11 +42,12 @@ def _same_path(a: str | None, b: str) -> bool:
 
 
 def ensure_news_table(spark: SparkSession, location: str, db: str = NEWS_DB,
-                      table: str = NEWS_TABLE) -> str:
+                      table: str = NEWS_TABLE, move: bool = False) -> str:
     """Create database ``db`` and external table ``db.table`` over ``location``.
 
     Both are created only when missing, so running it again succeeds. A table
-    that already exists over another folder is pointed at ``location``.
+    that already exists over another folder is pointed at ``location`` only
+    with ``move``; otherwise a ValueError says where it is.
     Returns the qualified table name.
     """
     name = f"{db}.{table}"
@@ -47,7 +55,9 @@ def ensure_news_table(spark: SparkSession, location: str, db: str = NEWS_DB,
     options = ", ".join(f"{k} {_quote(v)}" for k, v in csv_store.CSV_OPTIONS.items())
     spark.sql(f"CREATE TABLE IF NOT EXISTS {name} ({ENRICHED_DDL}) USING csv "
               f"OPTIONS ({options}) LOCATION {_quote(location)}")
-    if not _same_path(_location(spark, name), location):
+    if not _same_path(there := _location(spark, name), location):
+        if not move:
+            raise ValueError(f"{name} lies over {there}; give move=True to point it at {location}")
         spark.sql(f"ALTER TABLE {name} SET LOCATION {_quote(location)}")
     spark.sql(f"REFRESH TABLE {name}")
     return name

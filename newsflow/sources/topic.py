@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import datetime
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -55,7 +56,7 @@ def read_topic_stream(spark: SparkSession, topic: str | None, *, servers: str |
                       path: str | None = None, glob: str | None = None,
                       starting: str = "earliest", group_id: str | None = None,
                       max_files_per_trigger: int | None = None,
-                      since: datetime.datetime | None = None) -> DataFrame:
+                      since: datetime.datetime | None = None, marker: str | None = None) -> DataFrame:
     """Records of ``topic`` as a streaming DataFrame.
 
     From Kafka it starts at ``starting`` ('earliest' replays the topic,
@@ -63,7 +64,9 @@ def read_topic_stream(spark: SparkSession, topic: str | None, *, servers: str |
     it reads each message file once, in arrival order, ``max_files_per_trigger``
     files per micro-batch; 'latest' then yields only records produced at or
     after the reader starts (record time at or after ``since``, by default
-    now), and the checkpoint plays the consumer group's part.
+    now), and the checkpoint plays the consumer group's part. A tail that is to
+    go on after a stop names a ``marker`` folder beside its checkpoint: it keeps
+    the time of the first start, so messages sent meanwhile arrive too.
     """
     if servers:
         return (spark.readStream.format("kafka")
@@ -75,16 +78,37 @@ def read_topic_stream(spark: SparkSession, topic: str | None, *, servers: str |
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     df = reader.parquet(path)
     if starting == "latest":
-        start = since or datetime.datetime.now(datetime.timezone.utc)
-        df = df.where(F.col("timestamp") >= F.lit(start))
+        start = F.lit(since or datetime.datetime.now(datetime.timezone.utc))
+        if marker:
+            start = F.timestamp_micros(F.lit(first_start(spark, marker)))
+        df = df.where(F.col("timestamp") >= start)
     return df if topic is None else df.where(F.col("topic") == topic)
 
 
-def as_records(messages: DataFrame, topic: str, key: Column | None = None) -> DataFrame:
+def next_offset(spark: SparkSession, path: str) -> int:
+    """The first offset that no record of a topic folder has."""
+    try:
+        last = spark.read.schema(MESSAGES).parquet(path).agg(F.max("offset")).first()[0]
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        last = None
+    return 0 if last is None else last + 1
+
+
+def first_start(spark: SparkSession, marker: str) -> int:
+    """The time, in microseconds, at which the reader with this marker folder first started, written there then."""
+    now = spark.createDataFrame([(datetime.datetime.now(datetime.timezone.utc),)], "started timestamp")
+    now.write.mode("ignore").parquet(marker)
+    return spark.read.schema("started timestamp").parquet(marker).select(
+        F.unix_micros("started").alias("t")).first()[0]
+
+
+def as_records(messages: DataFrame, topic: str, key: Column | None = None, first: int = 0) -> DataFrame:
     """Message rows (``value`` text or bytes, optional ``key``) in record layout.
 
     Partition and offset are assigned as a broker would: the Spark partition
-    of the writing task and an offset increasing within it.
+    of the writing task and an offset increasing within it from ``first``.
     """
     value = F.col("value")
     if dict(messages.dtypes).get("value") != "binary":
@@ -93,7 +117,7 @@ def as_records(messages: DataFrame, topic: str, key: Column | None = None) -> Da
     return messages.select(
         k.alias("key"), value.alias("value"), F.lit(topic).alias("topic"),
         F.spark_partition_id().alias("partition"),
-        F.monotonically_increasing_id().alias("offset"),
+        (F.monotonically_increasing_id() + first).alias("offset"),
         F.current_timestamp().alias("timestamp"),
         F.lit(0).alias("timestampType"))
 
@@ -133,5 +157,6 @@ class TopicWriter:
              .option("kafka.compression.type", self.compression)
              .save())
             return
-        (as_records(messages, self.topic, key).write.mode("append")
+        first = next_offset(messages.sparkSession, self.path)
+        (as_records(messages, self.topic, key, first).write.mode("append")
          .option("compression", PARQUET_CODEC[self.compression]).parquet(self.path))

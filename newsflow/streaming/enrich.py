@@ -4,9 +4,8 @@ Stateless per record: each record is decoded strictly and enriched once into
 a parquet stage (keyed by partition and offset, with the rejected records and
 their reason as the quarantine); a second stream appends the accepted rows to
 CSV files for the news table. Both sinks are Spark file sinks, exactly-once
-across restarts on their checkpoints. Copies of a record delivered within ``horizon`` of
-processing time are dropped by a dedupe keyed on the record; the watermark
-is on processing time, so no record is ever dropped as late.
+across restarts on their checkpoints. Copies of a record are dropped by
+a dedupe keyed on the record, whose keys are kept for good.
 """
 
 from __future__ import annotations
@@ -21,30 +20,30 @@ from newsflow.schemas import ENRICHED_FIELDS
 from newsflow.sources import csv_store
 
 
-def dedupe_records(records: DataFrame, horizon: str = "1 hour") -> DataFrame:
-    """Drop copies of a record (same topic, partition, offset) seen within ``horizon``."""
-    return (records.withColumn("seen_at", F.current_timestamp())
-            .withWatermark("seen_at", horizon)
-            .dropDuplicatesWithinWatermark(list(MO.RECORD_KEY))
-            .drop("seen_at"))
+def dedupe_records(records: DataFrame) -> DataFrame:
+    """Drop every later copy of a record (same topic, partition, offset), however late it comes.
+
+    The state holds one key per record and never expires; keep it in the
+    RocksDB state store, which is not bound by memory.
+    """
+    return records.dropDuplicates(list(MO.RECORD_KEY))
 
 
-def enriched_stage(records: DataFrame, horizon: str = "1 hour") -> DataFrame:
+def enriched_stage(records: DataFrame) -> DataFrame:
     """Every record decoded strictly and enriched, with ``status``
     (accepted or rejected), ``reason`` and, for rejected ones, the payload text."""
-    checked = MO.decode_checked(dedupe_records(records, horizon))
+    checked = MO.decode_checked(dedupe_records(records))
     status = F.when(F.col("reason") == "accepted", F.lit("accepted")).otherwise(F.lit("rejected"))
     return A.enrich_checked(checked).withColumn("status", status)
 
 
-def start_stage(records: DataFrame, stage_path: str, checkpoint: str, available_now: bool = False,
-                horizon: str = "1 hour") -> StreamingQuery:
+def start_stage(records: DataFrame, stage_path: str, checkpoint: str, available_now: bool = False) -> StreamingQuery:
     """Stream the enriched records into a parquet stage partitioned by status.
 
     The ``status=rejected`` part is the quarantine. The file sink's log makes
     the stage exactly-once across restarts.
     """
-    writer = (enriched_stage(records, horizon).writeStream.outputMode("append").format("parquet")
+    writer = (enriched_stage(records).writeStream.outputMode("append").format("parquet")
               .partitionBy("status").option("path", stage_path)
               .option("checkpointLocation", checkpoint))
     if available_now:
@@ -67,8 +66,7 @@ def start_table_csv(spark, stage_path: str, stage_schema, csv_path: str, checkpo
     return writer.start()
 
 
-def run_enrich(spark, records: DataFrame, out_dir: str, available_now: bool = True,
-               horizon: str = "1 hour") -> tuple[StreamingQuery, StreamingQuery]:
+def run_enrich(spark, records: DataFrame, out_dir: str, available_now: bool = True) -> tuple[StreamingQuery, StreamingQuery]:
     """Start the stage and table-CSV streams under ``out_dir``.
 
     Writes ``<out_dir>/stage`` (enriched records and quarantine),
@@ -76,8 +74,8 @@ def run_enrich(spark, records: DataFrame, out_dir: str, available_now: bool = Tr
     stream finishes before the CSV stream starts, so the CSV gets everything
     staged; otherwise both run until stopped.
     """
-    stage_df = enriched_stage(records, horizon)
-    stage = start_stage(records, f"{out_dir}/stage", f"{out_dir}/checkpoint/stage", available_now, horizon)
+    stage_df = enriched_stage(records)
+    stage = start_stage(records, f"{out_dir}/stage", f"{out_dir}/checkpoint/stage", available_now)
     if available_now:
         stage.awaitTermination()
     table = start_table_csv(spark, f"{out_dir}/stage", stage_df.schema, f"{out_dir}/csv",

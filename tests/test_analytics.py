@@ -93,11 +93,14 @@ def test_story_clusters_group_copies_only(spark):
     assert len({got[4], got[5], got[6], got[7], 1}) == 5
 
 
-def test_connected_components(spark):
-    v = spark.createDataFrame([(i,) for i in range(1, 9)], "id long")
-    e = spark.createDataFrame([(2, 1), (3, 2), (4, 3), (6, 5), (8, 7), (7, 6)], "src long, dst long")
-    got = {r.id: r.label for r in C.connected_components(v, e).collect()}
-    assert got == {1: 1, 2: 1, 3: 1, 4: 1, 5: 5, 6: 5, 7: 5, 8: 5}
+def test_short_and_differing_articles_in_one_bucket(spark):
+    rows = [(1, "two words", None, None), (2, "Two words!", None, None), (3, None, None, None), (4, "", "", "")]
+    df = spark.createDataFrame(rows, "article_id long, title string, description string, content string")
+    assert {r.article_id: r.cluster_id for r in C.story_clusters(df).collect()} == {1: 1, 2: 1, 3: 3, 4: 4}
+    # All share the first band; 11 and 12 agree on 78 % of positions, 10 on few.
+    sigs = [(10, [0] * 4 + [1] * 28), (11, [0] * 4 + [2] * 28), (12, [0] * 4 + [2] * 21 + [3] * 7)]
+    links = C.candidate_links(spark.createDataFrame(sigs, "article_id long, sig array<bigint>")).collect()
+    assert {(r.article_id, r.rep) for r in links} == {(12, 11)}
 
 
 def test_language_held_out_accuracy(spark):
