@@ -34,6 +34,7 @@ from newsflow.operators.components import connected_components
 CELLS = 1 << 20
 _BLOCK = 1 << 14
 _SKETCH = 4
+BROADCAST_IDS = 500_000
 
 
 def least_shared(a: int, b: int, percent: int) -> int:
@@ -137,8 +138,8 @@ def similar_groups(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFr
 
     Texts link if ``percent`` / 100 or more of their distinct shingles together
     are common to both; ``component_id`` is the smallest doc_id that links reach.
-    Texts without words link with nothing. Rows with the same doc_id are taken
-    for one document that has all their texts' links.
+    Texts without words link with nothing. Ids are taken
+    to be unique; of rows that share one, any one's text may be compared.
     """
     docs = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), "text").where("doc_id is not null")
     counts = shingle_counts(docs, words)
@@ -163,10 +164,12 @@ def similar_groups(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFr
     members = written(sets.select("doc_id", "size", "name").join(same, "name", "left")
                       .select("doc_id", "size", "first"), "jaccard_members")
     firsts = sets.join(members.where("doc_id = first").select("doc_id").distinct(), "doc_id", "left_semi")
-    keyed = firsts.select("doc_id", "size", *sketch, F.explode(F.arrays_zip("keys", "rests")).alias("e")).select(
-        F.col("e.keys").alias("key"), F.col("e.rests").alias("rest"), "doc_id", "size", *sketch)
+    keyed = firsts.select("doc_id", "size", F.explode(F.arrays_zip("keys", "rests")).alias("e")).select(
+        F.col("e.keys").alias("key"), F.col("e.rests").alias("rest"), "doc_id", "size")
     shared = keyed.groupBy("key").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high")).where("low < high")
-    lists = written(keyed.join(shared.select("key"), "key", "left_semi"), "jaccard_lists")
+    # Most keys have one text alone; only the rest of the rows get their sketches.
+    sketches = sets.select("doc_id", *sketch).dropDuplicates(["doc_id"])
+    lists = written(keyed.join(shared.select("key"), "key", "left_semi").join(sketches, "doc_id"), "jaccard_lists")
 
     # A list's centre is the text of which most can be shared.
     centres = lists.groupBy("key").agg(F.min_by(F.struct("doc_id", "rest", "size", *sketch), F.struct(
@@ -201,7 +204,9 @@ def _checked(docs: DataFrame, pairs: DataFrame, words: int, percent: int) -> Dat
                 shingle_set(text, words).view(np.int64) for text in batch["text"]]})
 
     wanted = written(pairs.select(F.col("src").alias("doc_id")).union(pairs.select("dst")).distinct(), "jaccard_wanted")
-    sets = written(docs.join(wanted, "doc_id", "left_semi").mapInPandas(whole, "id long, shingles array<long>")
+    # Up to a checked number of ids go to the texts; beyond it Spark chooses the join.
+    ids = F.broadcast(wanted) if wanted.count() <= BROADCAST_IDS else wanted
+    sets = written(docs.join(ids, "doc_id", "left_semi").mapInPandas(whole, "id long, shingles array<long>")
                    .dropDuplicates(["id"]), "jaccard_whole")
     both = (pairs.join(sets.select(F.col("id").alias("src"), F.col("shingles").alias("a")), "src")
             .join(sets.select(F.col("id").alias("dst"), F.col("shingles").alias("b")), "dst")
