@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from newsflow.operators import clusters as C
 from newsflow.operators import language as L
 from newsflow.operators import sketches as K
+from newsflow.operators import trends
 from newsflow.sources import tables as T
 
 
@@ -25,6 +26,11 @@ def story_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     return C.story_clusters(T.news_articles(spark, data_dir))
 
 
+def trending_words(spark: SparkSession, data_dir: str, n: int = 10) -> DataFrame:
+    """The words that rise most in each day's news compared with the week before."""
+    return trends.trending_words(T.news_articles(spark, data_dir), n)
+
+
 def language_identification(spark: SparkSession, data_dir: str) -> DataFrame:
     """A language code predicted from the text for every corpus article, learnt from the labelled ones."""
     return L.identify_languages(T.news_articles(spark, data_dir))

@@ -23,9 +23,10 @@ from newsflow.sources.topic import TopicWriter, read_topic
 MESSAGES_FILE = "news_messages.parquet"
 
 
-def topic_dump(spark: SparkSession, data_dir: str, topic: str | None = MO.DEFAULT_TOPIC) -> DataFrame:
-    """The stored dump of the article topic (all records, copies included)."""
-    return read_topic(spark, topic, path=T.table_path(data_dir, "news_messages"))
+def topic_dump(spark: SparkSession, data_dir: str, topic: str | None = MO.DEFAULT_TOPIC,
+               servers: str | None = None) -> DataFrame:
+    """All records of the article topic, copies included: from the broker at ``servers``, else the stored dump."""
+    return read_topic(spark, topic, servers=servers, path=T.table_path(data_dir, "news_messages"))
 
 
 def producer_messages(spark: SparkSession, data_dir: str, topic: str = MO.DEFAULT_TOPIC) -> DataFrame:
@@ -123,13 +124,13 @@ def read_quarantine(spark: SparkSession, out_dir: str) -> DataFrame:
 
 def consumer_enrich_csv(spark: SparkSession, data_dir: str, topic: str = MO.DEFAULT_TOPIC,
                         mode: str = "create", fail_on_reject: bool = False,
-                        out_dir: str | None = None) -> DataFrame:
+                        out_dir: str | None = None, servers: str | None = None) -> DataFrame:
     """Consume the article topic into enriched CSV files for the news table.
 
     Writes ``<out_dir>/csv`` and the parquet stage with the quarantine.
     """
     out = out_dir or new_work_dir(spark, "consumer_enrich_csv")
-    records = MO.topic_records(topic_dump(spark, data_dir, topic), topic)
+    records = MO.topic_records(topic_dump(spark, data_dir, topic, servers), topic)
     return consume_to_csv(spark, records, out, mode, fail_on_reject)
 
 

@@ -7,8 +7,10 @@ from pyspark.sql import functions as F
 
 from newsflow.functions import dates as D
 from newsflow.functions import duck_sql as Q
+from newsflow.operators import catalogue
 from newsflow.operators import responses as R
 from newsflow.operators import search as S
+from newsflow.session import new_work_dir
 from newsflow.sources import tables as T
 
 
@@ -87,6 +89,16 @@ def search_fetch_status(spark: SparkSession, data_dir: str) -> DataFrame:
     return R.fetch_status(T.search_responses(spark, data_dir))
 
 
+def article_catalogue(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """One current entry per article that any search found, with when, how often and by which keywords.
+
+    The catalogue in ``out_dir`` is updated with the pages fetched since the last run.
+    """
+    path = out_dir or new_work_dir(spark, "article_catalogue")
+    catalogue.update(T.search_responses(spark, data_dir), path)
+    return catalogue.entries(catalogue.read_sightings(spark, path), T.search_requests(spark, data_dir))
+
+
 def source_directory_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Articles per source name and whether the source directory lists it."""
     return S.directory_coverage(T.news_articles(spark, data_dir), T.news_sources(spark, data_dir))

@@ -35,6 +35,15 @@ def csv_roundtrip(spark: SparkSession, data_dir: str, keywords: str = A.DEFAULT_
     return csv_store.read_enriched_csv(spark, path)
 
 
+def encoded_export(spark: SparkSession, data_dir: str, encoding: str = "utf-16",
+                   out_dir: str | None = None) -> DataFrame:
+    """Export the corpus texts as CSV in another text encoding and read the files back with it."""
+    path = out_dir or new_work_dir(spark, "encoded_export")
+    rows = T.news_articles(spark, data_dir).select("article_id", "title", "description", "content")
+    csv_store.write_csv(rows, path, encoding=encoding)
+    return csv_store.read_csv(spark, path, rows.schema, encoding)
+
+
 def save_modes(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Exercise create, append and overwrite on one new path.
 

@@ -1,6 +1,6 @@
 """CSV folders of enriched articles, and writes in create, append or overwrite mode.
 
-Files are UTF-8, quote-aware (RFC 4180 doubling of quotes), one header line
+Files are UTF-8 unless another encoding is asked for, quote-aware (RFC 4180 doubling of quotes), one header line
 per part file, and keep leading and trailing spaces. They are read back with
 a declared schema, so a comma, quote, CR or LF inside a field never shifts or
 splits a row. CSV cannot tell null from '': string columns read back as ''.
@@ -43,14 +43,20 @@ def save_mode(mode: str) -> str:
         raise ValueError(f"unknown save mode {mode!r}: use create, append or overwrite") from None
 
 
-def write_csv(df: DataFrame, path: str, mode: str = "create") -> None:
-    """Write ``df`` as a CSV folder (one part file per task, each with a header)."""
-    df.write.mode(save_mode(mode)).options(**CSV_OPTIONS).csv(path)
+def write_csv(df: DataFrame, path: str, mode: str = "create", encoding: str = "UTF-8") -> None:
+    """Write ``df`` as a CSV folder (one part file per task, each with a header).
 
+    The write fails if ``encoding`` lacks a character of the text."""
+    if not encoding.lower().startswith("utf"):
+        # The CSV writer would put a question mark for a missing character; encode() raises an error.
+        df = df.select(*[F.decode(F.encode(F.col(f.name), encoding), encoding).alias(f.name)
+                         if isinstance(f.dataType, T.StringType) else F.col(f.name) for f in df.schema.fields])
+    df.write.mode(save_mode(mode)).options(**CSV_OPTIONS | {"encoding": encoding}).csv(path)
 
-def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+
+def read_csv(spark: SparkSession, path: str, schema: T.StructType, encoding: str = "UTF-8") -> DataFrame:
     """Read a CSV folder with a declared schema; null strings become ''."""
-    df = spark.read.schema(schema).options(**CSV_OPTIONS).csv(path)
+    df = spark.read.schema(schema).options(**CSV_OPTIONS | {"encoding": encoding}).csv(path)
     return blank_nulls(df)
 
 
