@@ -33,6 +33,7 @@ def oracle_queries() -> dict[str, str]:
         "union_searches": search.UNION_SEARCHES_SQL,
         "daily_source_counts": search.DAILY_SOURCE_COUNTS_SQL,
         "search_fetch_status": search.SEARCH_FETCH_STATUS_SQL,
+        "article_catalogue": search.ARTICLE_CATALOGUE_SQL,
         "source_directory_coverage": search.SOURCE_DIRECTORY_COVERAGE_SQL,
         "batch_request_search": search.BATCH_REQUEST_SEARCH_SQL,
         "request_hit_counts": search.REQUEST_HIT_COUNTS_SQL,

@@ -183,3 +183,16 @@ SOURCE_DIRECTORY_COVERAGE_SQL = """SELECT source.name AS source,
 REQUEST_HIT_COUNTS_SQL = f"""WITH m AS ({BATCH_REQUEST_SEARCH_SQL})
 SELECT r.request_id, CAST(count(m.article_id) AS BIGINT) AS hits
 FROM search_requests r LEFT JOIN m USING (request_id) GROUP BY r.request_id"""
+
+ARTICLE_CATALOGUE_SQL = f"""WITH e AS (SELECT response_id, request_id, fetched_at, unnest(articles) AS a,
+  unnest(range(1, len(articles) + 1)) AS position FROM search_responses),
+s AS (SELECT a.url AS url, row_number() OVER (PARTITION BY a.url ORDER BY fetched_at DESC, response_id DESC, position DESC) AS place,
+  * EXCLUDE (position) FROM e WHERE a.url IS NOT NULL),
+k AS (SELECT DISTINCT s.url, {Q.clean(Q.clean('q.keywords'))} AS keyword FROM s JOIN search_requests q USING (request_id)),
+w AS (SELECT url, list(keyword ORDER BY keyword) AS keywords FROM k WHERE keyword <> '' GROUP BY url),
+c AS (SELECT url, min(fetched_at) AS first_seen, max(fetched_at) AS last_seen, count(*) AS sightings,
+  count(DISTINCT request_id) AS searches FROM s GROUP BY url)
+SELECT url, s.a.title AS title, s.a.source.name AS source, s.a.author AS author, s.a.description AS description,
+  s.a.publishedAt AS publishedAt, s.a.content AS content, c.first_seen, c.last_seen, c.sightings, c.searches,
+  coalesce(w.keywords, []) AS keywords
+FROM s JOIN c USING (url) LEFT JOIN w USING (url) WHERE s.place = 1"""

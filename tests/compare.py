@@ -23,6 +23,8 @@ def norm(v):
         if v.tzinfo is not None:
             v = v.astimezone(dt.timezone.utc).replace(tzinfo=None)
         return v
+    if isinstance(v, list):
+        return tuple(v)
     if isinstance(v, (bytes, bytearray, memoryview)):
         return bytes(v)
     return v
