@@ -21,8 +21,11 @@ def keep_by_rules(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFr
 
 
 def keep_by_network(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop documents whose bytes the quality network scores below 0.3."""
-    network = jobs.train_network(docs, read(spark, data_dir, "labels"))
+    """Drop documents whose bytes the quality network scores below 0.3.
+
+    The network learns from the whole documents table: the stages before have
+    removed most of the bad texts that it needs as examples."""
+    network = jobs.train_network(read(spark, data_dir, "documents"), read(spark, data_dir, "labels"))
     return docs.where(jobs.score_column(network, F.col("text")) >= 0.3)
 
 

@@ -104,11 +104,13 @@ def train_network(docs: DataFrame, labels: DataFrame, per_label: int = 1200, lon
     learned from. The sample is drawn by a hash of the id among texts of up to
     ``longest`` characters, which bounds what the driver holds."""
     known = labels.where(F.col("quality").isin(0, 1) & F.col("doc_id").isNotNull() & ~held_out("doc_id"))
-    # Twice as many ids as wanted, as some texts may be missing, null or too long.
+    short = docs.select("doc_id", "text").where(F.length("text") <= longest)
+    # Only ids whose text is there are drawn, so that none of the places in the sample stays empty.
+    usable = written(known.select("doc_id", "quality").distinct().join(short.select("doc_id"), "doc_id", "left_semi"),
+                     "network_labels")
     picked = reduce(DataFrame.union, [
-        known.where(F.col("quality") == k).select("doc_id", "quality").orderBy(F.xxhash64("doc_id"), "doc_id")
-        .limit(2 * per_label) for k in (0, 1)])
-    texts = docs.select("doc_id", "text").where(F.length("text") <= longest).join(F.broadcast(picked), "doc_id")
+        usable.where(F.col("quality") == k).orderBy(F.xxhash64("doc_id"), "doc_id").limit(per_label) for k in (0, 1)])
+    texts = short.join(F.broadcast(picked), "doc_id")
     rows = [r for k in (0, 1) for r in texts.where(F.col("quality") == k)
             .orderBy(F.xxhash64("doc_id"), "doc_id").limit(per_label).collect()]
     return BN.train([r.text for r in rows], np.array([r.quality for r in rows]))
