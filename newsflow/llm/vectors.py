@@ -1,16 +1,20 @@
-"""Near-duplicate vectors by sorted projection passes.
+"""Near-duplicate vectors by random trees.
 
-Each pass gives every vector a key of concatenated random projection signs, sorts
-all vectors by it and compares each with the neighbours inside a window. Similar
-vectors agree on most signs, so in some pass they come close. The links of all
-passes join vectors into groups. Links are then counted inside each group, block
-against block, so that counts are exact even where a group outgrows every window.
+Each pass deals the vectors into leaves: random directions halve them at the
+median, again and again, so that leaves are equally full however densely the
+vectors lie. All vectors of a leaf are compared. Similar vectors mostly fall on
+the same side, so in some pass they share a leaf. Passes go on until a round of
+them joins no further groups. Links are then counted inside each group, block
+against block, so that counts are exact.
+
+Equal vectors are searched and compared once. Vectors of different lengths never
+share a leaf.
 """
 
 from __future__ import annotations
 
-import math
 from collections.abc import Iterator
+from itertools import count
 
 import numpy as np
 import pandas as pd
@@ -20,18 +24,12 @@ from pyspark.sql import functions as F
 from newsflow.llm.tables import written
 from newsflow.operators.components import connected_components
 
-BITS = 63
+#: Vectors of a group in one block when links are counted.
 BLOCK = 1024
-
-
-def passes_needed(rows: int, cosine: float, window: int, missed: float = 0.01) -> int:
-    """Passes after which a pair at the threshold has stayed apart with a chance of ``missed``.
-
-    Two vectors meet in a pass if they agree on the first signs, as many as it
-    takes to cut the table down to a window."""
-    agree = 1 - math.acos(cosine) / math.pi
-    meet = agree ** max(0.0, math.log2(max(1, rows) / window))
-    return max(2, math.ceil(math.log(missed) / math.log(1 - meet))) if meet < 1 else 2
+#: Vectors that a task divides into leaves, about; more if the sample is too small to cut the table that finely.
+PART = 2048
+#: Vectors from which the first cuts are learned, and the fewest of them in a part.
+SAMPLE, FEWEST = 16_384, 32
 
 
 def _unit(vectors: pd.Series) -> np.ndarray:
@@ -54,76 +52,127 @@ def _smallest_linked(a: np.ndarray, b: np.ndarray, n: int) -> np.ndarray:
         label = new
 
 
-def similar_vectors(rows: DataFrame, cosine: float = 0.9, window: int = 64, seed: int = 17) -> DataFrame:
+class _Cuts:
+    """The first cuts of one pass: for each direction the medians at which it halves the parts made before."""
+
+    def __init__(self, sample: np.ndarray, share: float, seed: list[int]):
+        halvings = 0
+        while len(sample) / share > PART << halvings and len(sample) >= 2 * FEWEST << halvings:
+            halvings += 1
+        self.planes = np.random.default_rng(seed).standard_normal((halvings, sample.shape[1]))
+        self.medians: list[np.ndarray] = []
+        for k in range(halvings):
+            middle = pd.Series(sample @ self.planes[k]).groupby(self.parts(sample)).median()
+            self.medians.append(middle.reindex(range(1 << k), fill_value=0.0).to_numpy())
+
+    def parts(self, unit: np.ndarray) -> np.ndarray:
+        part = np.zeros(len(unit), np.int64)
+        for plane, medians in zip(self.planes, self.medians):
+            part = 2 * part + (unit @ plane > medians[part])
+        return part
+
+
+def _leaves(unit: np.ndarray, window: int, rng: np.random.Generator) -> Iterator[np.ndarray]:
+    """Row numbers, halved at the median of random directions until a window holds them."""
+    waiting = [np.arange(len(unit))]
+    while waiting:
+        rows = waiting.pop()
+        if len(rows) <= window:
+            yield rows
+            continue
+        order = rows[np.argsort(unit[rows] @ rng.standard_normal(unit.shape[1]))]
+        waiting += [order[: len(rows) // 2], order[len(rows) // 2 :]]
+
+
+def _links(vectors: DataFrame, sample: dict[int, np.ndarray], share: float, cosine: float,
+           window: int, turns: range, seed: int) -> DataFrame:
+    """(src, dst) of linked vectors that share a leaf in one of the passes ``turns``."""
+    cuts = {(d, turn): _Cuts(unit, share, [seed, turn, d]) for d, unit in sample.items() for turn in turns}
+
+    def dealt(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for d, rows in batch.groupby(batch["v"].map(len)):
+                unit = _unit(rows["v"])
+                for turn in turns:
+                    # A length that the sample missed is rare enough to stay in one part.
+                    part = cuts[d, turn].parts(unit) if (d, turn) in cuts else 0
+                    yield rows.assign(d=d, turn=turn, part=part)
+
+    def compare(key: tuple, frame: pd.DataFrame) -> pd.DataFrame:
+        unit, ids = _unit(frame["v"]), frame["vec_id"].to_numpy()
+        src, dst = [ids[:0]], [ids[:0]]
+        for rows in _leaves(unit, window, np.random.default_rng([seed, *map(int, key)])):
+            near = np.nonzero(np.triu(unit[rows] @ unit[rows].T >= cosine, 1))
+            label = _smallest_linked(*near, len(rows))
+            moved = np.flatnonzero(label != np.arange(len(rows)))
+            src.append(ids[rows[moved]])
+            dst.append(ids[rows[label[moved]]])
+        return pd.DataFrame({"src": np.concatenate(src), "dst": np.concatenate(dst)})
+
+    return (vectors.select("vec_id", "v").mapInPandas(dealt, "vec_id long, v array<float>, d int, turn int, part long")
+            .groupBy("d", "turn", "part").applyInPandas(compare, "src long, dst long").distinct())
+
+
+def _groups(vectors: DataFrame, cosine: float, window: int, passes: int, seed: int) -> DataFrame:
+    """(vec_id, label): rounds of passes join groups until a round finds nothing left to join."""
+    share = min(1.0, SAMPLE / max(1, vectors.count()))
+    drawn = vectors.select("v").sample(share, seed).toPandas() if share < 1 else vectors.select("v").toPandas()
+    sample = {int(d): _unit(rows) for d, rows in drawn["v"].groupby(drawn["v"].map(len))}
+    groups = vectors.select("vec_id", F.col("vec_id").alias("label")).distinct()
+    for first in count(0, passes):
+        found = _links(vectors, sample, share, cosine, window, range(first, first + passes), seed)
+        ends = [groups.select(F.col("vec_id").alias(end), F.col("label").alias(f"{end}_label")) for end in ("src", "dst")]
+        joins = written(found.join(ends[0], "src").join(ends[1], "dst").where("src_label != dst_label")
+                        .select(F.col("src_label").alias("src"), F.col("dst_label").alias("dst")).distinct(), "vector_links")
+        if joins.isEmpty():
+            return groups
+        merged = connected_components(joins).select(F.col("id").alias("label"), F.col("label").alias("merged"))
+        groups = written(groups.join(merged, "label", "left")
+                         .select("vec_id", F.coalesce("merged", "label").alias("label")), "vector_groups")
+
+
+def similar_vectors(rows: DataFrame, cosine: float = 0.9, window: int = 1024, passes: int = 12,
+                    seed: int = 17) -> DataFrame:
     """(vec_id, n_links, component_id) for every row of vec_id and embedding.
 
-    Vectors link if their cosine, in double precision, is at least ``cosine``.
-    Vectors that are null, zero or of another length than most, or that hold null
-    or non-finite components, link with nothing. ``component_id`` is the smallest
-    vec_id that links reach; a null vec_id has none.
+    Vectors link if they have the same length and their cosine, in double
+    precision, is at least ``cosine``. Vectors that are null or zero, or that hold
+    null or non-finite components, link with nothing. ``component_id`` is the
+    smallest vec_id that links reach; a null vec_id has none. Each of the
+    ``passes`` of a round compares up to ``window`` vectors with each other.
     """
     rows = rows.select(F.col("vec_id").cast("bigint").alias("vec_id"), F.col("embedding").cast("array<double>").alias("v"))
     sound = F.forall("v", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf"))) & F.exists("v", lambda x: x != 0)
-    usable = rows.where(F.col("vec_id").isNotNull() & sound)
-    sizes = usable.groupBy(F.size("v").alias("d")).agg(F.count(F.lit(1)).alias("n")).orderBy(F.desc("n"), "d").first()
-    if sizes is None:
-        return rows.select("vec_id", F.lit(0).cast("bigint").alias("n_links"), F.col("vec_id").alias("component_id"))
-    dimensions, n = sizes
-    usable = usable.where(F.size("v") == dimensions).select("vec_id", F.col("v").cast("array<float>").alias("v"))
-    passes = passes_needed(n, cosine, window)
-
-    def keyed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        weights = 1 << np.arange(BITS, dtype=np.int64)[::-1]
-        for batch in batches:
-            unit = _unit(batch["v"])
-            for k in range(passes):
-                planes = np.random.default_rng(seed + k).standard_normal((dimensions, BITS))
-                yield batch.assign(turn=k, key=(unit @ planes > 0) @ weights)
-
-    def neighbours(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        before = None
-        for batch in batches:
-            part = batch if before is None else pd.concat([before, batch], ignore_index=True)
-            unit, ids, turn = _unit(part["v"]), part["vec_id"].to_numpy(), part["turn"].to_numpy()
-            left, right = [], []
-            for gap in range(1, min(window, len(part) - 1) + 1):
-                near = np.flatnonzero((np.einsum("ij,ij->i", unit[gap:], unit[:-gap]) >= cosine) & (turn[gap:] == turn[:-gap]))
-                left.append(near)
-                right.append(near + gap)
-            if left:
-                label = _smallest_linked(np.concatenate(left), np.concatenate(right), len(part))
-                moved = np.flatnonzero(label != np.arange(len(part)))
-                yield pd.DataFrame({"src": ids[moved], "dst": ids[label[moved]]})
-            before = part.iloc[-window:]
-
-    # Partitions end between neighbours here and there; other passes find those pairs.
-    found = (usable.mapInPandas(keyed, "vec_id long, v array<float>, turn int, key long")
-             .repartitionByRange("turn", "key", "vec_id").sortWithinPartitions("turn", "key", "vec_id")
-             .mapInPandas(neighbours, "src long, dst long").distinct())
-    groups = written(connected_components(written(found, "vector_links")), "vector_groups")
-    counts = _count_links(usable, groups, cosine)
-    return (rows.select("vec_id").join(groups.withColumnRenamed("id", "vec_id"), "vec_id", "left")
-            .join(counts, "vec_id", "left")
+    usable = rows.where(F.col("vec_id").isNotNull() & sound).select("vec_id", F.col("v").cast("array<float>").alias("v"))
+    # Equal vectors are represented by the smallest id among them.
+    vectors = written(usable.groupBy("v").agg(F.min("vec_id").alias("vec_id"), F.count(F.lit(1)).alias("copies")), "vectors")
+    groups = _groups(vectors, cosine, window, passes, seed)
+    counts = _count_links(vectors, groups, cosine)
+    held = (usable.join(vectors.withColumnRenamed("vec_id", "first"), "v").select("vec_id", "first", "copies")
+            .join(groups.withColumnRenamed("vec_id", "first"), "first").join(counts.withColumnRenamed("vec_id", "first"), "first", "left")
+            .select("vec_id", "label", (F.coalesce("n_links", F.lit(0)) + F.col("copies") - 1).alias("n_links")))
+    return (rows.select("vec_id").join(held, "vec_id", "left")
             .select("vec_id", F.coalesce("n_links", F.lit(0)).cast("bigint").alias("n_links"),
                     F.coalesce("label", "vec_id").alias("component_id")))
 
 
-def _count_links(usable: DataFrame, groups: DataFrame, cosine: float) -> DataFrame:
-    """(vec_id, n_links): a group's blocks meet pairwise, in a task of their own each."""
-    sizes = groups.groupBy("label").agg(F.ceil(F.count(F.lit(1)) / F.lit(BLOCK)).cast("int").alias("blocks"))
-    placed = (usable.join(groups.withColumnRenamed("id", "vec_id"), "vec_id").join(sizes, "label")
+def _count_links(vectors: DataFrame, groups: DataFrame, cosine: float) -> DataFrame:
+    """(vec_id, n_links) to other vectors, copies included: a group's blocks meet pairwise, in a task of their own each."""
+    sizes = (groups.groupBy("label").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
+             .select("label", F.ceil(F.col("n") / F.lit(BLOCK)).cast("int").alias("blocks")))
+    placed = (vectors.join(groups, "vec_id").join(sizes, "label")
               .withColumn("own", F.pmod(F.xxhash64("vec_id"), F.col("blocks")).cast("int"))
               .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-              .select("label", "vec_id", "v", "own", F.least("own", "other").alias("a"), F.greatest("own", "other").alias("b")))
+              .select("label", "vec_id", "v", "copies", "own", F.least("own", "other").alias("a"), F.greatest("own", "other").alias("b")))
 
-    def count(key: tuple, frame: pd.DataFrame) -> pd.DataFrame:
+    def count_pairs(key: tuple, frame: pd.DataFrame) -> pd.DataFrame:
         unit, own = _unit(frame["v"]), frame["own"].to_numpy()
         links = unit @ unit.T >= cosine
         np.fill_diagonal(links, False)
         # Within a pair of blocks only links across count; a block's own links count where it meets itself.
         if key[1] != key[2]:
             links &= own[:, None] != own[None, :]
-        return pd.DataFrame({"vec_id": frame["vec_id"], "n": links.sum(1)})
+        return pd.DataFrame({"vec_id": frame["vec_id"], "n": links @ frame["copies"].to_numpy()})
 
-    return (placed.groupBy("label", "a", "b").applyInPandas(count, "vec_id long, n long")
+    return (placed.groupBy("label", "a", "b").applyInPandas(count_pairs, "vec_id long, n long")
             .groupBy("vec_id").agg(F.sum("n").alias("n_links")))

@@ -46,3 +46,18 @@ def test_similar_vectors(spark):
     assert 0.98 * links.sum() <= found <= links.sum()
     assert got[210].component_id == 0 and all(got[len(rows) + k].n_links == 0 for k in range(len(odd)))
     assert vectors.similar_vectors(table.where("false")).count() == 0
+
+
+def test_similar_vectors_in_a_dense_region(spark):
+    # Any two vectors have a cosine of about 0.75, and each has one partner above 0.9.
+    rng = np.random.default_rng(12)
+    own = rng.standard_normal((2000, 64)) / 8
+    partner = 0.65 * own + 0.76 * rng.standard_normal((2000, 64)) / 8
+    common = np.full(64, 0.75**0.5 / 8)
+    rows = (common + 0.5 * np.concatenate([own, partner])).astype(np.float32)
+    unit = rows.astype(float) / np.linalg.norm(rows.astype(float), axis=1, keepdims=True)
+    links = (unit @ unit.T >= 0.9).sum(1) - 1
+    table = spark.createDataFrame(list(enumerate(rows.tolist())), "vec_id long, embedding array<float>")
+    got = {r.vec_id: r.n_links for r in vectors.similar_vectors(table).collect()}
+    assert links.sum() > 1000 and sum(got.values()) >= 0.99 * links.sum()
+    assert all(got[i] <= n for i, n in enumerate(links))
