@@ -61,3 +61,10 @@ def test_similar_vectors_in_a_dense_region(spark):
     got = {r.vec_id: r.n_links for r in vectors.similar_vectors(table).collect()}
     assert links.sum() > 1000 and sum(got.values()) >= 0.99 * links.sum()
     assert all(got[i] <= n for i, n in enumerate(links))
+
+
+def test_similar_vectors_of_several_lengths(spark):
+    rows = [[1.0, 0.0], [1.0, 0.0], [1.0, 0.1], [0.0, 1.0], [1.0, 0.0, 0.0], [1.0, 0.0, 0.0], [2.0, 0.1, 0.0], [3.0]]
+    table = spark.createDataFrame(list(enumerate(rows)), "vec_id long, embedding array<float>")
+    got = {r.vec_id: (r.n_links, r.component_id) for r in vectors.similar_vectors(table).collect()}
+    assert got == {0: (2, 0), 1: (2, 0), 2: (2, 0), 3: (0, 3), 4: (2, 4), 5: (2, 4), 6: (2, 4), 7: (0, 7)}
