@@ -37,10 +37,10 @@ def quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def licence_scan(spark: SparkSession, data_dir: str, threshold: float = 0.9) -> DataFrame:
-    """Licences named in every document or whose notice one of its lines contains.
+    """Licences named in every document or whose notice one of its text blocks contains.
 
     ``score`` is 1 where a licence is named, else the largest share of a
-    notice's tokens in a line, if that reaches the threshold.
+    notice's tokens in a block, if that reaches the threshold.
     """
     scanned = written(LI.scan(read(spark, data_dir, "documents").select("doc_id", "text")).select(
         "row.doc_id", "n_words", "places", "lines"), "licence_scan")

@@ -1,11 +1,10 @@
 """Licence scan: text blocks that contain a known licence notice.
 
-An exact containment join between the lines of every text and a fixed set of
-notices. Tokens are ordered by how often they occur in the whole corpus, rarest
-first. To share enough tokens with a notice, a line must have enough tokens
-(length filter), hold one of the notice's rarest (prefix filter), and still have
-enough tokens after the first one that they share (positional filter). Only
-lines that pass all three are compared in full.
+An exact containment join between blocks of every text and a fixed set of
+notices. Blocks overlap, run across line breaks and are about as long as the
+notice (length filter). Tokens are ordered by how often they occur in the whole
+corpus, rarest first. A block that shares enough tokens with a notice holds one
+of the notice's rarest (prefix filter), so only blocks around those are compared.
 
 Separately, places where a licence's name stands in the text are counted.
 """
@@ -59,54 +58,59 @@ def _phrase_places(words: str, phrases: dict[str, str]) -> Column:
 
 def scan(docs: DataFrame, text: str = "text", phrases: dict[str, str] | None = None,
          notices: dict[str, str] | None = None) -> DataFrame:
-    """``row``, each input row as a struct, with its words, phrase places and notice tokens by line.
+    """``row``, each input row as a struct, with its words, phrase places and notice tokens.
 
     Letters A-Z are lower-cased. ``places`` is null where no phrase occurs;
-    ``lines`` holds, for each line, the notices' tokens in it. Null texts count as empty.
+    ``lines`` holds the notices' tokens of all lines in one sequence, each with its
+    word number in the text. Null texts count as empty.
     """
     phrases, notices = phrases or PHRASES, notices or NOTICES
     known = sorted({w for notice in notices.values() for w in notice.split()})
     last_words = {phrase.split()[-1] for phrase in phrases}
     lower = docs.select(F.struct("*").alias("row"), F.lower(F.coalesce(F.col(text), F.lit(""))).alias("t"))
-    lines = lower.select("row", "t", F.transform(F.split("t", "\n"), _words).alias("l"))
     named = F.lit(False)
     for word in sorted(last_words):
         named = named | F.col("t").contains(word)
-    words = lines.select("row", "l", F.when(named, F.flatten("l")).alias("w"))
+    words = lower.select("row", named.alias("named"), _words(F.col("t")).alias("w"))
     return words.select(
-        "row", F.aggregate("l", F.lit(0), lambda n, line: n + F.size(line)).cast("long").alias("n_words"),
-        F.when(F.col("w").isNotNull(), _phrase_places("w", phrases)).alias("places"),
-        F.filter(F.transform("l", lambda line: F.array_intersect(line, F.lit(known))),
-                 lambda line: F.size(line) > 0).alias("lines"))
+        "row", F.size("w").cast("long").alias("n_words"),
+        F.when(F.col("named"), _phrase_places("w", phrases)).alias("places"),
+        F.filter(F.transform("w", lambda word, i: F.when(word.isin(known), F.struct(i.alias("at"), word.alias("token")))),
+                 lambda mark: mark.isNotNull()).alias("lines"))
 
 
 def token_order(scanned: DataFrame) -> list[str]:
-    """The notices' tokens by the number of lines that hold them, rarest first; ties by name."""
-    counts = (scanned.select(F.explode(F.flatten("lines")).alias("token"))
+    """The notices' tokens by how often they occur, rarest first; ties by name."""
+    counts = (scanned.select(F.explode("lines.token").alias("token"))
               .groupBy("token").agg(F.count(F.lit(1)).alias("n")).orderBy("n", "token").collect())
     return [r.token for r in counts]
 
 
 def containment(order: list[str], threshold: float, notices: dict[str, str] | None = None) -> Column:
-    """(label, share) of every notice of which some line holds ``threshold`` or more of the tokens."""
+    """(label, share) of every notice of which some block holds ``threshold`` or more of the tokens.
+
+    A block has as many words as the notice, divided by the threshold."""
     place = {token: k for k, token in enumerate(order)}
     found = []
     for label, notice in sorted((notices or NOTICES).items()):
         tokens = sorted(set(notice.split()), key=lambda t: (place.get(t, -1), t))
         need = math.ceil(threshold * len(tokens) - 1e-9)
-        prefix = tokens[: len(tokens) - need + 1]
-        found.append(F.struct(F.lit(label).alias("label"), F.array_max(_line_shares(tokens, need, prefix)).alias("share")))
+        longest = math.ceil(len(notice.split()) / threshold - 1e-9)
+        share = _best_share(tokens, tokens[: len(tokens) - need + 1], longest)
+        found.append(F.struct(F.lit(label).alias("label"), F.when(F.size("lines") >= need, share).alias("share")))
     return F.filter(F.array(*found), lambda m: m["share"] >= threshold)
 
 
-def _line_shares(tokens: list[str], need: int, prefix: list[str]) -> Column:
-    """For each line the share of ``tokens`` in it, 0 where a filter rules the line out."""
-    def share(line: Column) -> Column:
-        # The first shared token's place bounds the tokens that can still follow it.
-        possible = F.lit(False)
-        for k, token in enumerate(prefix):
-            possible = possible | (F.array_contains(line, token) & F.lit(len(tokens) - k >= need))
-        shared = F.size(F.array_intersect(line, F.lit(tokens)))
-        return F.when((F.size(line) >= need) & possible, shared / F.lit(float(len(tokens)))).otherwise(F.lit(0.0))
+def _best_share(tokens: list[str], prefix: list[str], longest: int) -> Column:
+    """The largest share of ``tokens`` in a block of ``longest`` words with one of ``prefix``; null without any."""
+    def block_share(first: Column) -> Column:
+        # A block of n words holds at most n marks.
+        marks = F.slice("lines", first + 1, longest)
+        inside = F.filter(marks, lambda mark: mark["at"] < F.get("lines", first)["at"] + longest)
+        return F.size(F.array_intersect(inside["token"], F.lit(tokens)))
+
+    def around(mark: Column, i: Column) -> Column:
+        starts = F.sequence(F.greatest(i - (longest - 1), F.lit(0)), i)
+        return F.when(mark["token"].isin(prefix), F.array_max(F.transform(starts, block_share)))
 
-    return F.transform("lines", share)
+    return F.array_max(F.transform("lines", around)) / F.lit(float(len(tokens)))

@@ -98,6 +98,17 @@ def test_licences(spark):
     assert got[2].notices == ["all-rights-reserved"]
 
 
+def test_licence_notices_wrap_and_stay_together(spark):
+    bsd = ("Copyright (c) 2020\n * Redistribution and use in source and binary forms, with or without\n"
+           " * modification, are permitted provided that the following conditions are met:")
+    mpl = "This file is subject to the terms of the Mozilla Public\nLicense, version 2.0."
+    texts = [bsd, mpl, "all of us " + "x " * 50 + "have rights " + "y " * 50 + "reserved", "All\nrights reserved", *ODD]
+    scanned = licences.scan(docs(spark, texts)).select("row.doc_id", "lines")
+    got = {r.doc_id: r.notices for r in scanned.select(
+        "doc_id", licences.containment(licences.token_order(scanned), 0.9)["label"].alias("notices")).collect()}
+    assert [got[i] for i in range(5)] == [["bsd"], ["mpl"], [], ["all-rights-reserved"], []]
+
+
 def test_byte_bpe_equals_tiktoken():
     data = Path(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken").read_bytes()
     ranks = byte_bpe.read_ranks(data)
