@@ -3,9 +3,12 @@
 The same value always gets the same surrogate, in every text, and different
 values get different ones. Digits and letters of a value are shuffled by a keyed
 permutation of all values with its format, which keeps them distinct by itself.
-Names and mail domains are drawn by a keyed hash and can collide. All distinct
+Given names, family names and mail domains are drawn by a keyed hash and can collide. All distinct
 values and their surrogates are therefore compared once: of values with the same
 surrogate the first keeps it, and the others draw again until all differ.
+
+A name is found by its title. Its given and family name have a surrogate each, and
+every other mention of them in the same text gets it too, with or without a title.
 """
 
 from __future__ import annotations
@@ -14,6 +17,7 @@ import hashlib
 import hmac
 import re
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -21,7 +25,9 @@ from pyspark.sql import functions as F
 
 from newsflow.llm.tables import written
 
-_TITLES = {"Mr": "m", "Mr.": "m", "Herr": "m", "Monsieur": "m", "Señor": "m", "г-н": "m",
+#: Gender by title; an empty one fits both.
+_TITLES = {"Dr": "", "Dr.": "", "Prof": "", "Prof.": "", "Professor": "", "Doctor": "", "доктор": "",
+           "Sir": "m", "Sr.": "m", "Miss": "f", "Mme": "f", "Sra.": "f", "Mr": "m", "Mr.": "m", "Herr": "m", "Monsieur": "m", "Señor": "m", "г-н": "m",
            "Mrs": "f", "Mrs.": "f", "Ms": "f", "Ms.": "f", "Frau": "f", "Madame": "f", "Señora": "f", "г-жа": "f"}
 _NAMES = {("latin", "f"): "Alma Clara Edith Flora Greta Helen Irma Julia Laura Marta Nora Olga Paula Rosa Sonia Vera",
           ("latin", "m"): "Adam Bruno Carl David Emil Felix Hugo Ivan Jonas Leon Martin Oscar Paul Robert Simon Victor",
@@ -31,19 +37,37 @@ _SYLLABLES = {"latin": "ba den fel gar hol kin lor mas nor pel ran sten tor val
               "cyrillic": "бар вол гор дан зем кар лом мор нар пет рог сав тал фед чер шум"}
 _ENDINGS = {("latin", "f"): "er", ("latin", "m"): "er", ("cyrillic", "f"): "ова", ("cyrillic", "m"): "ов"}
 
-#: Kinds of personal data, in the order in which they are looked for.
+# Letters, also after a hyphen or apostrophe, without a possessive ending.
+_LETTERS = r"[^\W\d_]+(?:(?:-|['’](?!s(?!\w)))[^\W\d_]+)*"
+_WORD = rf"[^\W\d_a-zа-я]{_LETTERS}"
+_MORE = r"(?:[ ./-]?[ (]?\d\)?)"
+_TITLE = "|".join(map(re.escape, sorted(_TITLES, key=len, reverse=True)))
+_SECRET = r"password|passwd|passphrase|secret|token|api[ _-]?key|access[_-]?key"
+
+#: Kinds of personal data; where two start at the same place, the earlier kind counts.
+#: A group named ``value`` is the part to replace.
 PATTERNS = {
-    "email": r"[\w.+-]+@[\w-]+(?:\.[\w-]+)+",
+    "email": r"(?<![\w.+-])[\w.+-]+@[\w-]+(?:\.[\w-]+)+",
     "address": r"(?<![\d.])(?:\d{1,3}\.){3}\d{1,3}(?![\d.]*\d)",
-    "phone": r"\+\d{1,3}[ .-]?\(?\d{2,4}\)?[ .-]?\d{3,4}[ .-]?\d{3,4}(?!\d)|\(\d{3}\) ?\d{3}-\d{4}(?!\d)",
+    "iban": r"(?<!\w)[A-Z]{2}\d\d(?:[A-Z0-9]{11,30}|(?: [A-Z0-9]{4})(?: (?=[A-Z]{0,3}\d)[A-Z0-9]{4}){1,6}(?: \d[A-Z0-9]{0,2})?)(?!\w)",
+    # United States; Russia; Spain; United Kingdom.
+    "identity": r"(?<![\w-])(?:\d{3}-\d\d-\d{4}|\d{3}-\d{3}-\d{3} \d\d|(?:\d{8}|[XYZ]-?\d{7})-?[A-HJ-NP-TV-Z]"
+                r"|[A-CEGHJ-PR-TW-Z]{2} ?\d\d ?\d\d ?\d\d ?[A-D])(?![\w-])",
+    # With a country code, at first those with a fixed length; then national forms of North America, Russia, France and others with a leading zero.
+    "phone": rf"\+[17]{_MORE}{{10}}(?!\d)|\+33{_MORE}{{9}}(?!\d)|\+\d{_MORE}{{7,14}}(?!\d)"
+             r"|(?<![\w.+-])(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4}(?![\w-]|\.\d)"
+             r"|(?<![\w.+-])8[ -]?\(?\d{3}\)?[ -]?\d{3}-\d\d-\d\d(?![\w-])|(?<![\w.+-])0\d(?:[ .-]?\d\d){4}(?![\w-]|[ .]\d)"
+             r"|(?<![\w.+-])\(?0\d{1,4}\)?[ /-]\d{3,4}[ -]?\d{3,5}(?![\w-]|[ .]\d)",
     "card": r"(?<![\w-])\d(?:[ -]?\d){12,18}(?![\w-])",
     "key": r"(?<!\w)AKIA[0-9A-Z]{16}(?!\w)",
-    "secret": r"(?i:(?<=password=)|(?<=password: )|(?<=token = \")|(?<=token=)|(?<=secret=)|(?<=api_key=))[^\s\"']{6,}",
-    "name": rf"(?<!\w)(?:{'|'.join(map(re.escape, sorted(_TITLES, key=len, reverse=True)))}) [^\W\d_a-zа-я][^\W\d_]+(?: [^\W\d_a-zа-я][^\W\d_]+)?",
+    "secret": rf"(?i:{_SECRET})[\"']?\s*(?:=>|:=|[:=])\s*[\"']?(?P<value>[^\s\"']{{6,}})",
+    "name": rf"(?<!\w)(?P<title>{_TITLE}) (?P<first>{_WORD})(?: (?P<second>{_WORD}))?",
 }
-_FIND = re.compile("|".join(f"(?P<{kind}>{pattern})" for kind, pattern in PATTERNS.items()))
-# Every kind but names holds a digit, an at sign or follows one of these words.
-_HINT = re.compile(r"[0-9@]|password|token|secret|api_key|" + "|".join(f"{re.escape(t)} " for t in _TITLES), re.IGNORECASE)
+_FIND = {kind: re.compile(pattern) for kind, pattern in PATTERNS.items()}
+_DIGITS = re.compile(r"\d[ ().+/-]{0,3}\d")
+#: What a text must hold for a kind to be looked for.
+_HINTS = {"email": re.compile("@"), "key": re.compile("AKIA"), "secret": re.compile(_SECRET, re.IGNORECASE),
+          "name": re.compile(f"(?:{_TITLE}) ")}
 
 
 class Surrogates:
@@ -131,20 +155,40 @@ class Surrogates:
     def _key(self, kind: str, value: str) -> str:
         return value[:4] + self._shuffled(kind, value[4:])
 
-    def _name(self, kind: str, value: str) -> str:
-        """Same title, gender, script and number of words."""
-        title, *words = value.split(" ")
-        script = "cyrillic" if re.search("[а-яА-Я]", words[0]) else "latin"
-        group = script, _TITLES[title]
-        number = self._number(kind, value)
-        firsts, syllables = _NAMES[group].split(), _SYLLABLES[script].split()
-        number, first = divmod(number, len(firsts))
-        family = ""
-        for _ in range(3):
-            number, place = divmod(number, len(syllables))
-            family += syllables[place]
-        family = family.capitalize() + _ENDINGS[group]
-        return " ".join([title, firsts[first], family] if len(words) > 1 else [title, family])
+    def _iban(self, kind: str, value: str) -> str:
+        """The country stays, and valid check digits stay valid."""
+        rest = self._shuffled(kind, value[4:])
+        off = int(value[2:4]) - _iban_digits(value[:2], value[4:])
+        return f"{value[:2]}{(_iban_digits(value[:2], rest) + off - 2) % 97 + 2:02d}{rest}"
+
+    def _given(self, kind: str, value: str) -> str:
+        """Same gender and script; further attempts add a second name."""
+        gender, name = value.split(" ", 1)
+        script = _script(name)
+        firsts, syllables = _NAMES[script, gender].split(), _SYLLABLES[script].split()
+        number, first = divmod(self._number(kind, value), len(firsts))
+        return firsts[first] if kind == "given" else f"{firsts[first]}-{_joined(number, syllables)}"
+
+    def _family(self, kind: str, value: str) -> str:
+        gender, name = value.split(" ", 1)
+        script = _script(name)
+        return _joined(self._number(kind, value), _SYLLABLES[script].split()) + _ENDINGS[script, gender]
+
+
+def _script(name: str) -> str:
+    return "cyrillic" if re.search("[а-яА-Я]", name) else "latin"
+
+
+def _joined(number: int, syllables: list[str]) -> str:
+    word = ""
+    for _ in range(3):
+        number, place = divmod(number, len(syllables))
+        word += syllables[place]
+    return word.capitalize()
+
+
+def _iban_digits(country: str, rest: str) -> int:
+    return 98 - int("".join(str(int(c, 36)) for c in f"{rest}{country}00" if c != " ")) % 97
 
 
 def _check_digit(digits: list[str]) -> int:
@@ -152,12 +196,56 @@ def _check_digit(digits: list[str]) -> int:
     return -total % 10
 
 
-def find(text: str | None) -> Iterator[re.Match]:
-    """Personal data in a text; numbers over 255 make no network address."""
-    if text and _HINT.search(text):
-        for match in _FIND.finditer(text):
-            if match.lastgroup != "address" or all(int(p) < 256 for p in match[0].split(".")):
-                yield match
+class Found(NamedTuple):
+    """A place in a text, and the kind and value that decide its surrogate."""
+
+    start: int
+    end: int
+    kind: str
+    value: str
+
+
+def _names(text: str) -> Iterator[Found]:
+    """Given and family names after a title, and all other mentions of them."""
+    kinds: dict[str, str] = {}
+    genders: dict[str, str] = {}
+    for match in _FIND["name"].finditer(text):
+        first, second = match["first"], match["second"]
+        for word, kind in ((first, "given"), (second, "family")) if second else ((first, "family"),):
+            kinds.setdefault(word, kind)
+            genders[word] = genders.get(word) or _TITLES[match["title"]]
+    if not kinds:
+        return
+    values = {}
+    for word, kind in kinds.items():
+        # Latin family names are the same for both genders.
+        same = kind == "family" and _script(word) == "latin"
+        values[word] = f"{'m' if same else genders[word] or 'm'} {word}"
+    for match in re.finditer(_LETTERS, text):
+        if match[0] in kinds:
+            yield Found(*match.span(), kinds[match[0]], values[match[0]])
+
+
+def find(text: str | None) -> list[Found]:
+    """Personal data in a text, in its order; numbers over 255 make no network address."""
+    if not text:
+        return []
+    found = []
+    for rank, (kind, pattern) in enumerate(_FIND.items()):
+        if not _HINTS.get(kind, _DIGITS).search(text):
+            continue
+        if kind == "name":
+            found += [(f.start, rank, f) for f in _names(text)]
+            continue
+        for match in pattern.finditer(text):
+            group = "value" if kind == "secret" else 0
+            if kind != "address" or all(int(p) < 256 for p in match[0].split(".")):
+                found.append((match.start(group), rank, Found(*match.span(group), kind, match[group])))
+    out: list[Found] = []
+    for _, _, place in sorted(found):
+        if not out or place.start >= out[-1].end:
+            out.append(place)
+    return out
 
 
 def clashing(docs: DataFrame, key: bytes) -> DataFrame:
@@ -166,7 +254,7 @@ def clashing(docs: DataFrame, key: bytes) -> DataFrame:
 
     def values(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            found = {(m.lastgroup, m[0]) for text in batch["text"] for m in find(text)}
+            found = {(m.kind, m.value) for text in batch["text"] for m in find(text)}
             yield pd.DataFrame([(k, v, own.of(k, v)) for k, v in found], columns=["kind", "value", "surrogate"])
 
     def again(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -199,8 +287,8 @@ def replace_private(docs: DataFrame, key: bytes, text: str = "text") -> DataFram
     def replaced(value: str | None, attempts: dict) -> str | None:
         parts, at = [], 0
         for m in find(value):
-            parts += [value[at : m.start()], own.of(m.lastgroup, m[0], attempts.get((m.lastgroup, m[0]), 0))]
-            at = m.end()
+            parts += [value[at : m.start], own.of(m.kind, m.value, attempts.get((m.kind, m.value), 0))]
+            at = m.end
         return "".join(parts) + value[at:] if parts else value
 
     if clashes.isEmpty():
@@ -212,7 +300,7 @@ def replace_private(docs: DataFrame, key: bytes, text: str = "text") -> DataFram
 
     @F.pandas_udf("array<struct<kind:string,value:string>>")
     def held(texts: pd.Series) -> pd.Series:
-        return texts.map(lambda t: [{"kind": k, "value": v} for k, v in sorted({(m.lastgroup, m[0]) for m in find(t)})])
+        return texts.map(lambda t: [{"kind": k, "value": v} for k, v in sorted({(m.kind, m.value) for m in find(t)})])
 
     @F.pandas_udf("string")
     def rewrite_with(texts: pd.Series, special: pd.Series) -> pd.Series:

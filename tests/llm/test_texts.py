@@ -176,6 +176,15 @@ def test_surrogates(spark):
     assert len({own.of("secret", f"{i:03d}") for i in range(1000)}) == 1000
 
 
+def test_mentions_of_one_name_agree(spark):
+    # Made-up names.
+    texts = ["John Stone came. Mr. John Stone spoke; Mr. Stone's dog and Dr. Stone left. Stone, John.", "Mrs. Stone"]
+    first, second = (r.text for r in surrogates.replace_private(docs(spark, texts), b"key").orderBy("doc_id").collect())
+    given, family = first.split()[:2]
+    assert first == texts[0].replace("John", given).replace("Stone", family) and second == f"Mrs. {family}"
+    assert given != "John" and family != "Stone"
+
+
 def test_names_with_one_surrogate_draw_again(spark):
     # Made-up names, enough of them for some to draw the same surrogate.
     rng = random.Random(10)
