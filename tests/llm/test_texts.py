@@ -185,6 +185,24 @@ def test_mentions_of_one_name_agree(spark):
     assert given != "John" and family != "Stone"
 
 
+@pytest.mark.parametrize("value", [
+    # Made-up numbers and secrets.
+    "415-555-0123", "(415) 555-0123", "415.555.0123", "+33 1 23 45 67 89", "01 23 45 67 89", "+44 (0)20 7946 0958",
+    "+1 (743) 555-3824", "+49 30 1234567", "030 1234567", "8 (495) 123-45-67", "DE89 3704 0044 0532 0130 00",
+    "GB29NWBK60161331926819", "FR14 2004 1010 0505 0001 3M02 606", "078-05-1120", "12345678Z", "AB 12 34 56 C",
+    "112-233-445 95"])
+def test_forms_of_numbers(value):
+    assert [value] == [m.value for m in surrogates.find(f"call {value}, or write")]
+    changed = surrogates.Surrogates(b"key").of(surrogates.find(value)[0].kind, value)
+    assert changed != value and re.sub(r"\w", "x", changed) == re.sub(r"\w", "x", value)
+
+
+@pytest.mark.parametrize("before", ["api_key: ", "secret = ", "password=", "token = \"", "\"api_key\": \"", "API-KEY='", "Secret:"])
+def test_forms_of_secrets(before):
+    # A made-up secret.
+    assert [m.value for m in surrogates.find(f"x {before}hunter2hunter2\" y")] == ["hunter2hunter2"]
+
+
 def test_names_with_one_surrogate_draw_again(spark):
     # Made-up names, enough of them for some to draw the same surrogate.
     rng = random.Random(10)
