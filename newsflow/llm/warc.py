@@ -127,7 +127,6 @@ def _digest_of_cut(pieces: DataFrame, places: DataFrame, records: DataFrame) ->
     parts = (places.join(starts, ["file", "at"], "left")
              .select("*", F.last("own", ignorenulls=True).over(order).alias("owner"))
              .where("at < owner.next").select("file", "block", "seq", "at", "owner"))
-    # The same frame is read twice, so its rows have the same numbers both times.
     texts = pieces.join(parts, ["file", "block", "seq"]).groupBy("file", "owner").agg(
         F.sort_array(F.collect_list(F.struct("at", "value"))).alias("parts"))
     return (texts.select("file", F.col("owner.at").alias("at"), F.col("owner.start").alias("start"),
@@ -142,7 +141,8 @@ def read_archive(spark: SparkSession, path: str) -> DataFrame:
     a revisit refers to), refers_to and url. Text between records, records cut
     short and places that no chain reaches are left out. An empty folder gives no rows.
     """
-    pieces = _pieces(spark, path)
+    # Stored, as a second reading could split the files otherwise and number the pieces anew.
+    pieces = written(_pieces(spark, path), "warc_pieces")
     places = candidates(pieces)
     records = reachable(places)
     whole = records.join(_digest_of_cut(pieces, places, records), ["file", "at"], "left")

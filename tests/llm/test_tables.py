@@ -32,6 +32,28 @@ def test_archives_reject_records_inside_payloads(spark):
     assert got == want
 
 
+def test_archives_split_otherwise_while_reading(spark, monkeypatch):
+    # Made-up pages that hold the start of a record.
+    pages = [f"{i} WARC/1.0\r\n" + "x" * 300 for i in range(20)]
+    path = new_work_dir(spark, "test_archives")
+    warc.write_archive(spark.createDataFrame([(i, "u", p) for i, p in enumerate(pages)],
+                                             "page_id long, url string, html string").coalesce(1), path)
+    setting, reachable = "spark.sql.files.maxPartitionBytes", warc.reachable
+    before = spark.conf.get(setting)
+
+    def with_smaller_splits(places):
+        found = reachable(places)
+        spark.conf.set(setting, "1000")
+        return found
+
+    monkeypatch.setattr(warc, "reachable", with_smaller_splits)
+    try:
+        got = {r.page_id: r.payload_digest for r in warc.read_archive(spark, path).collect()}
+    finally:
+        spark.conf.set(setting, before)
+    assert got == {i: hashlib.sha1(p.encode()).hexdigest() for i, p in enumerate(pages)}
+
+
 def test_similar_vectors(spark):
     rng = np.random.default_rng(9)
     base = rng.standard_normal((60, 16))
