@@ -4,7 +4,8 @@ An exact containment join between blocks of every text and a fixed set of
 notices. Blocks overlap, run across line breaks and are about as long as the
 notice (length filter). Tokens are ordered by how often they occur in the whole
 corpus, rarest first. A block that shares enough tokens with a notice holds one
-of the notice's rarest (prefix filter), so only blocks around those are compared.
+of the notice's rarest (prefix filter), and enough tokens from the first shared
+one on, in that order (positional filter). Only blocks around such places are compared.
 
 Separately, places where a licence's name stands in the text are counted.
 """
@@ -96,13 +97,26 @@ def containment(order: list[str], threshold: float, notices: dict[str, str] | No
         tokens = sorted(set(notice.split()), key=lambda t: (place.get(t, -1), t))
         need = math.ceil(threshold * len(tokens) - 1e-9)
         longest = math.ceil(len(notice.split()) / threshold - 1e-9)
-        share = _best_share(tokens, tokens[: len(tokens) - need + 1], longest)
+        share = _best_share(tokens, order, need, longest)
         found.append(F.struct(F.lit(label).alias("label"), F.when(F.size("lines") >= need, share).alias("share")))
     return F.filter(F.array(*found), lambda m: m["share"] >= threshold)
 
 
-def _best_share(tokens: list[str], prefix: list[str], longest: int) -> Column:
-    """The largest share of ``tokens`` in a block of ``longest`` words with one of ``prefix``; null without any."""
+def can_begin(token: Column, near: Column, tokens: list[str], order: list[str], need: int) -> Column:
+    """Whether ``token`` can be the rarest that a block among the tokens ``near`` shares with a notice.
+
+    ``tokens`` are the notice's, rarest first. From that token on, both the notice
+    and the block must have ``need`` tokens left."""
+    possible = F.lit(False)
+    for first in tokens[: len(tokens) - need + 1]:
+        if first in order:
+            left = F.array_intersect(near, F.lit(order[order.index(first):]))
+            possible = possible | ((token == first) & (F.size(left) >= need))
+    return possible
+
+
+def _best_share(tokens: list[str], order: list[str], need: int, longest: int) -> Column:
+    """The largest share of ``tokens`` in a block of ``longest`` words; null where the filters rule all blocks out."""
     def block_share(first: Column) -> Column:
         # A block of n words holds at most n marks.
         marks = F.slice("lines", first + 1, longest)
@@ -110,7 +124,8 @@ def _best_share(tokens: list[str], prefix: list[str], longest: int) -> Column:
         return F.size(F.array_intersect(inside["token"], F.lit(tokens)))
 
     def around(mark: Column, i: Column) -> Column:
-        starts = F.sequence(F.greatest(i - (longest - 1), F.lit(0)), i)
-        return F.when(mark["token"].isin(prefix), F.array_max(F.transform(starts, block_share)))
+        start = F.greatest(i - (longest - 1), F.lit(0))
+        starts, near = F.sequence(start, i), F.slice("lines", start + 1, 2 * longest - 1)["token"]
+        return F.when(can_begin(mark["token"], near, tokens, order, need), F.array_max(F.transform(starts, block_share)))
 
     return F.array_max(F.transform("lines", around)) / F.lit(float(len(tokens)))

@@ -109,6 +109,13 @@ def test_licence_notices_wrap_and_stay_together(spark):
     assert [got[i] for i in range(5)] == [["bsd"], ["mpl"], [], ["all-rights-reserved"], []]
 
 
+def test_positional_filter(spark):
+    rows = spark.createDataFrame([("b", ["a", "b", "c"]), ("b", ["b", "c", "d"]), ("c", ["b", "c", "d"])],
+                                 "token string, near array<string>")
+    able = licences.can_begin(rows.token, rows.near, ["b", "c", "d"], ["a", "b", "c", "d"], 3)
+    assert [r[0] for r in rows.select(able).collect()] == [False, True, False]
+
+
 def test_byte_bpe_equals_tiktoken():
     data = Path(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken").read_bytes()
     ranks = byte_bpe.read_ranks(data)
