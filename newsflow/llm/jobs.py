@@ -13,6 +13,7 @@ import tiktoken
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from newsflow.llm import alignment as AL
 from newsflow.llm import byte_bpe as BB
 from newsflow.llm import byte_network as BN
 from newsflow.llm import jaccard as J
@@ -20,6 +21,7 @@ from newsflow.llm import licences as LI
 from newsflow.llm import packing as PK
 from newsflow.llm import quality_rules as QR
 from newsflow.llm import surrogates as S
+from newsflow.llm import token_counts as TC
 from newsflow.llm import vectors as V
 from newsflow.llm import warc as W
 from newsflow.llm.tables import read, written
@@ -151,3 +153,28 @@ def private_key(name: str = "SURROGATE_KEY") -> bytes:
 def surrogates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document with the personal data in its text replaced by surrogates."""
     return S.replace_private(read(spark, data_dir, "documents"), private_key())
+
+
+def token_lengths(spark: SparkSession, data_dir: str, tokenizer: str | None = None, limit: int = 1024,
+                  store: str | None = None) -> DataFrame:
+    """Tokens of every document, and whether they exceed ``limit``.
+
+    ``tokenizer`` is the path of a tokenizer's file, by default byte_bpe_50k.json
+    in the folder that TOKENIZER_DIR names. Give ``store``, a shared folder, to
+    keep counts from run to run; without it this run starts with none."""
+    file = Path(tokenizer or Path(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")).read_bytes()
+    counts = TC.token_counts(read(spark, data_dir, "documents"), file, store or new_work_dir(spark, "token_counts"))
+    return counts.select("*", (F.col("n_tokens") > limit).alias("over_limit"))
+
+
+def aligned_tokens(spark: SparkSession, data_dir: str, tokenizers: str | None = None) -> DataFrame:
+    """Align the tokens that two vocabularies make of every document, and score each document's links.
+
+    Tokens of the English byte-level vocabulary come first, those of the piece
+    vocabulary second. ``groups_sha256`` digests the list of groups."""
+    folder = tokenizers or os.environ["TOKENIZER_DIR"]
+    aligned = AL.align(read(spark, data_dir, "documents"), Path(folder, "byte_bpe_50k.tiktoken").read_bytes(),
+                       Path(folder, "piece_bpe_32k.model").read_bytes())
+    digest = F.when(F.col("n_a") > 0, F.sha2("groups", 256)).otherwise("")
+    aligned = written(aligned.select("*", digest.alias("groups_sha256")).drop("groups"), "aligned_tokens")
+    return AL.add_scores(aligned, AL.pair_counts(aligned))
