@@ -2,8 +2,12 @@
 
 The table holds one count for each digest of a text and digest of a tokenizer's
 file. Texts are compared by digest, on narrow rows; only one text for each digest
-that the table lacks is fetched and encoded, and its count is appended. A file
-that changes has another digest, so counts of an older version never mix in.
+that the table lacks is encoded, and its count is appended. A file that changes
+has another digest, so counts of an older version never mix in.
+
+Most texts are encoded where they are read. A filter of fixed size marks the
+hashes of texts that may be repeated or counted already; only marked texts have
+to meet the list of missing ones, which may move them.
 """
 
 from __future__ import annotations
@@ -23,6 +27,9 @@ from tokenizers.pre_tokenizers import ByteLevel
 from newsflow.llm.tables import written
 from newsflow.llm.token_ids import TokenCache
 
+#: Bits of the filter, sent to every task as 64-bit cells. Fuller filters only move more texts.
+BITS = 1 << 24
+
 STORED = T.StructType([T.StructField("digest", T.BinaryType()), T.StructField("n_tokens", T.LongType())])
 
 
@@ -64,14 +71,22 @@ def token_counts(docs: DataFrame, tokenizer: bytes, store: str) -> DataFrame:
     both encode a text; its count is still used once."""
     spark, version = docs.sparkSession, hashlib.sha256(tokenizer).hexdigest()
     docs = docs.select("doc_id", normal(F.col("text")).alias("text"))
-    digests = written(docs.select("doc_id", F.octet_length("text").cast("long").alias("n_bytes"),
+    bit = F.pmod(F.xxhash64("text"), F.lit(BITS))
+    digests = written(docs.select("doc_id", F.octet_length("text").cast("long").alias("n_bytes"), bit.alias("bit"),
                                   F.unhex(F.sha2("text", 256)).alias("digest")), "token_digests")
     path = f"{store.rstrip('/')}/{version}"
     # Appending no rows makes the folder, so that the first run can read it too.
     spark.createDataFrame([], STORED).write.mode("append").parquet(path)
-    stored = spark.read.schema(STORED).parquet(path)
-    one = digests.groupBy("digest").agg(F.min("doc_id").alias("id"))
-    missing = written(one.join(stored, "digest", "left_anti").select("id"), "token_misses")
+    stored = spark.read.schema(STORED).parquet(path).select("digest", F.lit(True).alias("known")).distinct()
+    different = written(digests.groupBy("digest").agg(
+        F.min("doc_id").alias("id"), F.max("bit").alias("bit"), F.count(F.lit(1)).alias("n"))
+        .join(stored, "digest", "left"), "token_texts")
+    marks = written(different.where("known or n > 1").groupBy(F.expr("bit div 64").alias("cell")).agg(
+        F.expr("bit_or(shiftleft(1L, int(bit % 64)))").alias("marks")), "token_marks")
+
+    def marked(rows: DataFrame, yes: bool) -> DataFrame:
+        there = rows.join(F.broadcast(marks), F.expr("bit div 64") == marks.cell, "left")
+        return there.where(F.expr("getbit(coalesce(marks, 0L), int(bit % 64))") == int(yes)).select(rows["*"])
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         tokens = counter(tokenizer)
@@ -79,8 +94,11 @@ def token_counts(docs: DataFrame, tokenizer: bytes, store: str) -> DataFrame:
             yield pd.DataFrame({"digest": [hashlib.sha256(t.encode()).digest() for t in batch["text"]],
                                 "n_tokens": [tokens(t) for t in batch["text"]]})
 
-    # Spark sends the missing ids to the texts while they are few, else both to where they meet.
-    texts = docs.join(missing, docs.doc_id.eqNullSafe(missing.id), "left_semi").select("text")
-    texts.mapInPandas(count, STORED).write.mode("append").parquet(path)
-    counts = spark.read.schema(STORED).parquet(path).groupBy("digest").agg(F.max("n_tokens").alias("n_tokens"))
+    missing = marked(different.where("known is null"), True).select("id")
+    texts = docs.withColumn("bit", bit)
+    moved = marked(texts, True).join(missing, texts.doc_id.eqNullSafe(missing.id), "left_semi")
+    marked(texts, False).union(moved).select("text").mapInPandas(count, STORED).write.mode("append").parquet(path)
+    # Stored apart from the join, so that Spark can split a text that very many rows share.
+    counts = written(spark.read.schema(STORED).parquet(path).join(different, "digest", "left_semi")
+                     .groupBy("digest").agg(F.max("n_tokens").alias("n_tokens")), "token_counts_used")
     return digests.join(counts, "digest").select("doc_id", "n_bytes", "n_tokens")
