@@ -62,24 +62,23 @@ def groups(a: Sequence[int], b: Sequence[int]) -> list[tuple[int, int, int, int]
     """Smallest groups (i, k, j, m): tokens i to k of one side cover the same bytes as j to m of the other.
 
     ``a`` and ``b`` are the rising byte offsets at which each side's tokens end; the last are equal."""
-    found = []
-
-    def halve(i: int, k: int, j: int, m: int) -> None:
-        if m - j > 1:
-            middle = (i + k - 1) // 2
+    found, open_ = [], [(0, len(a), 0, len(b))] if a else []
+    while open_:
+        i, k, j, m = part = open_.pop()
+        if k - i > 1 and m - j > 1:
+            middle = (i + k - 2) // 2
             # The inner ends of a, those nearest to the middle first.
             for away in range(k - i):
-                for at in {middle - away, middle + away}:
-                    if i <= at < k - 1:
-                        to = bisect_left(b, a[at], j, m - 1)
-                        if b[to] == a[at]:
-                            halve(i, at + 1, j, to + 1)
-                            halve(at + 1, k, to + 1, m)
-                            return
-        found.append((i, k, j, m))
-
-    if a:
-        halve(0, len(a), 0, len(b))
+                at = middle + (away + 1 >> 1 if away & 1 else -(away >> 1))
+                if i <= at < k - 1:
+                    to = bisect_left(b, a[at], j, m - 1)
+                    if b[to] == a[at]:
+                        open_ += [(at + 1, k, to + 1, m), (i, at + 1, j, to + 1)]
+                        break
+            else:
+                found.append(part)
+        else:
+            found.append(part)
     return found
 
 
@@ -98,7 +97,7 @@ class Words(dict):
     numbers, and its numbers of tokens and groups; it is None if a side's tokens
     don't spell the word."""
 
-    def __init__(self, a: Side, b: Side, most: int = 300_000):
+    def __init__(self, a: Side, b: Side, most: int = 200_000):
         super().__init__()
         self.a, self.b, self.most = a, b, most
 
@@ -116,9 +115,16 @@ class Words(dict):
             return None
         ends_a, ends_b = list(accumulate(map(len, of_a))), list(accumulate(map(len, of_b)))
         parts = groups(ends_a, ends_b)
-        names = ";".join([f"{','.join(map(str, a[i:k]))}|{','.join(map(str, b[j:m]))}" for i, k, j, m in parts])
-        pairs = [a[x] << 32 | b[y] for part in parts for x, y in links(ends_a, ends_b, part)]
-        return names.encode(), struct.pack(f"<{len(pairs)}q", *pairs), struct.pack("<3q", len(a), len(b), len(parts))
+        names, pairs = [], []
+        for part in parts:
+            i, k, j, m = part
+            if k - i == m - j == 1:
+                names.append(f"{a[i]}|{b[j]}")
+                pairs.append(a[i] << 32 | b[j])
+            else:
+                names.append(f"{','.join(map(str, a[i:k]))}|{','.join(map(str, b[j:m]))}")
+                pairs += [a[x] << 32 | b[y] for x, y in links(ends_a, ends_b, part)]
+        return ";".join(names).encode(), struct.pack(f"<{len(pairs)}q", *pairs), struct.pack("<3q", len(a), len(b), len(parts))
 
 
 @lru_cache(maxsize=1)
@@ -141,7 +147,8 @@ def align(docs: DataFrame, ranks: bytes, model: bytes) -> DataFrame:
     @F.pandas_udf(ALIGNED)
     def aligned(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         words = _words(ranks, model)
-        for batch in batches:
+        # The groups take several times a text's room, so few texts go out at once.
+        for batch in (b[at : at + 500] for b in batches for at in range(0, max(1, len(b)), 500)):
             rows = []
             for text in batch:
                 split = _BETWEEN_WORDS.split(text) if text else []

@@ -8,14 +8,13 @@ edges, and a state that reaches the end of another word has found a neighbour.
 An edit lies in a word's first or in its second half, so one half is unchanged.
 Words therefore walk down two tries, from the front and from the back, and
 start below their unchanged half, where few words share a node. Adding a letter
-is dropping one seen from the other word. Nodes go by the hash of their letters;
-a last comparison of the words themselves rules out chance matches.
+is dropping one seen from the other word. An edge carries a small filter of the
+endings below it, which stops most states that lead nowhere. Nodes go by the hash
+of their letters; a last comparison of the words themselves rules out chance matches.
 """
 
 from __future__ import annotations
 
-import re
-from collections import Counter
 from collections.abc import Iterator
 from functools import reduce
 
@@ -32,76 +31,69 @@ LETTERS = "a-zÀ-ÿ"
 #: Each letter is a level of the trie; longer words are compared by the hashes of their shortened forms.
 LONGEST = 32
 
-_LOWER = bytes(b + 32 if 65 <= b <= 90 else b for b in range(256))
+_UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 _BASE = 0x9E3779B97F4A7C15
 
 
-def lowered(text: str | None) -> str:
-    """The text with A to Z lower-cased and all else as it is."""
-    return (text or "").encode("utf-8", "replace").translate(_LOWER).decode()
-
-
-def word_counts(docs: DataFrame, shortest: int = 7, least: int = 2, held: int = 500_000) -> DataFrame:
-    """(word, n) of the words of all texts with at least ``shortest`` letters and ``least`` occurrences.
-
-    Tasks add up their counts and pass them on whenever they hold ``held`` words."""
-    find = re.compile(f"[{LETTERS}]{{{shortest},}}").findall
-
-    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        words = Counter()
-        for batch in batches:
-            for text in batch["text"]:
-                words.update(find(lowered(text)))
-                if len(words) >= held:
-                    yield pd.DataFrame({"word": words.keys(), "n": words.values()})
-                    words = Counter()
-        yield pd.DataFrame({"word": list(words), "n": list(words.values())}, dtype=object)
-
-    return (docs.select("text").mapInPandas(count, "word string, n long")
-            .groupBy("word").agg(F.sum("n").alias("n")).where(F.col("n") >= least))
+def word_counts(docs: DataFrame, shortest: int = 7, least: int = 2) -> DataFrame:
+    """(word, n) of the words of all texts with at least ``shortest`` letters and ``least`` occurrences."""
+    # The possessive quantifier never gives letters back, however long the word.
+    words = F.regexp_extract_all("text", F.lit(f"[A-Z{LETTERS}]{{{shortest},}}+"), F.lit(0))
+    return (docs.select(F.explode(words).alias("word"))
+            .groupBy(F.translate("word", _UPPER, _UPPER.lower()).alias("word"))
+            .agg(F.count(F.lit(1)).alias("n")).where(F.col("n") >= least))
 
 
 def near_words(words: DataFrame) -> DataFrame:
     """(word, near) for all distinct words that differ by one letter dropped, added or replaced."""
     words = words.select("word")
-    found = [_near_long(words.where(F.length("word") >= LONGEST)), *_walk(words.where(F.length("word") <= LONGEST))]
-    pairs = reduce(DataFrame.union, found).where(F.levenshtein("word", "near") == 1)
+    found = _walk(words.where(F.length("word") <= LONGEST)).union(_near_long(words.where(F.length("word") >= LONGEST)))
+    pairs = found.where(F.levenshtein("word", "near") == 1)
     return pairs.union(pairs.select("near", "word")).distinct()
 
 
-def _walk(words: DataFrame) -> list[DataFrame]:
-    """Pairs found at each level of the two tries."""
+def _walk(words: DataFrame) -> DataFrame:
+    """Pairs that the two tries give, level by level."""
     size = F.length("word")
     half = F.floor(size / 2).cast("int")
     # ``kept`` letters at the start of ``path`` are the unchanged half.
-    sides = words.select("word", F.lit(0).alias("side"), F.col("word").alias("path"), half.alias("kept")).union(
-        words.select("word", F.lit(1), F.reverse("word"), size - half))
-    sides = written(sides, "spelling_sides")
+    sides = written(words.select(F.lit(0).alias("side"), F.col("word").alias("path"), half.alias("kept")).union(
+        words.select(F.lit(1), F.reverse("word"), size - half)), "spelling_sides")
     first, last = sides.agg(F.min("kept"), F.max(F.length("path"))).first()
-    found, states = [], None
+    states, ends = None, []
     for depth in range(first or 0, (last or -1) + 1):
         here = sides.where(F.lit(depth).between(F.col("kept"), F.length("path"))).select(
-            "word", "path", F.xxhash64("side", F.left("path", F.lit(depth))).alias("node"),
-            F.xxhash64("side", F.left("path", F.lit(depth + 1))).alias("child"),
-            F.substring("path", depth + 1, 1).alias("letter"))
+            "side", "path", F.xxhash64("side", F.left("path", F.lit(depth))).alias("node"))
         # The end of a word is an edge without a letter.
-        edges = (here.select("node", "letter", "child", F.when(F.col("letter") == "", F.col("word")).alias("near"))
-                 .repartition("node").dropDuplicates(["node", "letter"]))
-        same = here.where("letter != ''").select("word", "path", "node")
-        now = same.select("*", F.lit(depth + 1).alias("at"), F.lit(False).alias("edited")).union(
-            same.where(F.substring("path", depth + 1, 1) != F.substring("path", depth + 2, 1))
-            .select("*", F.lit(depth + 2), F.lit(True)))
+        edges = (here.select("node", F.substring("path", depth + 1, 1).alias("letter"),
+                             F.xxhash64("side", F.left("path", F.lit(depth + 1))).alias("child"),
+                             F.expr(f"shiftleft(1L, {_ending(depth + 2)})").alias("ending"))
+                 .repartition("node").groupBy("node", "letter", "child").agg(F.bit_or("ending").alias("endings")))
+        now = here.where(F.length("path") > depth).select("*", F.lit(depth + 1).alias("at"), F.lit(False).alias("edited"))
         if states is not None:
             now = now.union(states)
-        own = F.expr("substring(path, at, 1)")
-        # Of two words that differ in one letter, that with the lower letter finds the other.
-        goes_on = F.when(F.col("edited"), F.col("letter") == own).otherwise(F.col("letter") > own)
-        step = written(now.join(edges, "node").where(goes_on).select(
-            "word", "path", F.col("child").alias("node"), (F.col("at") + 1).alias("at"), F.lit(True).alias("edited"),
-            "near"), "spelling_states")
-        found.append(step.where("near is not null").select("word", "near"))
-        states = step.where("near is null").drop("near")
-    return found
+        # Where the state goes on in its own path: after a letter that agrees, that was replaced, or one behind a
+        # dropped letter. Of two words with one letter replaced, that with the lower letter finds the other.
+        steps = [F.when(F.expr(f"{test} and getbit(endings, {_ending(f'at + {ahead}')}) = 1"), F.col("at") + ahead)
+                 for test, ahead in (("edited and letter = substring(path, at, 1)", 1),
+                                     ("not edited and letter > substring(path, at, 1)", 1),
+                                     ("not edited and letter = substring(path, at + 1, 1) "
+                                      "and letter != substring(path, at, 1)", 2))]
+        step = now.join(edges, "node").select("side", "path", F.col("child").alias("node"), "letter",
+                                              F.explode(F.array_compact(F.array(*steps))).alias("at"))
+        step = written(step, "spelling_states")
+        ends.append(step.where("letter = ''").select("side", "path", "node"))
+        states = step.where("letter != ''").select("side", "path", "node", "at", F.lit(True).alias("edited"))
+    if not ends:
+        return words.select("word", F.col("word").alias("near"))
+    whole = sides.select(F.xxhash64("side", "path").alias("node"), F.col("path").alias("other"))
+    turned = [F.when(F.col("side") == 1, F.reverse(c)).otherwise(F.col(c)) for c in ("path", "other")]
+    return reduce(DataFrame.union, ends).join(whole, "node").select(turned[0].alias("word"), turned[1].alias("near"))
+
+
+def _ending(start: str | int) -> str:
+    """Bit of the filter for what stands in a path from a position on."""
+    return f"int(pmod(xxhash64(substring(path, {start})), 64))"
 
 
 def _near_long(words: DataFrame) -> DataFrame:

@@ -46,7 +46,8 @@ def test_variants_equal_brute_force(spark, monkeypatch, longest):
 def test_words_of_odd_texts(spark):
     texts = [None, "", "Straßen STRASSEN straßen", "x" * 5000 + " short", "ÉCLAIRS Éclairs éclairs", "abcdefg1abcdefg"] * 2
     docs = spark.createDataFrame([(i, t, 0) for i, t in enumerate(texts)], "doc_id long, text string, n int")
-    want = Counter(w for t in texts for w in re.findall("[A-Za-zÀ-ÿ]+", t or "") for w in [spellings.lowered(w)] if len(w) > 6)
-    assert {r.word: r.n for r in spellings.word_counts(docs, held=2).collect()} == want
+    want = Counter(w for t in texts for w in re.findall("[A-Za-zÀ-ÿ]+", t or "") for w in [re.sub("[A-Z]", lambda m: m[0].lower(), w)]
+                   if len(w) > 6)
+    assert {r.word: r.n for r in spellings.word_counts(docs).collect()} == want
     assert want["Éclairs"] == 4 and want["éclairs"] == 2
     assert spellings.variants(spellings.word_counts(docs.limit(0))).collect() == []
