@@ -15,12 +15,14 @@ of their letters; a last comparison of the words themselves rules out chance mat
 
 from __future__ import annotations
 
+import re
+from collections import Counter
 from collections.abc import Iterator
 from functools import reduce
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from newsflow.llm.shingles import mix
@@ -31,25 +33,37 @@ LETTERS = "a-zÀ-ÿ"
 #: Each letter is a level of the trie; longer words are compared by the hashes of their shortened forms.
 LONGEST = 32
 
-_UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
+_LOWER = bytes(b + 32 if 65 <= b <= 90 else b for b in range(256))
 _BASE = 0x9E3779B97F4A7C15
 
 
-def word_counts(docs: DataFrame, shortest: int = 7, least: int = 2) -> DataFrame:
-    """(word, n) of the words of all texts with at least ``shortest`` letters and ``least`` occurrences."""
-    # The possessive quantifier never gives letters back, however long the word.
-    words = F.regexp_extract_all("text", F.lit(f"[A-Z{LETTERS}]{{{shortest},}}+"), F.lit(0))
-    return (docs.select(F.explode(words).alias("word"))
-            .groupBy(F.translate("word", _UPPER, _UPPER.lower()).alias("word"))
-            .agg(F.count(F.lit(1)).alias("n")).where(F.col("n") >= least))
+def word_counts(docs: DataFrame, shortest: int = 7, least: int = 2, held: int = 200_000) -> DataFrame:
+    """(word, n) of the words of all texts with at least ``shortest`` letters and ``least`` occurrences.
+
+    Tasks add up their counts and pass them on whenever they hold ``held`` words."""
+    find = re.compile(f"[{LETTERS}]{{{shortest},}}").findall
+
+    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        words = Counter()
+        for batch in batches:
+            for text in batch["text"]:
+                words.update(find((text or "").encode("utf-8", "replace").translate(_LOWER).decode()))
+                if len(words) >= held:
+                    yield pd.DataFrame({"word": words.keys(), "n": words.values()})
+                    words.clear()
+        if words:
+            yield pd.DataFrame({"word": words.keys(), "n": words.values()})
+
+    return (docs.select("text").mapInPandas(count, "word string, n long")
+            .groupBy("word").agg(F.sum("n").alias("n")).where(F.col("n") >= least))
 
 
 def near_words(words: DataFrame) -> DataFrame:
     """(word, near) for all distinct words that differ by one letter dropped, added or replaced."""
     words = words.select("word")
     found = _walk(words.where(F.length("word") <= LONGEST)).union(_near_long(words.where(F.length("word") >= LONGEST)))
-    pairs = found.where(F.levenshtein("word", "near") == 1)
-    return pairs.union(pairs.select("near", "word")).distinct()
+    both = F.explode(F.array(F.struct("word", "near"), F.struct(F.col("near").alias("word"), F.col("word").alias("near"))))
+    return found.where(F.levenshtein("word", "near") == 1).select(both.alias("pair")).select("pair.*").distinct()
 
 
 def _walk(words: DataFrame) -> DataFrame:
@@ -64,26 +78,28 @@ def _walk(words: DataFrame) -> DataFrame:
     for depth in range(first or 0, (last or -1) + 1):
         here = sides.where(F.lit(depth).between(F.col("kept"), F.length("path"))).select(
             "side", "path", F.xxhash64("side", F.left("path", F.lit(depth))).alias("node"))
-        # The end of a word is an edge without a letter.
-        edges = (here.select("node", F.substring("path", depth + 1, 1).alias("letter"),
+        # The end of a word is an edge without a letter, whose code is 0.
+        edges = (here.select("node", _letter(depth + 1).alias("letter"),
                              F.xxhash64("side", F.left("path", F.lit(depth + 1))).alias("child"),
                              F.expr(f"shiftleft(1L, {_ending(depth + 2)})").alias("ending"))
                  .repartition("node").groupBy("node", "letter", "child").agg(F.bit_or("ending").alias("endings")))
         now = here.where(F.length("path") > depth).select("*", F.lit(depth + 1).alias("at"), F.lit(False).alias("edited"))
         if states is not None:
             now = now.union(states)
+        now = now.select("*", _letter("at").alias("own"), _letter("at + 1").alias("next"),
+                         F.expr(_ending("at + 1")).alias("rest"), F.expr(_ending("at + 2")).alias("later"))
         # Where the state goes on in its own path: after a letter that agrees, that was replaced, or one behind a
         # dropped letter. Of two words with one letter replaced, that with the lower letter finds the other.
-        steps = [F.when(F.expr(f"{test} and getbit(endings, {_ending(f'at + {ahead}')}) = 1"), F.col("at") + ahead)
-                 for test, ahead in (("edited and letter = substring(path, at, 1)", 1),
-                                     ("not edited and letter > substring(path, at, 1)", 1),
-                                     ("not edited and letter = substring(path, at + 1, 1) "
-                                      "and letter != substring(path, at, 1)", 2))]
-        step = now.join(edges, "node").select("side", "path", F.col("child").alias("node"), "letter",
-                                              F.explode(F.array_compact(F.array(*steps))).alias("at"))
+        step = now.join(edges, "node").where(
+            "if(edited, letter = own, letter > own) and getbit(endings, rest) = 1 "
+            "or not edited and letter = next and letter != own and getbit(endings, later) = 1")
+        steps = F.expr("array_compact(array("
+                       "if(if(edited, letter = own, letter > own) and getbit(endings, rest) = 1, at + 1, null), "
+                       "if(not edited and letter = next and letter != own and getbit(endings, later) = 1, at + 2, null)))")
+        step = step.select("side", "path", F.col("child").alias("node"), "letter", F.explode(steps).alias("at"))
         step = written(step, "spelling_states")
-        ends.append(step.where("letter = ''").select("side", "path", "node"))
-        states = step.where("letter != ''").select("side", "path", "node", "at", F.lit(True).alias("edited"))
+        ends.append(step.where("letter = 0").select("side", "path", "node"))
+        states = step.where("letter > 0").select("side", "path", "node", "at", F.lit(True).alias("edited"))
     if not ends:
         return words.select("word", F.col("word").alias("near"))
     whole = sides.select(F.xxhash64("side", "path").alias("node"), F.col("path").alias("other"))
@@ -91,6 +107,10 @@ def _walk(words: DataFrame) -> DataFrame:
     return reduce(DataFrame.union, ends).join(whole, "node").select(turned[0].alias("word"), turned[1].alias("near"))
 
 
+def _letter(at: str | int) -> Column:
+    return F.expr(f"ascii(substring(path, {at}, 1))")
+
+
 def _ending(start: str | int) -> str:
     """Bit of the filter for what stands in a path from a position on."""
     return f"int(pmod(xxhash64(substring(path, {start})), 64))"
