@@ -8,10 +8,12 @@ decoder reads whatever fields it can, as Spark's streaming jobs do.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from collections.abc import Callable
+
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
-from newsflow.schemas import ARTICLE, ARTICLE_FIELDS
+from newsflow.schemas import ARTICLE_FIELDS
 
 # Reasons a strict decode rejects a record, in the order they are tested.
 NULL_VALUE = "null_value"
@@ -42,15 +44,19 @@ def strict_text(value) -> Column:
     return F.try_validate_utf8(_col(value).cast("string"))
 
 
-def _parsed(text: Column) -> Column:
-    """JSON text as a VARIANT; SQL null when it is not one whole JSON value.
+def _parsed(text: Column, read: Callable[[Column], Column] = lambda payload: payload) -> Column:
+    """What ``read`` makes of JSON text as a VARIANT; SQL null when it is not one whole JSON value.
 
-    Spark's parser stops after the first value. Text after it breaks an array
-    or an object around it, though no text fits into both.
+    The text is parsed once, in an array in front of its own hash. Spark's parser
+    stops after the first value, so only a text that is one whole value leaves
+    the hash in second place. Of a key given twice the last value counts.
     """
-    whole = (F.try_parse_json(F.concat(F.lit("["), text, F.lit("]"))).isNotNull()
-             & F.try_parse_json(F.concat(F.lit('{"x":'), text, F.lit("}"))).isNotNull())
-    return F.when(whole, F.try_parse_json(text))
+    SparkSession.active().conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    mark = F.xxhash64(text)
+    pair = F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), mark.cast("string"), F.lit("]")))
+    # The lambda binds the parsed value, which several expressions read.
+    return F.get(F.transform(F.array(pair), lambda v: F.when(
+        F.try_variant_get(v, "$[1]", "bigint") == mark, read(F.try_variant_get(v, "$[0]", "variant")))), F.lit(0))
 
 
 def parse_payload(value) -> Column:
@@ -91,14 +97,14 @@ def payload_field(payload, name: str) -> Column:
 
 
 def permissive_fields(value) -> Column:
-    """Struct of the seven article fields read from a payload, as Spark's
-    ``from_json`` reads it: missing or bad fields are null, extra keys ignored,
-    and a payload that is not a JSON object gives all nulls."""
-    text = value_text(value)
-    return F.from_json(F.when(_parsed(text).isNotNull(), text), ARTICLE)
+    """Struct of the seven article fields read from a payload: missing fields are
+    null, extra keys ignored, and a payload that is not a JSON object gives nulls."""
+    return _parsed(value_text(value), lambda payload: F.struct(
+        *[payload_field(payload, name).alias(name) for name in ARTICLE_FIELDS]))
 
 
 def string_source(value) -> Column:
     """The payload's source if it is a JSON string, else null."""
-    source = F.try_variant_get(_parsed(value_text(value)), "$.source", "variant")
-    return F.when(F.schema_of_variant(source) == "STRING", F.try_variant_get(source, "$", "string"))
+    source = _parsed(value_text(value), lambda payload: F.try_variant_get(payload, "$.source", "variant"))
+    return F.get(F.transform(F.array(source), lambda v: F.when(
+        F.schema_of_variant(v) == "STRING", F.try_variant_get(v, "$", "string"))), F.lit(0))

@@ -14,7 +14,7 @@ from newsflow.operators import articles as A
 from newsflow.operators import messages as MO
 from newsflow.operators import responses as R
 from newsflow.operators import search as S
-from newsflow.schemas import ENRICHED_FIELDS
+from newsflow.schemas import ENRICHED_FIELDS, STAGE
 from newsflow.session import new_work_dir
 from newsflow.sources import catalog, csv_store
 from newsflow.sources import tables as T
@@ -109,7 +109,7 @@ def consume_to_csv(spark: SparkSession, records: DataFrame, out_dir: str, mode:
     staged = A.enrich_checked(checked).withColumn("status", status).withColumn("run", F.lit(run))
     stage = f"{out_dir}/stage"
     staged.write.mode(csv_store.save_mode(mode)).partitionBy("status", "run").parquet(stage)
-    done = (spark.read.parquet(stage).where((F.col("status") == "accepted") & (F.col("run") == run))
+    done = (spark.read.schema(STAGE).parquet(stage).where((F.col("status") == "accepted") & (F.col("run") == run))
             .drop("reason", "value_text", "run"))
     csv_store.write_enriched_csv(done, f"{out_dir}/csv", mode)
     return done.select("partition", "offset", *ENRICHED_FIELDS)
@@ -118,7 +118,7 @@ def consume_to_csv(spark: SparkSession, records: DataFrame, out_dir: str, mode:
 def read_quarantine(spark: SparkSession, out_dir: str) -> DataFrame:
     """Rejected records of a consumer or stream-enrichment output folder:
     partition, offset, the reason and the payload text."""
-    return (spark.read.parquet(f"{out_dir}/stage").where(F.col("status") == "rejected")
+    return (spark.read.schema(STAGE).parquet(f"{out_dir}/stage").where(F.col("status") == "rejected")
             .select("partition", "offset", "reason", "value_text"))
 
 
@@ -143,23 +143,23 @@ def build_news_table(spark: SparkSession, data_dir: str, topic: str = MO.DEFAULT
     table name.
     """
     out = out_dir or new_work_dir(spark, "news_table")
-    consumer_enrich_csv(spark, data_dir, topic, out_dir=out)
-    location = f"{out}/table"
+    # Taken first: files that arrive while the topic is consumed make the table out of date.
     key = _load_key(spark, data_dir, topic)
-    name = catalog.ensure_news_table(spark, location, table=catalog.table_for(location))
+    consumer_enrich_csv(spark, data_dir, topic, out_dir=out)
+    name = catalog.claim_news_table(spark, f"{out}/table")
     catalog.load_into_table(spark, f"{out}/csv", name)
-    _LOADED[key] = name
+    _LOADED[key] = f"{out}/table"
     return name
 
 
-# Tables loaded in this Spark application, by application, data, topic and state of the topic's files.
+# Folders of the tables loaded in this Spark application, by application, data, topic and state of the topic's files.
 _LOADED: dict[tuple, str] = {}
 
 
 def _load_key(spark: SparkSession, data_dir: str, topic: str) -> tuple:
-    """Changes whenever a file of the topic is added, removed or rewritten."""
-    files = (spark.read.parquet(T.table_path(data_dir, "news_messages"))
-             .select("_metadata.file_path", "_metadata.file_size", "_metadata.file_modification_time").distinct())
+    """Changes whenever a file of the topic is added, removed or rewritten; no message is read for it."""
+    files = (spark.read.format("binaryFile").load(T.table_path(data_dir, "news_messages"))
+             .select("path", "length", "modificationTime"))
     state = files.agg(F.count(F.lit(1)), F.bit_xor(F.xxhash64(*files.columns))).first()
     return (spark.sparkContext.applicationId, data_dir.rstrip("/"), topic, *state)
 
@@ -167,11 +167,13 @@ def _load_key(spark: SparkSession, data_dir: str, topic: str) -> tuple:
 def news_table(spark: SparkSession, data_dir: str, topic: str = MO.DEFAULT_TOPIC) -> DataFrame:
     """The news table loaded from the topic, built on first use.
 
-    Reports read the table that ingest loaded, as the stored reports do. The
-    topic is consumed again only once its files have changed.
+    Reports read the files of the table that ingest loaded, wherever the table
+    points by now. The topic is consumed again only once its files have changed.
     """
-    name = _LOADED.get(_load_key(spark, data_dir, topic))
-    return catalog.read_news_table(spark, name or build_news_table(spark, data_dir, topic))
+    folder = _LOADED.get(_load_key(spark, data_dir, topic))
+    if folder:
+        return csv_store.read_enriched_csv(spark, folder)
+    return catalog.read_news_table(spark, build_news_table(spark, data_dir, topic))
 
 
 def news_table_load(spark: SparkSession, data_dir: str, topic: str = MO.DEFAULT_TOPIC) -> DataFrame:

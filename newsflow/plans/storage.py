@@ -71,7 +71,7 @@ def external_table(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     enriched-corpus CSV folder, then scan it."""
     path = out_dir or new_work_dir(spark, "external_table")
     write_corpus_csv(spark, data_dir, path)
-    name = catalog.ensure_news_table(spark, path, table=catalog.table_for(path))
+    name = catalog.claim_news_table(spark, path)
     return catalog.read_news_table(spark, name)
 
 
@@ -81,7 +81,7 @@ def load_into_table(spark: SparkSession, data_dir: str, out_dir: str | None = No
     out = out_dir or new_work_dir(spark, "load_into_table")
     write_corpus_csv(spark, data_dir, f"{out}/table", "halvern")
     write_corpus_csv(spark, data_dir, f"{out}/incoming", "the")
-    name = catalog.ensure_news_table(spark, f"{out}/table", table=catalog.table_for(f"{out}/table"))
+    name = catalog.claim_news_table(spark, f"{out}/table")
     catalog.load_into_table(spark, f"{out}/incoming", name)
     return catalog.read_news_table(spark, name)
 

@@ -107,6 +107,12 @@ ENRICHED = T.StructType(list(ARTICLE.fields) + [
 
 ENRICHED_FIELDS = tuple(f.name for f in ENRICHED.fields)
 
+# What a consumer stages of each record: the enriched row, or why it was rejected and its text.
+STAGE = T.StructType([T.StructField("partition", T.IntegerType()), T.StructField("offset", T.LongType()),
+                      T.StructField("reason", T.StringType()), *ENRICHED.fields,
+                      T.StructField("value_text", T.StringType()), T.StructField("status", T.StringType()),
+                      T.StructField("run", T.StringType())])
+
 # DDL form of ENRICHED, for CREATE TABLE statements.
 ENRICHED_DDL = ", ".join(f"`{f.name}` {f.dataType.simpleString().upper()}" for f in ENRICHED.fields)
 

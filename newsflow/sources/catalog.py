@@ -12,6 +12,7 @@ import hashlib
 from pyspark.sql import DataFrame, SparkSession
 
 from newsflow.schemas import ENRICHED_DDL
+from newsflow.session import checkpoint_root
 from newsflow.sources import csv_store
 
 NEWS_DB = "news_db"
@@ -35,10 +36,12 @@ def _location(spark: SparkSession, name: str) -> str | None:
     return None
 
 
+def _plain(path: str) -> str:
+    return path.replace("file://", "").replace("file:", "").rstrip("/")
+
+
 def _same_path(a: str | None, b: str) -> bool:
-    def norm(p: str) -> str:
-        return p.replace("file://", "").replace("file:", "").rstrip("/")
-    return a is not None and norm(a) == norm(b)
+    return a is not None and _plain(a) == _plain(b)
 
 
 def ensure_news_table(spark: SparkSession, location: str, db: str = NEWS_DB,
@@ -63,6 +66,18 @@ def ensure_news_table(spark: SparkSession, location: str, db: str = NEWS_DB,
     return name
 
 
+def claim_news_table(spark: SparkSession, location: str) -> str:
+    """Make ``news_db.news`` the table over ``location`` and return its name.
+
+    A table that a job left over its own work folder is pointed at ``location``.
+    One over any other folder stays as it is; the new table then has a name of its own."""
+    if spark.catalog.tableExists(f"{NEWS_DB}.{NEWS_TABLE}"):
+        there = _plain(_location(spark, f"{NEWS_DB}.{NEWS_TABLE}") or "")
+        if there != _plain(location) and not there.startswith(_plain(f"{checkpoint_root(spark)}/newsflow/")):
+            return ensure_news_table(spark, location, table=table_for(location))
+    return ensure_news_table(spark, location, move=True)
+
+
 def load_into_table(spark: SparkSession, csv_path: str, name: str = f"{NEWS_DB}.{NEWS_TABLE}") -> None:
     """Append the rows of an enriched CSV folder to the table, keeping its rows.
 

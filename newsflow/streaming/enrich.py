@@ -16,7 +16,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from newsflow.operators import articles as A
 from newsflow.operators import messages as MO
-from newsflow.schemas import ENRICHED_FIELDS
+from newsflow.schemas import ENRICHED_FIELDS, STAGE
 from newsflow.sources import csv_store
 
 
@@ -85,5 +85,5 @@ def run_enrich(spark, records: DataFrame, out_dir: str, available_now: bool = Tr
 
 def read_stage(spark, out_dir: str) -> DataFrame:
     """The accepted, enriched rows of the stage, with partition and offset."""
-    return (spark.read.parquet(f"{out_dir}/stage").where(F.col("status") == "accepted")
+    return (spark.read.schema(STAGE).parquet(f"{out_dir}/stage").where(F.col("status") == "accepted")
             .select("partition", "offset", *ENRICHED_FIELDS))

@@ -5,11 +5,12 @@ from pyspark.sql import functions as F
 from newsflow.functions import messages as M
 from newsflow.functions.dates import parse_published_at
 from newsflow.operators import messages as MO
-from newsflow.plans import ingest
+from newsflow.plans import ingest, windows
 from newsflow.schemas import WINDOW_COUNT
 from newsflow.session import new_work_dir
 from newsflow.sources.topic import TopicWriter, first_start, read_topic
 from newsflow.streaming import counts as SC
+from tests.conftest import data_dir
 
 # Made-up article payload.
 ARTICLE = ('{"keywords":"k","title":"t","source":"s","author":null,"description":"d",'
@@ -66,3 +67,28 @@ def test_first_start_stays(spark):
 def test_time_before_a_newline_does_not_parse(spark):
     rows = spark.createDataFrame([("2026-05-06T00:00:00Z\n",), ("2026-05-06T00:00:00Z",)], "t string")
     assert [r[0] is None for r in rows.select(parse_published_at("t")).collect()] == [True, False]
+
+
+def test_topic_without_records_gives_an_empty_table(spark):
+    folder = data_dir("sf0.001")
+    assert ingest.consumer_enrich_csv(spark, folder, topic="no-such-topic").collect() == []
+    assert ingest.news_table_load(spark, folder, topic="no-such-topic").collect() == []
+    assert windows.stream_enrich(spark, folder, topic="no-such-topic").collect() == []
+
+
+def test_files_that_arrive_while_the_topic_is_consumed_are_consumed_next(spark, monkeypatch):
+    source, folder = data_dir("sf0.001"), new_work_dir(spark, "test_arrivals")
+    messages = spark.read.parquet(f"{source}/news_messages.parquet").where("topic = 'world-news'").distinct()
+    path = f"{folder}/news_messages.parquet"
+    messages.where("offset % 2 = 0").write.parquet(path)
+    consume = ingest.consume_to_csv
+
+    def consume_and_receive(spark, records, *args):
+        done = consume(spark, records, *args)
+        messages.where("offset % 2 = 1").write.mode("append").parquet(path)
+        return done
+
+    monkeypatch.setattr(ingest, "consume_to_csv", consume_and_receive)
+    first = ingest.news_table(spark, folder).count()
+    monkeypatch.undo()
+    assert 0 < first < ingest.news_table(spark, folder).count()

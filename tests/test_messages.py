@@ -123,3 +123,16 @@ def test_two_decodes_in_one_plan(spark):
     a1, _ = MO.decode_strict(df)
     a2, _ = MO.decode_strict(df.withColumn("offset", F.col("offset") + 100))
     assert a1.unionByName(a2).count() == 2 * a1.count()
+
+
+def test_a_key_given_twice_counts_once_in_any_session(spark):
+    setting = "spark.sql.variant.allowDuplicateKeys"
+    spark.conf.unset(setting)
+    # Made-up payload whose title comes twice.
+    text = payload("none")[:-1] + ', "title": "last"}'
+    row = spark.createDataFrame([(0, 0, bytearray(text.encode()))], "partition int, offset long, value binary").select(
+        "*", F.lit("world-news").alias("topic"), F.current_timestamp().alias("timestamp"))
+    assert MO.decode_strict(row)[0].first().title == "last"
+    assert MO.decode_permissive(row).first().title == "last"
+    assert MO.reject_counts(row).first().reason == "accepted"
+    spark.conf.set(setting, "true")

@@ -75,3 +75,15 @@ def test_external_table_job_runs_again(spark):
     first = sorted(tuple(r) for r in storage.external_table(spark, data_dir("sf0.001")).collect())
     second = sorted(tuple(r) for r in storage.external_table(spark, data_dir("sf0.001")).collect())
     assert first == second and len(first) > 0
+
+
+def test_the_table_is_called_news_unless_that_name_is_taken(spark):
+    from newsflow.plans import storage
+    rows = storage.external_table(spark, data_dir("sf0.001")).count()
+    assert spark.table("news_db.news").count() == rows > 0
+    own = fresh("own")
+    csv_store.write_enriched_csv(spark.createDataFrame(ROWS, ENRICHED), own)
+    catalog.ensure_news_table(spark, own, move=True)
+    assert storage.external_table(spark, data_dir("sf0.001")).count() == rows
+    assert spark.table("news_db.news").count() == len(ROWS)
+    spark.sql("DROP TABLE news_db.news")
