@@ -7,8 +7,9 @@ shingles: similar sets share one. Where enumerating becomes dearer than scanning
 lists is worked out from the set sizes and the expected length of the lists.
 
 Both give rows of one form, (key, text, size, rest): sets with the same key have
-at most the smaller ``rest`` in common. That bound, the sizes and a parity sketch
-of the sets, which bounds their difference, rule pairs out without losing any.
+at most the smaller ``rest`` in common. That bound and the sizes, then for each
+pair left a parity sketch of the sets, which bounds their difference, rule pairs
+out without losing any.
 Lists are joined to one central text each first; only texts that this leaves in
 different groups are then compared with each other, so a large group of copies
 costs a row per copy and not one per pair. Equal sets count as one throughout.
@@ -31,7 +32,9 @@ from newsflow.llm.shingles import mix, shingle_set, word_hashes
 from newsflow.llm.tables import written
 from newsflow.operators.components import connected_components
 
-CELLS = 1 << 20
+#: Counters of shingles: some for each text, within these bounds.
+CELLS_PER_TEXT = 32
+LEAST_CELLS, MOST_CELLS = 1 << 20, 1 << 23
 _BLOCK = 1 << 14
 _SKETCH = 4
 BROADCAST_IDS = 500_000
@@ -48,40 +51,45 @@ def left_out(size: int, percent: int) -> int:
 
 
 def shingle_counts(docs: DataFrame, words: int) -> np.ndarray:
-    """How often shingles occur in the corpus, added up in CELLS cells by hash.
+    """How often shingles occur in the corpus, added up by hash in a power of two of cells.
 
     Any order of shingles gives right results; this one puts common ones last.
-    The driver gets the cells alone, whose number is fixed."""
+    The driver gets the cells alone, at most MOST_CELLS."""
+    size_wanted = min(MOST_CELLS, max(LEAST_CELLS, docs.count() * CELLS_PER_TEXT))
+    n_cells = 1 << (size_wanted - 1).bit_length()
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        cells = np.zeros(CELLS, np.int64)
+        cells = np.zeros(n_cells, np.int32)
         for batch in batches:
             held, size = [], 0
             for text in batch["text"]:
-                held.append(_cells(shingle_set(text, words)))
+                held.append(_cells(shingle_set(text, words), n_cells))
                 size += len(held[-1])
-                if size > CELLS:
-                    cells += np.bincount(np.concatenate(held), minlength=CELLS)
+                if size > LEAST_CELLS:
+                    add_up(cells, held)
                     held, size = [], 0
-            if size:
-                cells += np.bincount(np.concatenate(held), minlength=CELLS)
-        blocks = [(k, zlib.compress(cells[k * _BLOCK : (k + 1) * _BLOCK].tobytes(), 1)) for k in range(CELLS // _BLOCK)]
+            add_up(cells, held)
+        blocks = [(k, zlib.compress(cells[k * _BLOCK : (k + 1) * _BLOCK].tobytes(), 1)) for k in range(n_cells // _BLOCK)]
         yield pd.DataFrame(blocks, columns=["block", "cells"])
 
+    def add_up(cells: np.ndarray, held: list[np.ndarray]) -> None:
+        places, times = np.unique(np.concatenate([np.empty(0, np.int64), *held]), return_counts=True)
+        cells[places] += times.astype(np.int32)
+
     def add(key: tuple, frame: pd.DataFrame) -> pd.DataFrame:
-        total = sum(np.frombuffer(zlib.decompress(c), np.int64) for c in frame["cells"])
+        total = sum(np.frombuffer(zlib.decompress(c), np.int32).astype(np.int64) for c in frame["cells"])
         return pd.DataFrame({"block": [key[0]], "cells": [np.minimum(total, 2**31 - 1).astype(np.int32).tobytes()]})
 
     schema = "block int, cells binary"
     rows = docs.select("text").mapInPandas(count, schema).groupBy("block").applyInPandas(add, schema).collect()
-    counts = np.zeros(CELLS, np.int32)
+    counts = np.zeros(n_cells, np.int32)
     for r in rows:
         counts[r.block * _BLOCK : (r.block + 1) * _BLOCK] = np.frombuffer(r.cells, np.int32)
     return counts
 
 
-def _cells(shingles: np.ndarray) -> np.ndarray:
-    return (shingles & np.uint64(CELLS - 1)).astype(np.int64)
+def _cells(shingles: np.ndarray, n_cells: int) -> np.ndarray:
+    return (shingles & np.uint64(n_cells - 1)).astype(np.int64)
 
 
 def small_limit(counts: np.ndarray, percent: int, largest: int = 64) -> int:
@@ -107,7 +115,7 @@ def _keys(shingles: np.ndarray, counts: np.ndarray, percent: int, small: int) ->
             keys += list(mix((shingles.sum(dtype=np.uint64) - out.sum(axis=1, dtype=np.uint64)) ^ np.uint64(0x5EED)))
             rests += [size - k] * len(out)
     if size * 100 > small * percent:
-        common = counts[_cells(shingles)]
+        common = counts[_cells(shingles, len(counts))]
         if spare + 1 < size:
             border = np.partition(common, spare)[spare]
             near = np.flatnonzero(common <= border)
@@ -125,12 +133,20 @@ def _sketch(shingles: np.ndarray) -> np.ndarray:
     return np.packbits(parity.astype(np.uint8)).view(np.int64)
 
 
-def _similar(a: str, b: str, percent: int) -> Column:
-    """Whether two key rows may belong to similar sets."""
-    sizes = F.col(f"{a}.size") + F.col(f"{b}.size")
+def _may_share(percent: int) -> Column:
+    """Whether the texts of two rows a and b with the same key may have enough in common."""
+    need = F.ceil(F.lit(percent) * (F.col("a.size") + F.col("b.size")) / F.lit(100 + percent))
+    return F.least("a.rest", "b.rest") >= need
+
+
+def _sketched(pairs: DataFrame, sketches: DataFrame, percent: int) -> DataFrame:
+    """The pairs that the sizes and sketches of both texts allow."""
+    both = (pairs.distinct().join(sketches.select(F.col("doc_id").alias("src"), F.struct("*").alias("a")), "src")
+            .join(sketches.select(F.col("doc_id").alias("dst"), F.struct("*").alias("b")), "dst"))
+    sizes = F.col("a.size") + F.col("b.size")
     need = F.ceil(F.lit(percent) * sizes / F.lit(100 + percent))
-    differ = sum((F.bit_count(F.col(f"{a}.s{k}").bitwiseXOR(F.col(f"{b}.s{k}"))) for k in range(_SKETCH)), F.lit(0))
-    return (F.least(F.col(f"{a}.rest"), F.col(f"{b}.rest")) >= need) & (differ <= sizes - 2 * need)
+    differ = sum((F.bit_count(F.col(f"a.s{k}").bitwiseXOR(F.col(f"b.s{k}"))) for k in range(_SKETCH)), F.lit(0))
+    return both.where(differ <= sizes - 2 * need).select("src", "dst")
 
 
 def similar_groups(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
@@ -167,24 +183,28 @@ def similar_groups(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFr
     keyed = firsts.select("doc_id", "size", F.explode(F.arrays_zip("keys", "rests")).alias("e")).select(
         F.col("e.keys").alias("key"), F.col("e.rests").alias("rest"), "doc_id", "size")
     shared = keyed.groupBy("key").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high")).where("low < high")
-    # Most keys have one text alone; only the rest of the rows get their sketches.
-    sketches = sets.select("doc_id", *sketch).dropDuplicates(["doc_id"])
-    lists = written(keyed.join(shared.select("key"), "key", "left_semi").join(sketches, "doc_id"), "jaccard_lists")
+    lists = written(keyed.join(shared.select("key"), "key", "left_semi"), "jaccard_lists")
+    sketches = sets.select("doc_id", "size", *sketch).dropDuplicates(["doc_id"])
 
     # A list's centre is the text of which most can be shared.
-    centres = lists.groupBy("key").agg(F.min_by(F.struct("doc_id", "rest", "size", *sketch), F.struct(
+    centres = lists.groupBy("key").agg(F.min_by(F.struct("doc_id", "rest", "size"), F.struct(
         F.col("size") - F.col("rest"), "doc_id")).alias("c")).select("key", "c.*")
     near = (lists.alias("a").join(centres.alias("b"), "key")
-            .where((F.col("a.doc_id") != F.col("b.doc_id")) & _similar("a", "b", percent))
-            .select(F.col("a.doc_id").alias("src"), F.col("b.doc_id").alias("dst")).distinct())
-    links = written(_checked(docs, written(near, "jaccard_near"), words, percent), "jaccard_links")
-    groups = written(connected_components(links), "jaccard_groups")
-    grouped = written(lists.join(groups.withColumnRenamed("id", "doc_id"), "doc_id", "left")
-                      .withColumn("label", F.coalesce("label", "doc_id")), "jaccard_grouped")
+            .where((F.col("a.doc_id") != F.col("b.doc_id")) & _may_share(percent))
+            .select(F.col("a.doc_id").alias("src"), F.col("b.doc_id").alias("dst")))
+    near = written(_sketched(near, sketches, percent), "jaccard_near")
+    links = written(_checked(docs, near, words, percent), "jaccard_links")
+    groups = written(connected_components(links).withColumnRenamed("id", "doc_id"), "jaccard_groups")
+    # Only lists whose texts are still in different groups are compared further.
+    label = F.coalesce("label", "doc_id")
+    mixed = (lists.select("key", "doc_id").join(groups, "doc_id", "left").groupBy("key")
+             .agg(F.min(label).alias("low"), F.max(label).alias("high")).where("low < high").select("key"))
+    grouped = written(lists.join(mixed, "key", "left_semi").join(groups, "doc_id", "left")
+                      .withColumn("label", label), "jaccard_grouped")
     apart = (grouped.alias("a").join(grouped.alias("b"), "key")
-             .where((F.col("a.label") < F.col("b.label")) & _similar("a", "b", percent))
-             .select(F.col("a.doc_id").alias("src"), F.col("b.doc_id").alias("dst")).distinct())
-    more = _checked(docs, written(apart, "jaccard_apart"), words, percent)
+             .where((F.col("a.label") < F.col("b.label")) & _may_share(percent))
+             .select(F.col("a.doc_id").alias("src"), F.col("b.doc_id").alias("dst")))
+    more = _checked(docs, written(_sketched(apart, sketches, percent), "jaccard_apart"), words, percent)
     copies = members.where("first < doc_id").select(F.col("doc_id").alias("src"), F.col("first").alias("dst"))
     # Copies hang on their first text, which alone takes part in the links.
     final = connected_components(links.union(more))

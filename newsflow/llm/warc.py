@@ -117,11 +117,15 @@ def reachable(places: DataFrame) -> DataFrame:
     return rows.join(reached, ["file", "run"], "left_semi")
 
 
-def _digest_of_cut(pieces: DataFrame, places: DataFrame, records: DataFrame) -> DataFrame:
+def _digest_of_cut(spark: SparkSession, path: str, records: DataFrame) -> DataFrame:
     """(file, at, whole_digest) of the records whose payload holds magic strings, put together again."""
     cut = records.where("digest is null and length is not null").select("file", "at", "start", "length", "next")
     if cut.isEmpty():
         return cut.select("file", "at", F.lit(None).cast("string").alias("whole_digest"))
+    # Only files with such records are read again. Their pieces are stored, as each reading may split the files
+    # otherwise and number the pieces anew; a place in a file stays the same.
+    pieces = written(_pieces(spark, path).join(cut.select("file").distinct(), "file", "left_semi"), "warc_pieces")
+    places = candidates(pieces)
     order = Window.partitionBy("file").orderBy("at")
     starts = cut.select("file", "at", F.struct("at", "start", "length", "next").alias("own"))
     parts = (places.join(starts, ["file", "at"], "left")
@@ -141,11 +145,8 @@ def read_archive(spark: SparkSession, path: str) -> DataFrame:
     a revisit refers to), refers_to and url. Text between records, records cut
     short and places that no chain reaches are left out. An empty folder gives no rows.
     """
-    # Stored, as a second reading could split the files otherwise and number the pieces anew.
-    pieces = written(_pieces(spark, path), "warc_pieces")
-    places = candidates(pieces)
-    records = reachable(places)
-    whole = records.join(_digest_of_cut(pieces, places, records), ["file", "at"], "left")
+    records = reachable(candidates(_pieces(spark, path)))
+    whole = records.join(_digest_of_cut(spark, path, records), ["file", "at"], "left")
 
     def field(name: str, pattern: str) -> Column:
         return F.nullif(F.regexp_extract("head", rf"(?im)^{name}: *{pattern}\r?$", 1), F.lit(""))
