@@ -20,8 +20,6 @@ from newsflow.sources import catalog, csv_store
 from newsflow.sources import tables as T
 from newsflow.sources.topic import TopicWriter, read_topic
 
-MESSAGES_FILE = "news_messages.parquet"
-
 
 def topic_dump(spark: SparkSession, data_dir: str, topic: str | None = MO.DEFAULT_TOPIC,
                servers: str | None = None) -> DataFrame:

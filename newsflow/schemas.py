@@ -81,12 +81,16 @@ MESSAGES = T.StructType([
     T.StructField("timestampType", T.IntegerType()),
 ])
 
+# Records as a connector delivered them later, with the time of delivery.
+REDELIVERIES = T.StructType(MESSAGES.fields + [T.StructField("delivered_at", T.TimestampType())])
+
 TABLE_SCHEMAS = {
     "news_sources": NEWS_SOURCES,
     "news_articles": NEWS_ARTICLES,
     "search_requests": SEARCH_REQUESTS,
     "search_responses": SEARCH_RESPONSES,
     "news_messages": MESSAGES,
+    "news_redeliveries": REDELIVERIES,
 }
 
 # The seven fields of a normalised article, in message and table order.

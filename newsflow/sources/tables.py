@@ -21,6 +21,11 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(TABLE_SCHEMAS[name]).parquet(table_path(data_dir, name))
 
 
+def stream_path(data_dir: str, name: str) -> str:
+    """Path of a table for a stream's file source, which takes a single file only by a pattern."""
+    return table_path(data_dir, name).removesuffix("t") + "[t]"
+
+
 def news_articles(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "news_articles")
 
