@@ -14,6 +14,7 @@ from __future__ import annotations
 
 import re
 import struct
+from array import array
 from bisect import bisect_left
 from collections.abc import Callable, Iterator, Sequence
 from functools import lru_cache
@@ -30,6 +31,7 @@ from pyspark.sql import functions as F
 from newsflow.llm.byte_bpe import PATTERN, read_ranks
 from newsflow.llm.tables import written
 
+_SIZES = struct.Struct("<3q")
 _BETWEEN_WORDS = re.compile(r"(?<=\S) (?=\S)")
 
 #: Distinct linked id pairs up to which their counts go to every task, 17 bytes each.
@@ -65,20 +67,20 @@ def groups(a: Sequence[int], b: Sequence[int]) -> list[tuple[int, int, int, int]
     found, open_ = [], [(0, len(a), 0, len(b))] if a else []
     while open_:
         i, k, j, m = part = open_.pop()
-        if k - i > 1 and m - j > 1:
-            middle = (i + k - 2) // 2
-            # The inner ends of a, those nearest to the middle first.
-            for away in range(k - i):
-                at = middle + (away + 1 >> 1 if away & 1 else -(away >> 1))
-                if i <= at < k - 1:
-                    to = bisect_left(b, a[at], j, m - 1)
-                    if b[to] == a[at]:
-                        open_ += [(at + 1, k, to + 1, m), (i, at + 1, j, to + 1)]
-                        break
-            else:
-                found.append(part)
-        else:
+        if k - i == 1 or m - j == 1:
             found.append(part)
+            continue
+        at = middle = (i + k - 2) // 2
+        # The inner ends of a, those nearest to the middle first.
+        while True:
+            to = bisect_left(b, a[at], j, m - 1)
+            if b[to] == a[at]:
+                open_ += ((at + 1, k, to + 1, m), (i, at + 1, j, to + 1))
+                break
+            at = 2 * middle - at + (at <= middle)
+            if not i <= at < k - 1:
+                found.append(part)
+                break
     return found
 
 
@@ -97,7 +99,7 @@ class Words(dict):
     numbers, and its numbers of tokens and groups; it is None if a side's tokens
     don't spell the word."""
 
-    def __init__(self, a: Side, b: Side, most: int = 200_000):
+    def __init__(self, a: Side, b: Side, most: int = 300_000):
         super().__init__()
         self.a, self.b, self.most = a, b, most
 
@@ -110,21 +112,27 @@ class Words(dict):
             self[word] = self._aligned((" " + word).encode(), a, b)
 
     def _aligned(self, text: bytes, a: list[int], b: list[int]) -> tuple[bytes, bytes, bytes] | None:
-        of_a, of_b = [self.a.tokens[t] for t in a], [self.b.tokens[t] for t in b]
+        of_a, of_b = list(map(self.a.tokens.__getitem__, a)), list(map(self.b.tokens.__getitem__, b))
         if b"".join(of_a) != text or b"".join(of_b) != text:
             return None
-        ends_a, ends_b = list(accumulate(map(len, of_a))), list(accumulate(map(len, of_b)))
-        parts = groups(ends_a, ends_b)
-        names, pairs = [], []
-        for part in parts:
-            i, k, j, m = part
-            if k - i == m - j == 1:
-                names.append(f"{a[i]}|{b[j]}")
-                pairs.append(a[i] << 32 | b[j])
-            else:
-                names.append(f"{','.join(map(str, a[i:k]))}|{','.join(map(str, b[j:m]))}")
-                pairs += [a[x] << 32 | b[y] for x, y in links(ends_a, ends_b, part)]
-        return ";".join(names).encode(), struct.pack(f"<{len(pairs)}q", *pairs), struct.pack("<3q", len(a), len(b), len(parts))
+        if len(a) == 1 or len(b) == 1:
+            # One token covers the whole word and so overlaps all of the other side.
+            names, n_groups = f"{','.join(map(str, a))}|{','.join(map(str, b))}", 1
+            pairs = [x << 32 | y for x in a for y in b]
+        else:
+            ends_a, ends_b = list(accumulate(map(len, of_a))), list(accumulate(map(len, of_b)))
+            parts, pairs = groups(ends_a, ends_b), []
+            names, n_groups = [], len(parts)
+            for part in parts:
+                i, k, j, m = part
+                if k - i == m - j == 1:
+                    names.append(f"{a[i]}|{b[j]}")
+                    pairs.append(a[i] << 32 | b[j])
+                else:
+                    names.append(f"{','.join(map(str, a[i:k]))}|{','.join(map(str, b[j:m]))}")
+                    pairs += [a[x] << 32 | b[y] for x, y in links(ends_a, ends_b, part)]
+            names = ";".join(names)
+        return names.encode(), array("q", pairs).tobytes(), _SIZES.pack(len(a), len(b), n_groups)
 
 
 @lru_cache(maxsize=1)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import secrets
 from collections.abc import Iterator
 from functools import lru_cache, reduce
 from pathlib import Path
@@ -146,8 +147,10 @@ def similar_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def private_key(name: str = "SURROGATE_KEY") -> bytes:
-    """The secret that surrogates depend on, from an environment variable; a fixed one if that isn't set."""
-    return os.environ.get(name, "newsflow").encode()
+    """The secret that surrogates depend on, from an environment variable.
+
+    If that isn't set, a new one is drawn: surrogates then differ from run to run, and nobody can trace them back."""
+    return os.environ[name].encode() if name in os.environ else secrets.token_bytes(32)
 
 
 def surrogates(spark: SparkSession, data_dir: str) -> DataFrame:

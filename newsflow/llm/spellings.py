@@ -37,7 +37,7 @@ _LOWER = bytes(b + 32 if 65 <= b <= 90 else b for b in range(256))
 _BASE = 0x9E3779B97F4A7C15
 
 
-def word_counts(docs: DataFrame, shortest: int = 7, least: int = 2, held: int = 200_000) -> DataFrame:
+def word_counts(docs: DataFrame, shortest: int = 7, least: int = 2, held: int = 100_000) -> DataFrame:
     """(word, n) of the words of all texts with at least ``shortest`` letters and ``least`` occurrences.
 
     Tasks add up their counts and pass them on whenever they hold ``held`` words."""

@@ -39,7 +39,10 @@ _ENDINGS = {("latin", "f"): "er", ("latin", "m"): "er", ("cyrillic", "f"): "ов
 
 # Letters, also after a hyphen or apostrophe, without a possessive ending.
 _LETTERS = r"[^\W\d_]+(?:(?:-|['’](?!s(?!\w)))[^\W\d_]+)*"
-_WORD = rf"[^\W\d_a-zа-я]{_LETTERS}"
+_LOWER = "".join(c for c in map(chr, range(0x530)) if c.islower())
+_CAPITAL = rf"[^\W\d_{_LOWER}]"
+_WORD = _CAPITAL + _LETTERS
+_INITIALS = rf"(?:{_CAPITAL}\. ?)*"
 _MORE = r"(?:[ ./-]?[ (]?\d\)?)"
 _TITLE = "|".join(map(re.escape, sorted(_TITLES, key=len, reverse=True)))
 _SECRET = r"password|passwd|passphrase|secret|token|api[ _-]?key|access[_-]?key"
@@ -61,7 +64,7 @@ PATTERNS = {
     "card": r"(?<![\w-])\d(?:[ -]?\d){12,18}(?![\w-])",
     "key": r"(?<!\w)AKIA[0-9A-Z]{16}(?!\w)",
     "secret": rf"(?i:{_SECRET})[\"']?\s*(?:=>|:=|[:=])\s*[\"']?(?P<value>[^\s\"']{{6,}})",
-    "name": rf"(?<!\w)(?P<title>{_TITLE}) (?P<first>{_WORD})(?: (?P<second>{_WORD}))?",
+    "name": rf"(?<!\w)(?P<title>{_TITLE}) {_INITIALS}(?P<first>{_WORD})(?: {_INITIALS}(?P<second>{_WORD}))?",
 }
 _FIND = {kind: re.compile(pattern) for kind, pattern in PATTERNS.items()}
 _DIGITS = re.compile(r"\d[ ().+/-]{0,3}\d")
@@ -166,22 +169,25 @@ class Surrogates:
         gender, name = value.split(" ", 1)
         script = _script(name)
         firsts, syllables = _NAMES[script, gender].split(), _SYLLABLES[script].split()
+        if name in firsts:
+            firsts.remove(name)
         number, first = divmod(self._number(kind, value), len(firsts))
-        return firsts[first] if kind == "given" else f"{firsts[first]}-{_joined(number, syllables)}"
+        return firsts[first] if kind == "given" else f"{firsts[first]}-{_joined(number, syllables, kind)}"
 
     def _family(self, kind: str, value: str) -> str:
         gender, name = value.split(" ", 1)
         script = _script(name)
-        return _joined(self._number(kind, value), _SYLLABLES[script].split()) + _ENDINGS[script, gender]
+        return _joined(self._number(kind, value), _SYLLABLES[script].split(), kind) + _ENDINGS[script, gender]
 
 
 def _script(name: str) -> str:
     return "cyrillic" if re.search("[а-яА-Я]", name) else "latin"
 
 
-def _joined(number: int, syllables: list[str]) -> str:
-    word = ""
-    for _ in range(3):
+def _joined(number: int, syllables: list[str], kind: str) -> str:
+    """A name whose length grows with the attempts, so that any number of values finds names of its own."""
+    word, attempt = "", int(kind.partition(" ")[2] or 0)
+    for _ in range(3 + attempt):
         number, place = divmod(number, len(syllables))
         word += syllables[place]
     return word.capitalize()
@@ -312,6 +318,6 @@ def replace_private(docs: DataFrame, key: bytes, text: str = "text") -> DataFram
     special = (rows.select("number", F.explode(held(F.col(f"row.{text}"))).alias("e")).select("number", "e.*")
                .join(clashes, ["kind", "value"]).groupBy("number")
                .agg(F.collect_list(F.struct("kind", "value", "attempt")).alias("special")))
-    return (rows.join(special, "number", "left")
-            .select("row.*", rewrite_with(F.col(f"row.{text}"), F.col("special")).alias("_new"))
-            .select(*[F.col("_new").alias(c) if k == place else F.col(c) for k, c in enumerate(docs.columns)]))
+    new = rewrite_with(F.col(f"row.`{text}`"), F.col("special"))
+    return rows.join(special, "number", "left").select(
+        *[new.alias(c) if k == place else F.col(f"row.`{c}`") for k, c in enumerate(docs.columns)])

@@ -227,3 +227,20 @@ def test_network_learns_held_out_texts():
     network = byte_network.train(texts[:160], labels[:160])
     assert ((byte_network.score(texts[160:], network) > 0.5) == labels[160:]).mean() > 0.95
     assert len(byte_network.score([None, "", "é" * 200_000], network)) == 3
+
+
+def test_any_number_of_family_names_finds_surrogates(spark):
+    rng = random.Random(4)
+    names = {"".join(rng.choice("abcdefgh") for _ in range(8)).capitalize() for _ in range(10_000)}
+    rows = docs(spark, [f"Mr. {n}" for n in names]).withColumnRenamed("n_words", "_new")
+    assert len({r.text for r in surrogates.replace_private(rows, b"key").collect()}) == len(names)
+
+
+def test_only_capitalised_words_are_names():
+    # Made-up sentences.
+    for text in ("Madame était là. Il était tard.", "Frau öffnete die Tür", "г-жа ёлка"):
+        assert surrogates.find(text) == []
+    assert [m.value for m in surrogates.find("Mr. J. Stone met Dr. Martin L. King.")] == ["m Stone", "m Martin", "m King"]
+    own = surrogates.Surrogates(b"newsflow")
+    for (_, gender), names in surrogates._NAMES.items():
+        assert all(own.of("given", f"{gender} {name}") != name for name in names.split())
