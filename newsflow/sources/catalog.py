@@ -45,19 +45,22 @@ def _same_path(a: str | None, b: str) -> bool:
 
 
 def ensure_news_table(spark: SparkSession, location: str, db: str = NEWS_DB,
-                      table: str = NEWS_TABLE, move: bool = False) -> str:
+                      table: str = NEWS_TABLE, move: bool = False, by_day: bool = False) -> str:
     """Create database ``db`` and external table ``db.table`` over ``location``.
 
     Both are created only when missing, so running it again succeeds. A table
     that already exists over another folder is pointed at ``location`` only
     with ``move``; otherwise a ValueError says where it is.
+    With ``by_day`` the table has a partition for each day's subfolder.
     Returns the qualified table name.
     """
     name = f"{db}.{table}"
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {db}")
     options = ", ".join(f"{k} {_quote(v)}" for k, v in csv_store.CSV_OPTIONS.items())
-    spark.sql(f"CREATE TABLE IF NOT EXISTS {name} ({ENRICHED_DDL}) USING csv "
-              f"OPTIONS ({options}) LOCATION {_quote(location)}")
+    spark.sql(f"CREATE TABLE IF NOT EXISTS {name} ({ENRICHED_DDL}{', day DATE' if by_day else ''}) USING csv "
+              f"OPTIONS ({options}) {'PARTITIONED BY (day) ' if by_day else ''}LOCATION {_quote(location)}")
+    if by_day:
+        spark.sql(f"ALTER TABLE {name} RECOVER PARTITIONS")
     if not _same_path(there := _location(spark, name), location):
         if not move:
             raise ValueError(f"{name} lies over {there}; give move=True to point it at {location}")
@@ -66,16 +69,21 @@ def ensure_news_table(spark: SparkSession, location: str, db: str = NEWS_DB,
     return name
 
 
-def claim_news_table(spark: SparkSession, location: str) -> str:
+def claim_news_table(spark: SparkSession, location: str, by_day: bool = False) -> str:
     """Make ``news_db.news`` the table over ``location`` and return its name.
 
-    A table that a job left over its own work folder is pointed at ``location``.
-    One over any other folder stays as it is; the new table then has a name of its own."""
-    if spark.catalog.tableExists(f"{NEWS_DB}.{NEWS_TABLE}"):
-        there = _plain(_location(spark, f"{NEWS_DB}.{NEWS_TABLE}") or "")
-        if there != _plain(location) and not there.startswith(_plain(f"{checkpoint_root(spark)}/newsflow/")):
-            return ensure_news_table(spark, location, table=table_for(location))
-    return ensure_news_table(spark, location, move=True)
+    A table that a job left over its own work folder is replaced; its files stay.
+    One over any other folder stays as it is; the new table then has a name of its own.
+    With ``by_day`` the folder has a subfolder ``day=yyyy-mm-dd`` for each day."""
+    name, table = f"{NEWS_DB}.{NEWS_TABLE}", NEWS_TABLE
+    if spark.catalog.tableExists(name):
+        there = _plain(_location(spark, name) or "")
+        if there == _plain(location) or there.startswith(_plain(f"{checkpoint_root(spark)}/newsflow/")):
+            if there != _plain(location) or by_day:
+                spark.sql(f"DROP TABLE {name}")
+        else:
+            table = table_for(location)
+    return ensure_news_table(spark, location, table=table, by_day=by_day)
 
 
 def load_into_table(spark: SparkSession, csv_path: str, name: str = f"{NEWS_DB}.{NEWS_TABLE}") -> None:
