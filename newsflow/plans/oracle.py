@@ -61,6 +61,7 @@ def oracle_queries() -> dict[str, str]:
         "closed_window_counts": windows.CLOSED_WINDOW_COUNTS_SQL,
         "stream_counts_update": windows.STREAM_COUNTS_UPDATE_SQL,
         "stream_counts_append": windows.STREAM_COUNTS_APPEND_SQL,
+        "news_bursts": windows.NEWS_BURSTS_SQL,
         "stream_word_totals": windows.STREAM_WORD_TOTALS_SQL,
         "stream_enrich": windows.STREAM_ENRICH_SQL,
     }

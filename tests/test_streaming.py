@@ -96,3 +96,15 @@ def test_stream_enrich_matches_batch_across_restarts(spark):
     got_csv = sorted(tuple(r) for r in csv_store.read_enriched_csv(spark, os.path.join(out, "csv")).collect())
     want_csv = sorted(tuple(r) for r in csv_store.blank_nulls(want.drop("partition", "offset")).collect())
     assert got_csv == want_csv
+
+
+def test_bursts_end_after_the_gap(spark):
+    from newsflow.streaming.counts import source_bursts
+
+    # Made-up records: seconds after the start, and source.
+    times = [(0, "a"), (10, "a"), (20.001, "a"), (30.001, "a"), (50, "b"), (55, "a"), (56, "a"), (58, None), (67, None)]
+    rows = [(0, i, bytearray(("null" if s is None else '{"source":"%s"}' % s).encode()), "t", float(t)) for i, (t, s) in enumerate(times)]
+    df = spark.createDataFrame([rows[0], *rows], "partition int, offset long, value binary, topic string, s double").select(
+        "*", F.timestamp_millis((F.col("s") * 1000).cast("long")).alias("timestamp"))
+    got = source_bursts(df).select(F.unix_seconds("start"), F.unix_seconds("end"), "source", "count").collect()
+    assert sorted(map(tuple, got)) == [(0, 10, "a", 2), (20, 30, "a", 2), (55, 56, "a", 2)]
