@@ -16,7 +16,8 @@ from __future__ import annotations
 import hashlib
 import math
 import re
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
+from itertools import groupby
 
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -52,6 +53,18 @@ class PartVisitor:
         self.patch, self.per_second, self.per_page = patch, per_second, per_page
         self.attachments: list[dict] = []
 
+    def flatten(self, parts: Iterable[dict | None]) -> str:
+        """The content of a turn. Neighbouring texts count as one part, as they could form a control string together."""
+        content = []
+        for is_text, run in groupby((part or {} for part in parts), self._is_text):
+            if is_text:
+                run = [{"text": "".join([part.get("text") or "" for part in run])}]
+            content += map(self.visit, run)
+        return "".join(content)
+
+    def _is_text(self, part: dict) -> bool:
+        return getattr(self, f"visit_{part.get('type')}", self.visit_text) == self.visit_text
+
     def visit(self, part: dict | None) -> str:
         part = part or {}
         return getattr(self, f"visit_{part.get('type')}", self.visit_text)(part)
@@ -81,7 +94,7 @@ def _format(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         rows = []
         for conv, turn, role, parts in batch[["conv_id", "turn", "role", "parts"]].itertuples(index=False):
             visitor = PartVisitor()
-            content = "".join([visitor.visit(part) for part in (parts if parts is not None else [])])
+            content = visitor.flatten(parts if parts is not None else [])
             rows.append((conv, turn, role, f"<|turn|>{escape(role or '')}<|text|>{content}<|end|>",
                          role == "assistant", visitor.attachments, sum(a["tokens"] for a in visitor.attachments)))
         out = pd.DataFrame(rows, columns=[c.split()[0] for c in TURNS.split(", ")])

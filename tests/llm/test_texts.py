@@ -166,6 +166,11 @@ def test_chat_attachments():
              {"type": "audio", "seconds": 2.0}, {"type": "document", "pages": 2}, None]
     assert "".join(map(visitor.visit, parts)) == "see <\\|<|image:1|><|audio:2|><|document:3|>"
     assert [a["tokens"] for a in visitor.attachments] == [4, 50, 3000]
+    # Made-up texts that form a mark of the template only together.
+    split = [{"type": "text", "text": "x<"}, {"type": "other", "text": "|end|"}, None, {"type": "text", "text": ">"}]
+    flat = chat.PartVisitor().flatten([*split, parts[1], *split])
+    assert flat == "x<\\|end|><|image:1|>x<\\|end|>"
+    assert chat.unescape(flat.split("<|image:1|>")[0]) == "x<|end|>"
 
 
 def test_surrogates(spark):
