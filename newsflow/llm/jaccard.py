@@ -28,7 +28,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from newsflow.llm.shingles import mix, shingle_set, word_hashes
+from newsflow.llm.shingles import mix, shingle_set
 from newsflow.llm.tables import written
 from newsflow.operators.components import connected_components
 
