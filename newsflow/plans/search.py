@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from newsflow.functions import dates as D
 from newsflow.functions import duck_sql as Q
-from newsflow.operators import catalogue
+from newsflow.operators import catalogue, ranking
 from newsflow.operators import responses as R
 from newsflow.operators import search as S
 from newsflow.session import new_work_dir
@@ -99,6 +99,12 @@ def article_catalogue(spark: SparkSession, data_dir: str, out_dir: str | None =
     return catalogue.entries(catalogue.read_sightings(spark, path), T.search_requests(spark, data_dir))
 
 
+def ranked_search(spark: SparkSession, data_dir: str, n: int = 100) -> DataFrame:
+    """The best-matching articles of every logged search, quoted phrases honoured."""
+    return ranking.ranked_search(T.search_requests(spark, data_dir), T.news_articles(spark, data_dir),
+                                 T.news_sources(spark, data_dir), n)
+
+
 def source_directory_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Articles per source name and whether the source directory lists it."""
     return S.directory_coverage(T.news_articles(spark, data_dir), T.news_sources(spark, data_dir))
