@@ -14,6 +14,7 @@ from newsflow.session import new_work_dir
 from newsflow.sources import tables as T
 from newsflow.sources.topic import TopicWriter, read_topic, read_topic_stream
 from newsflow.streaming import deliveries as D
+from newsflow.streaming import redeliveries
 from newsflow.streaming.publish import start_publish
 
 
@@ -30,6 +31,17 @@ def late_delivery_merge(spark: SparkSession, data_dir: str, topic: str = MO.DEFA
     return D.stored_articles(spark, f"{out}/store")
 
 
+def redelivery_delays(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """How long after its first delivery each topic record arrived again, and whether its payload was the same.
+
+    The store and the checkpoint lie in ``out_dir``; give the same folder again to go on from there."""
+    out = out_dir or new_work_dir(spark, "redelivery_delays")
+    redeliveries.note_first(T.news_messages(spark, data_dir), f"{out}/store")
+    later = spark.readStream.schema(REDELIVERIES).parquet(T.stream_path(data_dir, "news_redeliveries"))
+    redeliveries.start(later, f"{out}/store", f"{out}/checkpoint", available_now=True).awaitTermination()
+    return redeliveries.delays(spark, f"{out}/store")
+
+
 def stream_publish(spark: SparkSession, data_dir: str, topic: str = MO.DEFAULT_TOPIC,
                    out_dir: str | None = None, servers: str | None = None) -> DataFrame:
     """Publish the articles of search result pages as the pages arrive; returns what a reader of the topic gets.

@@ -75,13 +75,16 @@ def rejected_deliveries(spark: SparkSession, store: str) -> DataFrame:
     return spark.read.parquet(f"{store}/rejected").select(*KEY, "reason", "value_text")
 
 
+def stream_id(spark: SparkSession, checkpoint: str) -> str:
+    """The id that Spark keeps in a stream's checkpoint; it tells the batches of several streams apart."""
+    return json.loads(spark.read.text(f"{checkpoint.rstrip('/')}/metadata").first().value)["id"]
+
+
 def start_merge(deliveries: DataFrame, store: str, checkpoint: str, available_now: bool = False) -> StreamingQuery:
     """Merge a stream of records with ``delivered_at`` into the store, resuming from the checkpoint."""
     def merge_batch(batch: DataFrame, number: int) -> None:
         spark = batch.sparkSession
-        # The id that Spark keeps in the checkpoint tells the batches of several streams apart.
-        run = json.loads(spark.read.text(f"{checkpoint.rstrip('/')}/metadata").first().value)["id"]
-        merge(batch.withColumn("delivered", F.unix_micros("delivered_at")), store, run, number)
+        merge(batch.withColumn("delivered", F.unix_micros("delivered_at")), store, stream_id(spark, checkpoint), number)
 
     stream = deliveries.writeStream.foreachBatch(merge_batch).option("checkpointLocation", checkpoint)
     return (stream.trigger(availableNow=True) if available_now else stream).start()
