@@ -20,16 +20,51 @@ from pyspark.sql import functions as F
 #: Names whose words, standing consecutively, name a licence.
 PHRASES = {"mit license": "mit", "apache license": "apache", "general public license": "gpl"}
 
-#: Notices by label, as authors put them into texts.
+#: Notices by label, as authors put them into texts: file headers, openings of licence texts and identifiers.
 NOTICES = {
-    "mit": "released under the mit license",
-    "apache": "licensed under the apache license version 2 0",
-    "gpl": "this work is licensed under the gnu general public license version 3",
-    "cc-by-nc": "licensed under cc by nc 4 0",
-    "cc-by-sa": "licensed under cc by sa 4 0",
-    "bsd": "redistribution and use in source and binary forms with or without modification are permitted",
-    "mpl": "subject to the terms of the mozilla public license version 2 0",
-    "all-rights-reserved": "all rights reserved",
+    "mit": [
+        "released under the mit license",
+        "permission is hereby granted free of charge to any person obtaining a copy of this software and associated "
+        "documentation files the software to deal in the software without restriction",
+        "spdx license identifier mit",
+    ],
+    "apache": [
+        "licensed under the apache license version 2 0",
+        "spdx license identifier apache 2 0",
+        "spdx license identifier mit or apache 2 0",
+    ],
+    "gpl": [
+        "this work is licensed under the gnu general public license version 3",
+        "this program is free software you can redistribute it and or modify it under the terms of the gnu general "
+        "public license as published by the free software foundation",
+        "spdx license identifier gpl",
+    ],
+    "lgpl": [
+        "gnu lesser general public license",
+        "spdx license identifier lgpl",
+    ],
+    "bsd": [
+        "redistribution and use in source and binary forms with or without modification are permitted",
+        "spdx license identifier bsd",
+    ],
+    "isc": [
+        "permission to use copy modify and or distribute this software for any purpose with or without fee is hereby "
+        "granted provided that the above copyright notice and this permission notice appear in all copies",
+        "spdx license identifier isc",
+    ],
+    "mpl": [
+        "subject to the terms of the mozilla public license version 2 0",
+        "spdx license identifier mpl",
+    ],
+    "cc-by-nc": [
+        "licensed under cc by nc 4 0",
+        "licensed under a creative commons attribution noncommercial",
+    ],
+    "cc-by-sa": [
+        "licensed under cc by sa 4 0",
+        "licensed under a creative commons attribution sharealike",
+    ],
+    "all-rights-reserved": ["all rights reserved"],
 }
 
 #: ASCII characters that stand between words: all but digits and letters.
@@ -58,7 +93,7 @@ def _phrase_places(words: str, phrases: dict[str, str]) -> Column:
 
 
 def scan(docs: DataFrame, text: str = "text", phrases: dict[str, str] | None = None,
-         notices: dict[str, str] | None = None) -> DataFrame:
+         notices: dict[str, list[str]] | None = None) -> DataFrame:
     """``row``, each input row as a struct, with its words, phrase places and notice tokens.
 
     Letters A-Z are lower-cased. ``places`` is null where no phrase occurs;
@@ -66,7 +101,7 @@ def scan(docs: DataFrame, text: str = "text", phrases: dict[str, str] | None = N
     word number in the text. Null texts count as empty.
     """
     phrases, notices = phrases or PHRASES, notices or NOTICES
-    known = sorted({w for notice in notices.values() for w in notice.split()})
+    known = sorted({w for some in notices.values() for notice in some for w in notice.split()})
     last_words = {phrase.split()[-1] for phrase in phrases}
     lower = docs.select(F.struct("*").alias("row"), F.lower(F.coalesce(F.col(text), F.lit(""))).alias("t"))
     named = F.lit(False)
@@ -87,18 +122,23 @@ def token_order(scanned: DataFrame) -> list[str]:
     return [r.token for r in counts]
 
 
-def containment(order: list[str], threshold: float, notices: dict[str, str] | None = None) -> Column:
-    """(label, share) of every notice of which some block holds ``threshold`` or more of the tokens.
+def containment(order: list[str], threshold: float, notices: dict[str, list[str]] | None = None) -> Column:
+    """(label, share) of every licence with a notice of which some block holds ``threshold`` or more of the tokens.
 
-    A block has as many words as the notice, divided by the threshold."""
+    A block has as many words as the notice, divided by the threshold. ``share``
+    is that of the licence's best notice."""
     place = {token: k for k, token in enumerate(order)}
     found = []
-    for label, notice in sorted((notices or NOTICES).items()):
-        tokens = sorted(set(notice.split()), key=lambda t: (place.get(t, -1), t))
-        need = math.ceil(threshold * len(tokens) - 1e-9)
-        longest = math.ceil(len(notice.split()) / threshold - 1e-9)
-        share = _best_share(tokens, order, need, longest)
-        found.append(F.struct(F.lit(label).alias("label"), F.when(F.size("lines") >= need, share).alias("share")))
+    for label, some in sorted((notices or NOTICES).items()):
+        shares = []
+        for notice in some:
+            tokens = sorted(set(notice.split()), key=lambda t: (place.get(t, -1), t))
+            need = math.ceil(threshold * len(tokens) - 1e-9)
+            longest = math.ceil(len(notice.split()) / threshold - 1e-9)
+            # Most texts lack some of the tokens altogether, and no block of them is looked at.
+            enough = F.size(F.array_intersect("lines.token", F.lit(tokens))) >= need
+            shares.append(F.when(enough, _best_share(tokens, order, need, longest)))
+        found.append(F.struct(F.lit(label).alias("label"), F.array_max(F.array(*shares)).alias("share")))
     return F.filter(F.array(*found), lambda m: m["share"] >= threshold)
 
 

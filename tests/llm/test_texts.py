@@ -1,6 +1,7 @@
 """Text operators against plain Python versions, round trips and held-out labels."""
 
 import hashlib
+import math
 import os
 import random
 import re
@@ -109,6 +110,54 @@ def test_licence_notices_wrap_and_stay_together(spark):
     assert [got[i] for i in range(5)] == [["bsd"], ["mpl"], [], ["all-rights-reserved"], []]
 
 
+#: Openings of licence texts and file headers as they stand in source files.
+HEADERS = {
+    "mit": """Permission is hereby granted, free of charge, to any person obtaining a copy
+of this software and associated documentation files (the "Software"), to deal
+in the Software without restriction, including without limitation the rights""",
+    "apache": "// SPDX-License-Identifier: Apache-2.0",
+    "apache,mit": "# SPDX-License-Identifier: MIT OR Apache-2.0",
+    "gpl": """ * This program is free software: you can redistribute it and/or modify
+ * it under the terms of the GNU General Public License as published by
+ * the Free Software Foundation, either version 3 of the License, or""",
+    "isc": """Permission to use, copy, modify, and/or distribute this software for any
+purpose with or without fee is hereby granted, provided that the above
+copyright notice and this permission notice appear in all copies.""",
+    "cc-by-sa": "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License.",
+    "": "You can redistribute this program to any person free of charge, and the terms of use are in the files.",
+}
+
+
+def plain_labels(text, threshold):
+    """Labels of notices found by comparing every block of the text with every notice."""
+    words, found = re.findall("[^\\x00-\\x2F\\x3A-\\x60\\x7B-\\x7F]+", (text or "").lower()), set()
+    for label, notices in licences.NOTICES.items():
+        for notice in map(str.split, notices):
+            size = math.ceil(len(notice) / threshold - 1e-9)
+            if any(len(set(notice) & set(words[k : k + size])) >= threshold * len(set(notice)) - 1e-9
+                   for k in range(len(words))):
+                found.add(label)
+    return sorted(found)
+
+
+def test_licence_headers_equal_brute_force(spark):
+    rng = random.Random(8)
+    notices = [n.split() for some in licences.NOTICES.values() for n in some]
+    mixed = []
+    for _ in range(150):
+        # Made-up texts: notices with words left out, exchanged or pushed apart.
+        words = [w for n in rng.sample(notices, 2) for w in n if rng.random() > 0.05]
+        for _ in range(rng.randrange(4)):
+            words.insert(rng.randrange(len(words)), rng.choice(["the", "x", "license", "software"]))
+        mixed.append(" ".join(words))
+    texts = [*HEADERS.values(), *mixed, *ODD]
+    scanned = licences.scan(docs(spark, texts)).select("row.doc_id", "lines").checkpoint()
+    got = {r.doc_id: r.labels for r in scanned.select(
+        "doc_id", licences.containment(licences.token_order(scanned), 0.9)["label"].alias("labels")).collect()}
+    assert [",".join(got[k]) for k in range(len(HEADERS))] == list(HEADERS)
+    assert got == {k: plain_labels(t, 0.9) for k, t in enumerate(texts)}
+
+
 def test_positional_filter(spark):
     rows = spark.createDataFrame([("b", ["a", "b", "c"]), ("b", ["b", "c", "d"]), ("c", ["b", "c", "d"])],
                                  "token string, near array<string>")
