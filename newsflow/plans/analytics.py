@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from newsflow.operators import clusters as C
 from newsflow.operators import language as L
+from newsflow.operators import passages as P
 from newsflow.operators import sketches as K
 from newsflow.operators import trends
 from newsflow.sources import tables as T
@@ -31,6 +32,17 @@ def trending_words(spark: SparkSession, data_dir: str, n: int = 10) -> DataFrame
     return trends.trending_words(T.news_articles(spark, data_dir), n)
 
 
+def copied_passages(spark: SparkSession, data_dir: str, m: int = 50) -> DataFrame:
+    """The passages of at least ``m`` letters and digits that reprints took over from corpus articles."""
+    return P.copied_passages(T.news_articles(spark, data_dir), T.news_reprints(spark, data_dir), m)
+
+
+def source_influence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much others take over from each source, reprints by influential sources counting for more."""
+    articles, reprints = T.news_articles(spark, data_dir), T.news_reprints(spark, data_dir)
+    return P.source_influence(articles, reprints, P.copied_passages(articles, reprints))
+
+
 def language_identification(spark: SparkSession, data_dir: str) -> DataFrame:
     """A language code predicted from the text for every corpus article, learnt from the labelled ones."""
     return L.identify_languages(T.news_articles(spark, data_dir))

@@ -84,9 +84,13 @@ MESSAGES = T.StructType([
 # Records as a connector delivered them later, with the time of delivery.
 REDELIVERIES = T.StructType(MESSAGES.fields + [T.StructField("delivered_at", T.TimestampType())])
 
+#: Articles by other sources that carry a story on.
+NEWS_REPRINTS = T.StructType([T.StructField("reprint_id", T.LongType()), *NEWS_ARTICLES.fields[1:]])
+
 TABLE_SCHEMAS = {
     "news_sources": NEWS_SOURCES,
     "news_articles": NEWS_ARTICLES,
+    "news_reprints": NEWS_REPRINTS,
     "search_requests": SEARCH_REQUESTS,
     "search_responses": SEARCH_RESPONSES,
     "news_messages": MESSAGES,

@@ -30,6 +30,10 @@ def news_articles(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "news_articles")
 
 
+def news_reprints(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, "news_reprints")
+
+
 def news_sources(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "news_sources")
 
