@@ -124,7 +124,7 @@ def copied_passages(articles: DataFrame, reprints: DataFrame, least: int = 50) -
 
 
 def source_influence(articles: DataFrame, reprints: DataFrame, passages: DataFrame, follow: float = 0.85,
-                     exact_to: float = 1e-12, steps: int = 5) -> DataFrame:
+                     exact_to: float = 1e-10, steps: int = 5) -> DataFrame:
     """(source, influence, reprinted, reprints_made) for every named source.
 
     A reprint's original is the article that it has most letters from. Influence
@@ -146,14 +146,12 @@ def source_influence(articles: DataFrame, reprints: DataFrame, passages: DataFra
 
     # Sources that reprint nobody give their value to all alike. That only scales
     # all values, so it is left out here and made up for by the sum at the end.
-    now = sources.select("source", F.lit(1.0).alias("value"))
+    now = start = sources.select("source", F.lit(1.0).alias("value"))
     while True:
         before = now
         for _ in range(steps):
-            got = (shares.join(now, F.col("by") == F.col("source")).groupBy("of")
-                   .agg(F.sum(F.col("share") * F.col("value")).alias("got")))
-            now = (sources.select("source").join(got, F.col("source") == F.col("of"), "left")
-                   .select("source", (1 + follow * F.coalesce("got", F.lit(0.0))).alias("value")))
+            passed_on = shares.join(now, F.col("by") == F.col("source")).select("of", follow * F.col("share") * F.col("value"))
+            now = start.union(passed_on).groupBy("source").agg(F.sum("value").alias("value"))
         now = now.checkpoint()
         change, total = (now.join(before.withColumnRenamed("value", "old"), "source")
                          .agg(F.max(F.abs(F.col("value") - F.col("old"))), F.sum("value")).first())

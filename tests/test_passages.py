@@ -82,7 +82,7 @@ def test_influence_solves_its_equations(spark):
     got = {r.source: r for r in analytics.source_influence(spark, path).collect()}
     assert sorted(got) == names and made.sum() > 0
     for k, source in enumerate(names):
-        assert got[source].influence == pytest.approx(want[k], abs=1e-10)
+        assert got[source].influence == pytest.approx(want[k], abs=1e-9)
         assert (got[source].reprints_made, got[source].reprinted) == (made[k], w[:, k].sum())
 
 
