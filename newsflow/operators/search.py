@@ -304,3 +304,25 @@ def request_hit_counts(requests: DataFrame, matches: DataFrame) -> DataFrame:
     counts = matches.groupBy("request_id").agg(F.count(F.lit(1)).alias("hits"))
     return (requests.select("request_id").join(counts, "request_id", "left")
             .select("request_id", F.coalesce(F.col("hits"), F.lit(0)).cast("long").alias("hits")))
+
+
+def search_comparison(requests: DataFrame, responses: DataFrame, articles: DataFrame, matches: DataFrame) -> DataFrame:
+    """What the search service returned for each request beside what the own search found (``matches``).
+
+    Articles are told apart by url and count once per request. ``missed`` are in
+    the corpus but were not found, ``absent`` are not in the corpus. Each row says
+    how much of ``returned`` is ``agreed``, ``missed`` and ``absent``.
+    """
+    returned = (responses.select("request_id", F.explode("articles.url").alias("url")).where("url is not null")
+                .select("request_id", "url", F.lit(True).alias("returned"), F.lit(False).alias("found")))
+    found = matches.join(articles.select("article_id", "url"), "article_id").select(
+        "request_id", "url", F.lit(False), F.lit(True))
+    seen = returned.union(found).groupBy("request_id", "url").agg(F.max("returned").alias("returned"), F.max("found").alias("found"))
+    corpus = articles.select("url").distinct().withColumn("held", F.lit(True))
+    both = seen.join(corpus, "url", "left").withColumn("held", F.col("held").isNotNull())
+    counts = both.groupBy("request_id").agg(
+        F.count_if("returned").alias("returned"), F.count_if("found").alias("found"),
+        F.count_if(F.col("returned") & F.col("found")).alias("agreed"),
+        F.count_if(F.col("returned") & ~F.col("found") & F.col("held")).alias("missed"),
+        F.count_if(F.col("returned") & ~F.col("held")).alias("absent"))
+    return requests.select("request_id").join(counts, "request_id", "left").na.fill(0)

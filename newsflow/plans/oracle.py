@@ -37,6 +37,7 @@ def oracle_queries() -> dict[str, str]:
         "source_directory_coverage": search.SOURCE_DIRECTORY_COVERAGE_SQL,
         "batch_request_search": search.BATCH_REQUEST_SEARCH_SQL,
         "request_hit_counts": search.REQUEST_HIT_COUNTS_SQL,
+        "search_comparison": search.SEARCH_COMPARISON_SQL,
         "topic_replay": messages.TOPIC_REPLAY_SQL,
         "decode_strict": messages.DECODE_STRICT_SQL,
         "decode_permissive": messages.DECODE_PERMISSIVE_SQL,

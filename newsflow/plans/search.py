@@ -99,6 +99,12 @@ def article_catalogue(spark: SparkSession, data_dir: str, out_dir: str | None =
     return catalogue.entries(catalogue.read_sightings(spark, path), T.search_requests(spark, data_dir))
 
 
+def search_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every logged search, how the service's articles and those of the own corpus search agree."""
+    return S.search_comparison(T.search_requests(spark, data_dir), T.search_responses(spark, data_dir),
+                               T.news_articles(spark, data_dir), batch_request_search(spark, data_dir))
+
+
 def ranked_search(spark: SparkSession, data_dir: str, n: int = 100) -> DataFrame:
     """The best-matching articles of every logged search, quoted phrases honoured."""
     return ranking.ranked_search(T.search_requests(spark, data_dir), T.news_articles(spark, data_dir),
@@ -190,6 +196,18 @@ REQUEST_HIT_COUNTS_SQL = f"""WITH m AS ({BATCH_REQUEST_SEARCH_SQL})
 SELECT r.request_id, CAST(count(m.article_id) AS BIGINT) AS hits
 FROM search_requests r LEFT JOIN m USING (request_id) GROUP BY r.request_id"""
 
+SEARCH_COMPARISON_SQL = f"""WITH m AS ({BATCH_REQUEST_SEARCH_SQL}),
+e AS (SELECT request_id, unnest(articles) AS a FROM search_responses),
+r AS (SELECT DISTINCT request_id, a.url AS url FROM e WHERE a.url IS NOT NULL),
+f AS (SELECT DISTINCT request_id, url FROM m JOIN news_articles USING (article_id))
+SELECT q.request_id, (SELECT count(*) FROM r WHERE r.request_id = q.request_id) AS returned,
+  (SELECT count(*) FROM f WHERE f.request_id = q.request_id) AS found,
+  (SELECT count(*) FROM r JOIN f USING (request_id, url) WHERE r.request_id = q.request_id) AS agreed,
+  (SELECT count(*) FROM r ANTI JOIN f USING (request_id, url) WHERE r.request_id = q.request_id
+     AND r.url IN (SELECT url FROM news_articles)) AS missed,
+  (SELECT count(*) FROM r WHERE r.request_id = q.request_id AND r.url NOT IN (SELECT url FROM news_articles)) AS absent
+FROM search_requests q"""
+
 ARTICLE_CATALOGUE_SQL = f"""WITH e AS (SELECT response_id, request_id, fetched_at, unnest(articles) AS a,
   unnest(range(1, len(articles) + 1)) AS position FROM search_responses),
 s AS (SELECT a.url AS url, row_number() OVER (PARTITION BY a.url ORDER BY fetched_at DESC, response_id DESC, position DESC) AS place,
