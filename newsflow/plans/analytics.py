@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from newsflow.operators import clusters as C
+from newsflow.operators import frontpage
 from newsflow.operators import language as L
 from newsflow.operators import passages as P
 from newsflow.operators import sketches as K
@@ -27,6 +28,12 @@ def story_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     return C.story_clusters(T.news_articles(spark, data_dir))
 
 
+def front_page(spark: SparkSession, data_dir: str, n: int = 10) -> DataFrame:
+    """Each day's leading stories, those that most sources carry, with a headline for each."""
+    carried = frontpage.carried_articles(T.news_articles(spark, data_dir), T.news_reprints(spark, data_dir))
+    return frontpage.front_page(carried, C.story_clusters(carried), n)
+
+
 def trending_words(spark: SparkSession, data_dir: str, n: int = 10) -> DataFrame:
     """The words that rise most in each day's news compared with the week before."""
     return trends.trending_words(T.news_articles(spark, data_dir), n)
