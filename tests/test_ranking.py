@@ -4,7 +4,6 @@ import math
 import re
 
 import pytest
-from pyspark.sql import functions as F
 
 from newsflow.functions import dates as D
 from newsflow.functions import text as X
@@ -82,8 +81,9 @@ def test_phrases_ties_filters_and_searches_without_words(spark):
     assert {a for q, a in got if q == 0} == {a for q, a in got if q == 5}
 
 
-def test_same_as_plain_ranking_of_stored_searches(spark):
-    path = data_dir("sf0.01")
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_same_as_plain_ranking_of_stored_searches(spark, folder):
+    path = data_dir(folder)
     check(spark, tables.search_requests(spark, path), tables.news_articles(spark, path), tables.news_sources(spark, path), 100)
 
 
