@@ -95,6 +95,8 @@ def copied_passages(articles: DataFrame, reprints: DataFrame, least: int = 50) -
     A passage has at least ``least`` letters and digits and can't be extended.
     ``start`` counts the characters of the reprint's content from 1, ``letters``
     the letters and digits of the passage. The mark of a cut text is left out.
+    All joins sort and merge: Spark would take marks and texts for small and
+    collect them in the driver.
     """
     def texts(rows: DataFrame, key: str) -> DataFrame:
         return rows.select(F.col(key).alias("id"), F.regexp_replace("content", CUT_MARK, "").alias("text")).where("text is not null")
@@ -102,9 +104,9 @@ def copied_passages(articles: DataFrame, reprints: DataFrame, least: int = 50) -
     originals, copies = texts(articles, "article_id"), texts(reprints, "reprint_id")
     marked = _marked(originals, least)
     heads = marked.groupBy("same").agg(F.min("id").alias("head"))
-    members = marked.select("id", "same").join(heads, "same").select(F.col("id").alias("article_id"), "head")
-    listed = marked.join(heads.select(F.col("head").alias("id")), "id", "left_semi").select(F.col("id").alias("head"), F.explode("marks").alias("mark"))
-    pairs = (_marked(copies, least).select("id", F.explode("marks").alias("mark")).join(listed, "mark")
+    members = marked.select("id", "same").join(heads.hint("merge"), "same").select(F.col("id").alias("article_id"), "head")
+    listed = marked.join(heads.select(F.col("head").alias("id")).hint("merge"), "id", "left_semi").select(F.col("id").alias("head"), F.explode("marks").alias("mark"))
+    pairs = (_marked(copies, least).select("id", F.explode("marks").alias("mark")).join(listed.hint("merge"), "mark")
              .select("id", "head").distinct())
 
     def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -117,10 +119,11 @@ def copied_passages(articles: DataFrame, reprints: DataFrame, least: int = 50) -
                     rows.append((key, head, start + 1, n, text[start:end]))
             yield pd.DataFrame(rows, columns=["reprint_id", "head", "start", "letters", "passage"])
 
-    both = pairs.join(copies, "id").join(originals.select(F.col("id").alias("head"), F.col("text").alias("other")), "head")
+    both = (pairs.join(copies.hint("merge"), "id")
+            .join(originals.select(F.col("id").alias("head"), F.col("text").alias("other")).hint("merge"), "head"))
     found = both.select("id", "head", "text", "other").mapInPandas(
         compare, "reprint_id long, head long, start int, letters int, passage string")
-    return found.join(members, "head").select("reprint_id", "article_id", "start", "letters", "passage")
+    return found.join(members.hint("merge"), "head").select("reprint_id", "article_id", "start", "letters", "passage")
 
 
 def source_influence(articles: DataFrame, reprints: DataFrame, passages: DataFrame, follow: float = 0.85,

@@ -90,3 +90,11 @@ def test_influence_without_rows(spark):
     path = data_dir("sf0.001")
     articles, reprints = tables.news_articles(spark, path).limit(0), tables.news_reprints(spark, path).limit(0)
     assert source_influence(articles, reprints, copied_passages(articles, reprints)).count() == 0
+
+
+def test_no_join_collects_texts_or_marks_in_the_driver(spark):
+    # Made-up texts, so small that Spark would broadcast them if left to choose.
+    articles = spark.createDataFrame([(1, "the harbor opens at noon")], "article_id long, content string")
+    reprints = spark.createDataFrame([(2, "News: the harbor opens late")], "reprint_id long, content string")
+    plan = copied_passages(articles, reprints, 10)._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
