@@ -267,8 +267,9 @@ def batch_request_search(requests: DataFrame, articles: DataFrame, directory: Da
     An equi-join of request probe keys with an article key index, on
     (language, key), so only candidate pairs that share a token, slug, day or
     language are formed, never all request-article pairs. Candidates are
-    grouped per pair (which counts matched tokens and removes duplicates) and
-    then checked against every remaining filter of the request. ``index`` is
+    checked against every remaining filter of the request. Only those of
+    requests for several words are grouped per pair, to count the words that
+    match; all others take no memory per pair. ``index`` is
     a stored ``article_index`` of the same articles; without it the index is
     built from ``articles`` on the fly.
     """
@@ -285,18 +286,20 @@ def batch_request_search(requests: DataFrame, articles: DataFrame, directory: Da
     date_ok = F.when(F.col("dfrom").isNull() & F.col("dto").isNull(), F.lit(True)).otherwise(
         date_condition(F.col("ts"), F.col("dfrom"), F.col("dto")))
     # Source and date rules hold per candidate row, so they are checked before
-    # grouping; the grouping then only counts matched probe keys per pair.
+    # any grouping.
     # Keep only index rows some request probes. The distinct probe keys are
     # far fewer than the probes; under Spark's broadcast limit this drops
     # unneeded index rows before any shuffle of the index.
     wanted = probes.select("lang", "key").distinct()
-    needed = index.join(wanted, ["lang", "key"], "left_semi")
-    return (probes.join(needed, ["lang", "key"])
-            .where(source_ok & date_ok)
-            .groupBy("request_id", "article_id", "need")
-            .agg(F.count(F.lit(1)).alias("matched"))
-            .where(F.col("matched") >= F.col("need"))
-            .select("request_id", "article_id"))
+    needed = index.join(wanted, ["lang", "key"], "left_semi").checkpoint()
+    candidates = probes.join(needed, ["lang", "key"]).where(source_ok & date_ok)
+    # An article has one row for a word or day. With several listed slugs, the
+    # first that it has stands for it, so these pairs come out once as they are.
+    slug = F.concat(F.lit("s:"), F.get(F.array_intersect("items", "skeys"), F.lit(0)))
+    by_one_key = candidates.where((F.col("need") == 1) & (~F.col("key").startswith("s:") | (F.col("key") == slug)))
+    by_words = (candidates.where("need > 1").groupBy("request_id", "article_id", "need")
+                .agg(F.count(F.lit(1)).alias("matched")).where(F.col("matched") >= F.col("need")))
+    return by_one_key.select("request_id", "article_id").union(by_words.select("request_id", "article_id"))
 
 
 def request_hit_counts(requests: DataFrame, matches: DataFrame) -> DataFrame:

@@ -57,3 +57,21 @@ def test_strict_decode_filters_after_parsing_once(spark):
     assert any("reason" in f and "accepted" in f for f in filters)
     assert not any("parse" in f.lower() or "variant" in f.lower() for f in filters)
     assert "PushedFilters: [IsNotNull(topic), EqualTo(topic,world-news)]" in p
+
+
+def test_replay_groups_pairs_only_for_several_words(spark):
+    # Made-up articles and requests. Article 1 has both listed slugs: its own and that of its name.
+    articles = spark.createDataFrame(
+        [(1, "en", ("a", "Bee"), "2026-05-06T10:00:00Z", "red fox", None, None), (2, "en", ("c", None), None, "red", None, None)],
+        "article_id long, language string, source struct<id: string, name: string>, publishedAt string, "
+        "title string, description string, content string")
+    directory = spark.createDataFrame([("b", "Bee")], "source_id string, name string")
+    requests = spark.createDataFrame(
+        [(1, None, "a,b"), (2, "red", None), (3, "red fox", None), (4, "red", "b, A"), (5, None, None)],
+        "request_id long, keywords string, sources string").selectExpr(
+        "*", "'en' AS language", "CAST(null AS string) AS date_from", "CAST(null AS string) AS date_to")
+    found = S.batch_request_search(requests, articles, directory)
+    assert sorted(tuple(r) for r in found.collect()) == [(1, 1), (2, 1), (2, 2), (3, 1), (4, 1), (5, 1), (5, 2)]
+    logical = found._jdf.queryExecution().optimizedPlan()
+    assert "Aggregate [request_id" in logical.toString()
+    assert "Aggregate [request_id" not in logical.children().head().toString()
