@@ -128,7 +128,7 @@ def consumer_enrich_csv(spark: SparkSession, data_dir: str, topic: str = MO.DEFA
     Writes ``<out_dir>/csv`` and the parquet stage with the quarantine.
     """
     out = out_dir or new_work_dir(spark, "consumer_enrich_csv")
-    records = MO.topic_records(topic_dump(spark, data_dir, topic, servers), topic)
+    records = MO.records_once(topic_dump(spark, data_dir, topic, servers), topic)
     return consume_to_csv(spark, records, out, mode, fail_on_reject)
 
 

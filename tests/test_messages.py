@@ -136,3 +136,14 @@ def test_a_key_given_twice_counts_once_in_any_session(spark):
     assert MO.decode_permissive(row).first().title == "last"
     assert MO.reject_counts(row).first().reason == "accepted"
     spark.conf.set(setting, "true")
+
+
+def test_payloads_of_single_records_are_not_shuffled(spark):
+    # Made-up records: one stored three times, one under another topic.
+    rows = [(b"%d" % k, "world-news", k % 2, k) for k in range(6)] + [(b"3", "world-news", 1, 3)] * 2 + [(b"0", "other", 0, 0)]
+    messages = spark.createDataFrame(rows, "value binary, topic string, partition int, offset long")
+    want = sorted(map(tuple, MO.topic_records(messages).collect()))
+    once = MO.records_once(messages)
+    assert sorted(map(tuple, once.collect())) == sorted(map(tuple, MO.records_once(messages, most=0).collect())) == want
+    assert len(want) == 6
+    assert "Aggregate" not in once._jdf.queryExecution().optimizedPlan().children().head().toString()
