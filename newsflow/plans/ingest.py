@@ -89,7 +89,7 @@ def topic_publish(spark: SparkSession, data_dir: str, topic: str = MO.DEFAULT_TO
 
 
 def consume_to_csv(spark: SparkSession, records: DataFrame, out_dir: str, mode: str = "create",
-                   fail_on_reject: bool = False) -> DataFrame:
+                   fail_on_reject: bool = False, compression: str = "none") -> DataFrame:
     """Decode records strictly, enrich the accepted ones and write them as CSV.
 
     One pass over the records parses, validates and enriches them into a
@@ -98,7 +98,8 @@ def consume_to_csv(spark: SparkSession, records: DataFrame, out_dir: str, mode:
     ``<out_dir>/csv`` (ten table columns, header per file) is then written
     from the accepted part, so payloads are parsed once. With
     ``fail_on_reject`` the job stops at the first rejected record instead.
-    ``mode`` (create, append, overwrite) applies to both folders. Writes to the
+    ``mode`` (create, append, overwrite) applies to both folders; the CSV files
+    are written with ``compression``. Writes to the
     CSV folder, and returns, the accepted rows of this run alone.
     """
     checked = MO.decode_checked(records, fail_on_reject=fail_on_reject)
@@ -106,10 +107,10 @@ def consume_to_csv(spark: SparkSession, records: DataFrame, out_dir: str, mode:
     run = f"run-{uuid.uuid4().hex}"
     staged = A.enrich_checked(checked).withColumn("status", status).withColumn("run", F.lit(run))
     stage = f"{out_dir}/stage"
-    staged.write.mode(csv_store.save_mode(mode)).partitionBy("status", "run").parquet(stage)
+    staged.write.mode(csv_store.save_mode(mode)).partitionBy("status", "run").option("compression", "zstd").parquet(stage)
     done = (spark.read.schema(STAGE).parquet(stage).where((F.col("status") == "accepted") & (F.col("run") == run))
             .drop("reason", "value_text", "run"))
-    csv_store.write_enriched_csv(done, f"{out_dir}/csv", mode)
+    csv_store.write_enriched_csv(done, f"{out_dir}/csv", mode, compression)
     return done.select("partition", "offset", *ENRICHED_FIELDS)
 
 
@@ -122,14 +123,15 @@ def read_quarantine(spark: SparkSession, out_dir: str) -> DataFrame:
 
 def consumer_enrich_csv(spark: SparkSession, data_dir: str, topic: str = MO.DEFAULT_TOPIC,
                         mode: str = "create", fail_on_reject: bool = False,
-                        out_dir: str | None = None, servers: str | None = None) -> DataFrame:
+                        out_dir: str | None = None, servers: str | None = None,
+                        compression: str = "none") -> DataFrame:
     """Consume the article topic into enriched CSV files for the news table.
 
     Writes ``<out_dir>/csv`` and the parquet stage with the quarantine.
     """
     out = out_dir or new_work_dir(spark, "consumer_enrich_csv")
     records = MO.records_once(topic_dump(spark, data_dir, topic, servers), topic)
-    return consume_to_csv(spark, records, out, mode, fail_on_reject)
+    return consume_to_csv(spark, records, out, mode, fail_on_reject, compression)
 
 
 def build_news_table(spark: SparkSession, data_dir: str, topic: str = MO.DEFAULT_TOPIC,
@@ -137,14 +139,14 @@ def build_news_table(spark: SparkSession, data_dir: str, topic: str = MO.DEFAULT
     """Consume the topic into CSV, register the news table and load the files.
 
     The table is external, over ``<out_dir>/table``; the consumer's CSV files
-    in ``<out_dir>/csv`` are loaded into it and left in place. Returns the
-    table name.
+    in ``<out_dir>/csv`` are loaded into it and left in place. Both are gzip
+    files, since they hold all texts twice. Returns the table name.
     """
     out = out_dir or new_work_dir(spark, "news_table")
     # Taken first: files that arrive while the topic is consumed make the table out of date.
     key = _load_key(spark, data_dir, topic)
-    consumer_enrich_csv(spark, data_dir, topic, out_dir=out)
-    name = catalog.claim_news_table(spark, f"{out}/table")
+    consumer_enrich_csv(spark, data_dir, topic, out_dir=out, compression="gzip")
+    name = catalog.claim_news_table(spark, f"{out}/table", compression="gzip")
     catalog.load_into_table(spark, f"{out}/csv", name)
     _LOADED[key] = f"{out}/table"
     return name

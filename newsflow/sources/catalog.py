@@ -45,18 +45,20 @@ def _same_path(a: str | None, b: str) -> bool:
 
 
 def ensure_news_table(spark: SparkSession, location: str, db: str = NEWS_DB,
-                      table: str = NEWS_TABLE, move: bool = False, by_day: bool = False) -> str:
+                      table: str = NEWS_TABLE, move: bool = False, by_day: bool = False,
+                      compression: str = "none") -> str:
     """Create database ``db`` and external table ``db.table`` over ``location``.
 
     Both are created only when missing, so running it again succeeds. A table
     that already exists over another folder is pointed at ``location`` only
     with ``move``; otherwise a ValueError says where it is.
-    With ``by_day`` the table has a partition for each day's subfolder.
+    With ``by_day`` the table has a partition for each day's subfolder. Files that
+    are loaded into a new table are written with ``compression``.
     Returns the qualified table name.
     """
     name = f"{db}.{table}"
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {db}")
-    options = ", ".join(f"{k} {_quote(v)}" for k, v in csv_store.CSV_OPTIONS.items())
+    options = ", ".join(f"{k} {_quote(v)}" for k, v in (csv_store.CSV_OPTIONS | {"compression": compression}).items())
     spark.sql(f"CREATE TABLE IF NOT EXISTS {name} ({ENRICHED_DDL}{', day DATE' if by_day else ''}) USING csv "
               f"OPTIONS ({options}) {'PARTITIONED BY (day) ' if by_day else ''}LOCATION {_quote(location)}")
     if by_day:
@@ -69,7 +71,7 @@ def ensure_news_table(spark: SparkSession, location: str, db: str = NEWS_DB,
     return name
 
 
-def claim_news_table(spark: SparkSession, location: str, by_day: bool = False) -> str:
+def claim_news_table(spark: SparkSession, location: str, by_day: bool = False, compression: str = "none") -> str:
     """Make ``news_db.news`` the table over ``location`` and return its name.
 
     A table that a job left over its own work folder is replaced; its files stay.
@@ -83,7 +85,7 @@ def claim_news_table(spark: SparkSession, location: str, by_day: bool = False) -
                 spark.sql(f"DROP TABLE {name}")
         else:
             table = table_for(location)
-    return ensure_news_table(spark, location, table=table, by_day=by_day)
+    return ensure_news_table(spark, location, table=table, by_day=by_day, compression=compression)
 
 
 def load_into_table(spark: SparkSession, csv_path: str, name: str = f"{NEWS_DB}.{NEWS_TABLE}") -> None:

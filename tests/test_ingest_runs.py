@@ -92,3 +92,12 @@ def test_files_that_arrive_while_the_topic_is_consumed_are_consumed_next(spark,
     first = ingest.news_table(spark, folder).count()
     monkeypatch.undo()
     assert 0 < first < ingest.news_table(spark, folder).count()
+
+
+def test_the_news_table_and_its_source_files_are_compressed(spark):
+    out = new_work_dir(spark, "test_compressed")
+    name = ingest.build_news_table(spark, data_dir("sf0.001"), out_dir=out)
+    for folder in ("csv", "table"):
+        files = spark.read.format("binaryFile").load(f"{out}/{folder}/part-*").select("path").collect()
+        assert files and all(f.path.endswith(".csv.gz") for f in files)
+    assert spark.table(name).count() == spark.read.parquet(f"{out}/stage/status=accepted").count() > 0
