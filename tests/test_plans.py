@@ -75,3 +75,10 @@ def test_replay_groups_pairs_only_for_several_words(spark):
     logical = found._jdf.queryExecution().optimizedPlan()
     assert "Aggregate [request_id" in logical.toString()
     assert "Aggregate [request_id" not in logical.children().head().toString()
+
+
+def test_hits_of_one_word_are_counted_without_grouping_pairs(spark):
+    counts = search.request_hit_counts(spark, data_dir("sf0.001"))
+    lines = counts._jdf.queryExecution().optimizedPlan().toString().splitlines()
+    union = next(k for k, line in enumerate(lines) if line.strip(" :+-").startswith("Union"))
+    assert all(k > union for k, line in enumerate(lines) if "Aggregate [request_id" in line and "article_id" in line)
