@@ -192,6 +192,25 @@ def normalize_requests(requests: DataFrame) -> DataFrame:
     return reqs.withColumn("valid", valid).drop("bad_from", "bad_to")
 
 
+def _searchable(articles: DataFrame, directory: DataFrame, by: str = "article_id") -> DataFrame:
+    """What the search rules need of each article: ``lang``, ``skeys``, ``ts`` and the distinct tokens ``atok``.
+
+    ``skeys`` are the source id and the slugs that the directory lists for the source name.
+    """
+    slugs = (directory.where(F.col("name").isNotNull())
+             .groupBy("name").agg(F.collect_set("source_id").alias("name_slugs")))
+    source_slugs = F.array_distinct(F.filter(
+        F.concat(F.array(F.col("sid")), F.coalesce(F.col("name_slugs"), F.array().cast("array<string>"))),
+        lambda s: s.isNotNull()))
+    return (articles.where(F.col("language").isNotNull())
+            .select(by, F.col("language").alias("lang"),
+                    F.col("source.id").alias("sid"), F.col("source.name").alias("sname"),
+                    D.parse_published_at("publishedAt").alias("ts"),
+                    F.array_distinct(article_tokens()).alias("atok"))
+            .join(slugs, F.col("sname") == F.col("name"), "left")
+            .select(by, "lang", source_slugs.alias("skeys"), "ts", "atok"))
+
+
 def article_index(articles: DataFrame, directory: DataFrame) -> DataFrame:
     """Index rows of each article: one per (language, key), carrying the
     small attributes needed to check the remaining filters.
@@ -201,26 +220,15 @@ def article_index(articles: DataFrame, directory: DataFrame) -> DataFrame:
     kept as ``skeys`` for the source check),
     ``d:<day>`` for the UTC publish day, and ``a:`` for every article.
     """
-    slugs = (directory.where(F.col("name").isNotNull())
-             .groupBy("name").agg(F.collect_set("source_id").alias("name_slugs")))
-    base = (articles.where(F.col("language").isNotNull())
-            .select("article_id", F.col("language").alias("lang"),
-                    F.col("source.id").alias("sid"), F.col("source.name").alias("sname"),
-                    D.parse_published_at("publishedAt").alias("ts"),
-                    F.array_distinct(article_tokens()).alias("atok"))
-            .join(slugs, F.col("sname") == F.col("name"), "left").drop("name"))
     day = D.utc_day(F.col("ts"))
-    no_keys = F.array().cast("array<string>")
-    source_slugs = F.array_distinct(F.filter(
-        F.concat(F.array(F.col("sid")), F.coalesce(F.col("name_slugs"), no_keys)),
-        lambda s: s.isNotNull()))
     keys = F.concat(
         F.transform("atok", lambda t: F.concat(F.lit("t:"), t)),
-        F.transform(source_slugs, lambda s: F.concat(F.lit("s:"), s)),
-        F.when(day.isNotNull(), F.array(F.concat(F.lit("d:"), day.cast("string")))).otherwise(no_keys),
+        F.transform("skeys", lambda s: F.concat(F.lit("s:"), s)),
+        F.when(day.isNotNull(), F.array(F.concat(F.lit("d:"), day.cast("string"))))
+        .otherwise(F.array().cast("array<string>")),
         F.array(F.lit("a:")),
     )
-    return base.select("article_id", "lang", source_slugs.alias("skeys"), "ts", F.explode(keys).alias("key"))
+    return _searchable(articles, directory).select("article_id", "lang", "skeys", "ts", F.explode(keys).alias("key"))
 
 
 def _request_probes(reqs: DataFrame, span: Column) -> DataFrame:
@@ -260,18 +268,58 @@ def save_article_index(index: DataFrame, table: str, buckets: int = 64, mode: st
      .saveAsTable(table))
 
 
+def _passes(items, dfrom, dto, skeys, ts) -> Column:
+    """Whether an article passes a request's source and date rules.
+
+    A listed slug matches the article's source id or a slug the directory gives
+    its source name: both are in ``skeys``.
+    """
+    source_ok = items.isNull() | F.arrays_overlap(items, skeys)
+    return source_ok & F.when(dfrom.isNull() & dto.isNull(), F.lit(True)).otherwise(date_condition(ts, dfrom, dto))
+
+
+def _rarest_words(probes: DataFrame, needed: DataFrame) -> DataFrame:
+    """Requests for several words, with all of them as ``words`` and the one that fewest articles have as ``key``."""
+    held = needed.groupBy("lang", "key").agg(F.count(F.lit(1)).alias("articles"))
+    return (probes.join(held, ["lang", "key"], "left").groupBy("request_id", "lang", "items", "dfrom", "dto")
+            .agg(F.collect_set("key").alias("words"),
+                 F.min_by("key", F.struct(F.coalesce("articles", F.lit(0)), "key")).alias("key")))
+
+
+def _hits(requests: DataFrame, entries: DataFrame, by: str) -> DataFrame:
+    """(request_id, ``by``) where an index entry has the request's key and all its ``words``, and passes its rules.
+
+    Articles that share a url are first gathered in one entry for each key, so a
+    request meets the url once and its hits need no grouping.
+    """
+    def fits(of) -> Column:
+        return ((F.size(F.array_except("words", of("held"))) == 0)
+                & _passes(F.col("items"), F.col("dfrom"), F.col("dto"), of("skeys"), of("ts")))
+
+    if by == "article_id":
+        # With several listed slugs, the first that the article has stands for it.
+        slug = F.concat(F.lit("s:"), F.get(F.array_intersect("items", "skeys"), F.lit(0)))
+        return (requests.join(entries, ["lang", "key"]).where(fits(F.col))
+                .where(~F.col("key").startswith("s:") | (F.col("key") == slug)).select("request_id", by))
+    versions = entries.groupBy("lang", "key", by).agg(F.collect_set(F.struct("held", "skeys", "ts")).alias("versions"))
+    return (requests.join(versions, ["lang", "key"])
+            .where(F.exists("versions", lambda v: fits(v.getField))).select("request_id", by))
+
+
 def batch_request_search(requests: DataFrame, articles: DataFrame, directory: DataFrame,
-                         index: DataFrame | None = None) -> DataFrame:
+                         index: DataFrame | None = None, by: str = "article_id") -> DataFrame:
     """Every logged request replayed against the corpus: (request_id, article_id).
 
     An equi-join of request probe keys with an article key index, on
     (language, key), so only candidate pairs that share a token, slug, day or
     language are formed, never all request-article pairs. Candidates are
-    checked against every remaining filter of the request. Only those of
-    requests for several words are grouped per pair, to count the words that
-    match; all others take no memory per pair. ``index`` is
+    checked against every remaining filter of the request. A request for
+    several words meets only the articles with its rarest one, which bring
+    the other words they have. Each pair comes out once as it is, so none
+    takes memory or is shuffled. ``index`` is
     a stored ``article_index`` of the same articles; without it the index is
-    built from ``articles`` on the fly.
+    built from ``articles`` on the fly. With ``by`` "url" the rows are
+    (request_id, url), one for each distinct url among a request's articles.
     """
     reqs = normalize_requests(requests)
     index = article_index(articles, directory) if index is None else index
@@ -280,26 +328,31 @@ def batch_request_search(requests: DataFrame, articles: DataFrame, directory: Da
     span = (articles.select(day.alias("d"))
             .agg(F.struct(F.min("d").alias("lo"), F.max("d").alias("hi"))).scalar())
     probes = _request_probes(reqs, span)
-    # A listed slug matches the article's source id or a slug the directory
-    # gives its source name: both are in the article's ``skeys``.
-    source_ok = F.col("items").isNull() | F.arrays_overlap("items", "skeys")
-    date_ok = F.when(F.col("dfrom").isNull() & F.col("dto").isNull(), F.lit(True)).otherwise(
-        date_condition(F.col("ts"), F.col("dfrom"), F.col("dto")))
-    # Source and date rules hold per candidate row, so they are checked before
-    # any grouping.
+    if by != "article_id":
+        # Articles of one url may differ in source and day: only the key of all articles meets the url once.
+        wordless = reqs.where(F.col("valid") & (F.size("qtok") == 0))
+        probes = probes.where("key like 't:%'").union(wordless.select(
+            "request_id", "lang", "items", "dfrom", "dto", F.lit(1).alias("need"), F.lit("a:").alias("key")))
     # Keep only index rows some request probes. The distinct probe keys are
     # far fewer than the probes; under Spark's broadcast limit this drops
     # unneeded index rows before any shuffle of the index.
     wanted = probes.select("lang", "key").distinct()
-    needed = index.join(wanted, ["lang", "key"], "left_semi").checkpoint()
-    candidates = probes.join(needed, ["lang", "key"]).where(source_ok & date_ok)
-    # An article has one row for a word or day. With several listed slugs, the
-    # first that it has stands for it, so these pairs come out once as they are.
-    slug = F.concat(F.lit("s:"), F.get(F.array_intersect("items", "skeys"), F.lit(0)))
-    by_one_key = candidates.where((F.col("need") == 1) & (~F.col("key").startswith("s:") | (F.col("key") == slug)))
-    by_words = (candidates.where("need > 1").groupBy("request_id", "article_id", "need")
-                .agg(F.count(F.lit(1)).alias("matched")).where(F.col("matched") >= F.col("need")))
-    return by_one_key.select("request_id", "article_id").union(by_words.select("request_id", "article_id"))
+    needed = index.join(wanted, ["lang", "key"], "left_semi")
+    if by != "article_id":
+        needed = needed.join(articles.select("article_id", by), "article_id")
+    needed = needed.checkpoint()
+
+    no_words = F.array().cast("array<string>")
+    one = _hits(probes.where("need = 1").withColumn("words", no_words), needed.withColumn("held", no_words), by)
+
+    several = probes.where("need > 1")
+    rarest = _rarest_words(several, needed)
+    texts = (needed.join(several.select("lang", "key").distinct(), ["lang", "key"], "left_semi")
+             .groupBy("article_id", *{by} - {"article_id"}, "lang", "skeys", "ts")
+             .agg(F.collect_set("key").alias("held")).where(F.size("held") > 1)
+             .withColumn("key", F.explode("held"))
+             .join(rarest.select("lang", "key").distinct(), ["lang", "key"], "left_semi"))
+    return one.union(_hits(rarest, texts, by))
 
 
 def request_hit_counts(requests: DataFrame, matches: DataFrame) -> DataFrame:

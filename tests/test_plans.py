@@ -82,3 +82,30 @@ def test_hits_of_one_word_are_counted_without_grouping_pairs(spark):
     lines = counts._jdf.queryExecution().optimizedPlan().toString().splitlines()
     union = next(k for k, line in enumerate(lines) if line.strip(" :+-").startswith("Union"))
     assert all(k > union for k, line in enumerate(lines) if "Aggregate [request_id" in line and "article_id" in line)
+
+
+def made_up_search(spark):
+    """Made-up articles, of which 2 to 5 are versions of one url, and requests for them."""
+    articles = spark.createDataFrame(
+        [(1, "en", ("a", "Bee"), "2026-05-06T10:00:00Z", "red fox", "u1"), (2, "en", ("a", None), "2026-05-06T10:00:00Z", "red", "u2"),
+         (3, "en", ("c", None), "2026-05-07T10:00:00Z", "red fox", "u2"), (4, "en", ("c", None), None, "fox", "u2"),
+         (5, "de", ("a", None), None, "red fox den", "u2"), (6, "en", (None, None), None, None, "u3")],
+        "article_id long, language string, source struct<id: string, name: string>, publishedAt string, title string, url string"
+    ).selectExpr("*", "CAST(null AS string) AS description", "CAST(null AS string) AS content")
+    directory = spark.createDataFrame([("b", "Bee")], "source_id string, name string")
+    requests = spark.createDataFrame(
+        [(1, "red", None, None), (2, "red fox", "a", None), (3, "fox red", None, "2026-05-07"), (4, "red fox den", None, None),
+         (5, None, "a,b,c", None), (6, None, None, "2026-05-06"), (7, "", None, None), (8, "red", None, "no day")],
+        "request_id long, keywords string, sources string, date_from string"
+    ).selectExpr("*", "CAST(null AS string) AS language", "CAST(null AS string) AS date_to")
+    return requests, articles, directory
+
+
+def test_replay_of_several_words_groups_no_pairs(spark):
+    requests, articles, directory = made_up_search(spark)
+    found = S.batch_request_search(requests, articles, directory)
+    assert sorted(tuple(r) for r in found.collect()) == [
+        (1, 1), (1, 2), (1, 3), (2, 1), (3, 3), (5, 1), (5, 2), (5, 3), (5, 4), (6, 1), (6, 2), (6, 3),
+        (7, 1), (7, 2), (7, 3), (7, 4), (7, 6)]
+    lines = found._jdf.queryExecution().optimizedPlan().toString().splitlines()
+    assert not [line for line in lines if "Aggregate [request_id" in line and "article_id" in line]
