@@ -362,23 +362,32 @@ def request_hit_counts(requests: DataFrame, matches: DataFrame) -> DataFrame:
             .select("request_id", F.coalesce(F.col("hits"), F.lit(0)).cast("long").alias("hits")))
 
 
-def search_comparison(requests: DataFrame, responses: DataFrame, articles: DataFrame, matches: DataFrame) -> DataFrame:
-    """What the search service returned for each request beside what the own search found (``matches``).
+def search_comparison(requests: DataFrame, responses: DataFrame, articles: DataFrame, directory: DataFrame,
+                      matches: DataFrame) -> DataFrame:
+    """What the search service returned for each request beside what the own search found.
 
-    Articles are told apart by url and count once per request. ``missed`` are in
+    Articles are told apart by url and count once per request; ``matches`` holds
+    each (request_id, url) that the own search found once. ``missed`` are in
     the corpus but were not found, ``absent`` are not in the corpus. Each row says
     how much of ``returned`` is ``agreed``, ``missed`` and ``absent``.
+
+    The matches grow with requests times articles, so they are only counted
+    where they arise. Whether a returned article is among them is told by the
+    search rules on that article.
     """
-    returned = (responses.select("request_id", F.explode("articles.url").alias("url")).where("url is not null")
-                .select("request_id", "url", F.lit(True).alias("returned"), F.lit(False).alias("found")))
-    found = matches.join(articles.select("article_id", "url"), "article_id").select(
-        "request_id", "url", F.lit(False), F.lit(True))
-    seen = returned.union(found).groupBy("request_id", "url").agg(F.max("returned").alias("returned"), F.max("found").alias("found"))
+    returned = (responses.select("request_id", F.explode("articles.url").alias("url"))
+                .where("url is not null").distinct().checkpoint())
+    rules = normalize_requests(requests).where("valid")
+    texts = _searchable(articles.join(returned.select("url").distinct(), "url", "left_semi"), directory, "url")
+    passes = _passes(*[F.col(c) for c in ("items", "dfrom", "dto", "skeys", "ts")])
+    agreed = (returned.join(rules, "request_id").join(texts, ["url", "lang"])
+              .where(contains_all("qtok", "atok") & passes)
+              .select("request_id", "url").distinct().withColumn("agreed", F.lit(True)))
     corpus = articles.select("url").distinct().withColumn("held", F.lit(True))
-    both = seen.join(corpus, "url", "left").withColumn("held", F.col("held").isNotNull())
-    counts = both.groupBy("request_id").agg(
-        F.count_if("returned").alias("returned"), F.count_if("found").alias("found"),
-        F.count_if(F.col("returned") & F.col("found")).alias("agreed"),
-        F.count_if(F.col("returned") & ~F.col("found") & F.col("held")).alias("missed"),
-        F.count_if(F.col("returned") & ~F.col("held")).alias("absent"))
-    return requests.select("request_id").join(counts, "request_id", "left").na.fill(0)
+    agrees, held = F.col("agreed").isNotNull(), F.col("held").isNotNull()
+    counts = (returned.join(corpus, "url", "left").join(agreed, ["request_id", "url"], "left").groupBy("request_id")
+              .agg(F.count(F.lit(1)).alias("returned"), F.count_if(agrees).alias("agreed"),
+                   F.count_if(held & ~agrees).alias("missed"), F.count_if(~held).alias("absent")))
+    found = matches.groupBy("request_id").agg(F.count(F.lit(1)).alias("found"))
+    return (requests.select("request_id").join(counts, "request_id", "left").join(found, "request_id", "left").na.fill(0)
+            .select("request_id", "returned", "found", "agreed", "missed", "absent"))

@@ -101,8 +101,10 @@ def article_catalogue(spark: SparkSession, data_dir: str, out_dir: str | None =
 
 def search_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every logged search, how the service's articles and those of the own corpus search agree."""
-    return S.search_comparison(T.search_requests(spark, data_dir), T.search_responses(spark, data_dir),
-                               T.news_articles(spark, data_dir), batch_request_search(spark, data_dir))
+    requests, articles = T.search_requests(spark, data_dir), T.news_articles(spark, data_dir)
+    directory = T.news_sources(spark, data_dir)
+    matches = S.batch_request_search(requests, articles, directory, by="url")
+    return S.search_comparison(requests, T.search_responses(spark, data_dir), articles, directory, matches)
 
 
 def ranked_search(spark: SparkSession, data_dir: str, n: int = 100) -> DataFrame:

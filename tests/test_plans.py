@@ -109,3 +109,20 @@ def test_replay_of_several_words_groups_no_pairs(spark):
         (7, 1), (7, 2), (7, 3), (7, 4), (7, 6)]
     lines = found._jdf.queryExecution().optimizedPlan().toString().splitlines()
     assert not [line for line in lines if "Aggregate [request_id" in line and "article_id" in line]
+
+
+def test_comparison_counts_matches_where_they_arise(spark):
+    requests, articles, directory = made_up_search(spark)
+    matches = S.batch_request_search(requests, articles, directory, by="url")
+    assert sorted(tuple(r) for r in matches.collect()) == [
+        (1, "u1"), (1, "u2"), (2, "u1"), (3, "u2"), (5, "u1"), (5, "u2"), (6, "u1"), (6, "u2"), (7, "u1"), (7, "u2"), (7, "u3")]
+    responses = spark.createDataFrame(
+        [(1, [("u1",), ("u2",), ("gone",), (None,)]), (1, [("u2",), ("u3",)]), (2, [("u2",)]), (4, None), (8, [("u1",)]), (9, [("u1",)])],
+        "request_id long, articles array<struct<url: string>>")
+    compared = S.search_comparison(requests, responses, articles, directory, matches)
+    assert sorted(tuple(r) for r in compared.collect()) == [
+        (1, 4, 2, 2, 1, 1), (2, 1, 1, 0, 1, 0), (3, 0, 1, 0, 0, 0), (4, 0, 0, 0, 0, 0),
+        (5, 0, 2, 0, 0, 0), (6, 0, 2, 0, 0, 0), (7, 0, 3, 0, 0, 0), (8, 1, 0, 0, 1, 0)]
+    # The matches are joined with nothing and grouped by request alone.
+    lines = matches.groupBy("request_id").count()._jdf.queryExecution().optimizedPlan().toString().splitlines()
+    assert not [line for line in lines if "Aggregate [request_id" in line and "url" in line]
