@@ -165,6 +165,19 @@ def test_positional_filter(spark):
     assert [r[0] for r in rows.select(able).collect()] == [False, True, False]
 
 
+def test_keys_of_texts_move_once(spark, tmp_path):
+    # Texts 1 and 2 may share enough under key 7; text 3 has too few elements left, and nobody else has key 8.
+    rows = [(7, 10, 1, 10), (7, 9, 2, 10), (7, 3, 3, 10), (8, 10, 1, 10)]
+    path = str(tmp_path / "keyed")
+    (spark.createDataFrame([([{"key": k, "rest": r}], d, n) for k, r, d, n in rows],
+                           "e array<struct<key:bigint,rest:int>>, doc_id long, size long").write.parquet(path))
+    keyed = spark.read.parquet(path).selectExpr("inline(e)", "doc_id", "size")
+    lists = jaccard._shared_lists(keyed, 80)
+    assert sorted(map(tuple, lists.collect())) == [(7, 9, 2, 10), (7, 10, 1, 10)]
+    plan = lists._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+    assert plan.count("REPARTITION_BY_COL") == 2 and plan.count("ReusedExchange") == 1
+
+
 def test_byte_bpe_equals_tiktoken():
     data = Path(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken").read_bytes()
     ranks = byte_bpe.read_ranks(data)
